@@ -13,67 +13,70 @@ from pyspark.sql import functions as F
 from shoplytics.session import materialize
 
 DAMPING = 0.85
+# Largest rank vector (in nodes, counted exactly) joined to the edges by broadcast.
+BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def page_rank(
     edges: DataFrame,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
-    check_every: int = 5,
+    max_iterations: int = 500,
+    steps_per_pass: int = 5,
 ) -> DataFrame:
     """PageRank over a weighted directed graph ``(pgid, npgid, transitions)``.
 
-    Solves ``r(q) = (1 - d) / N + d * (sum_p r(p) w(p, q) / W(p) + sum_{W(p)=0} r(p) / N)``
-    by power iteration. Each step is one join and one aggregation over the edges, written
-    to the checkpoint folder so the plan never grows; every ``check_every`` steps the L1
-    change is measured and the loop stops below ``tolerance``. Returns ``(page, rank)``;
-    ranks sum to 1.
+    The ranks solve ``r(q) = (1 - d) / N + d * (sum_p r(p) w(p, q) / W(p) + D / N)`` with
+    ``D`` the rank held by pages without out-links. Because dangling rank is spread
+    uniformly, like the teleport term, ``r`` is the solution ``x`` of
+    ``x = (1 - d) / N + d * S^T x`` (dangling pages simply leak rank) scaled to sum to 1
+    (Del Corso, Gulli and Romani, 2005). That iteration needs no global sum per step, so
+    ``steps_per_pass`` steps are chained in one plan (one join and one aggregation on the
+    edges each) before the state is written to the checkpoint folder and the L1 change is
+    measured. Returns ``(page, rank)``.
     """
-    w = edges.select(
-        F.col("pgid").alias("src"), F.col("npgid").alias("dst"), F.col("transitions").cast("double").alias("w")
-    ).groupBy("src", "dst").agg(F.sum("w").alias("w"))
-    out_weight = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = materialize(
-        w.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("frac"))
+    w = materialize(
+        edges.select(
+            F.col("pgid").alias("src"), F.col("npgid").alias("dst"), F.col("transitions").cast("double").alias("w")
+        )
+        .groupBy("src", "dst")
+        .agg(F.sum("w").alias("w"))
     )
+    out_weight = w.groupBy("src").agg(F.sum("w").alias("out_w"))
     nodes = materialize(
-        w.select(F.col("src").alias("page"))
-        .union(w.select(F.col("dst").alias("page")))
-        .distinct()
-        .join(out_weight.withColumnRenamed("src", "page"), "page", "left")
-        .select("page", F.col("out_w").isNull().alias("dangling"))
+        w.select(F.col("src").alias("page")).union(w.select(F.col("dst").alias("page"))).distinct()
     )
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
+    # A zero-weight self link per node makes every node a destination, so one
+    # aggregation yields the whole next vector without joining back to the node list.
+    links = materialize(
+        w.join(out_weight, "src")
+        .select("src", "dst", (F.col("w") / F.col("out_w")).alias("frac"))
+        .union(nodes.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("frac")))
+    )
     base = (1.0 - damping) / n
-    ranks = materialize(nodes.select("page", "dangling", F.lit(1.0 / n).alias("rank")))
-    checked = ranks
-    for step in range(1, max_iterations + 1):
-        dangling_mass = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("rank") * F.col("frac")).alias("c"))
-        )
-        spread = F.coalesce(F.col("c"), F.lit(0.0)) + dangling_mass / F.lit(n)
-        ranks = materialize(
-            nodes.join(contrib, "page", "left").select(
-                "page", "dangling", (F.lit(base) + F.lit(damping) * spread).alias("rank")
+    small = n <= BROADCAST_NODE_LIMIT
+    x = materialize(nodes.select("page", F.lit(1.0 / n).alias("x")))
+    done = 0
+    while done < max_iterations:
+        previous = x
+        for _ in range(steps_per_pass):
+            ranks = x.select(F.col("page").alias("src"), "x")
+            joined = links.join(F.broadcast(ranks) if small else ranks, "src")
+            x = joined.groupBy(F.col("dst").alias("page")).agg(
+                (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("frac"))).alias("x")
             )
+        done += steps_per_pass
+        x = materialize(x)
+        change = (
+            x.alias("a").join(previous.alias("b"), "page").agg(F.sum(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
         )
-        if step % check_every == 0:
-            change = (
-                ranks.alias("a")
-                .join(checked.alias("b"), "page")
-                .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))))
-                .first()[0]
-            )
-            checked = ranks
-            if change is not None and change < tolerance:
-                break
-    return ranks.select("page", "rank")
+        if change is not None and change < tolerance:
+            break
+    total = x.agg(F.sum("x")).scalar()
+    return x.select("page", (F.col("x") / total).alias("rank"))
 
 
 _DEVICE = "0"  # node-id prefixes: every device id sorts before every user id
@@ -113,7 +116,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     e = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(e)))
-        changed = nxt.join(e, ["u", "v"], "left_anti").limit(1).count() + e.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        marked_new = nxt.withColumn("_new", F.lit(True))
+        marked_old = e.withColumn("_old", F.lit(True))
+        differs = F.col("_new").isNull() | F.col("_old").isNull()
+        changed = marked_new.join(marked_old, ["u", "v"], "full").where(differs).limit(1).count()
         e = nxt
         if changed == 0:
             break
