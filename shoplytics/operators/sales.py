@@ -349,7 +349,7 @@ def category_day_over_day(sales: DataFrame) -> DataFrame:
     return joined.select("dt", "category1_id", "amount", "prev_amount")
 
 
-def sale_distinct_buyers_approx(sales: DataFrame, relative_error: float = 0.02) -> DataFrame:
+def sale_distinct_buyers_approx(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """``(dt, category1_id, buyers)`` from a HyperLogLog++ sketch per group."""
     return sales.groupBy("dt", F.col("sku_category1_id").alias("category1_id")).agg(
         F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("buyers")
