@@ -17,15 +17,20 @@ TILE_LABELS = {
 
 def dashboard_totals(launches: DataFrame, messages: DataFrame, day: str) -> DataFrame:
     """Three tiles ``(id, name, value)``: active devices, new devices and revenue of ``day``."""
-    dau = devices.dau_total(launches, day).select(F.lit("dau").alias("id"), F.col("dau").cast("double").alias("value"))
-    new = devices.new_devices(launches, day).select(
-        F.lit("newMid").alias("id"), F.col("new_devices").cast("double").alias("value")
+    # Both device tiles come from one aggregation per device, so the logs are scanned once.
+    tiles = devices.device_tiles(launches, day).select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("dau").alias("id"), F.col("dau").cast("double").alias("value")),
+                F.struct(F.lit("newMid").alias("id"), F.col("new_devices").cast("double").alias("value")),
+            )
+        )
     )
     revenue = orders.order_amount_total(messages, day).select(
         F.lit("totalAmount").alias("id"), F.col("total_amount").alias("value")
     )
     labels = F.create_map(*[x for k, v in TILE_LABELS.items() for x in (F.lit(k), F.lit(v))])
-    return dau.unionByName(new).unionByName(revenue).select("id", labels[F.col("id")].alias("name"), "value")
+    return tiles.unionByName(revenue).select("id", labels[F.col("id")].alias("name"), "value")
 
 
 def active_user_conversion(launches: DataFrame, messages: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ no separate de-duplication shuffle is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import micros_to_date, previous_day, validate_day
@@ -73,11 +73,21 @@ def dau_by_area(launches: DataFrame) -> DataFrame:
 
 
 def version_adoption(launches: DataFrame) -> DataFrame:
-    """``(log_date, vs, devices, share)``: devices per app version over the day's devices."""
-    per_version = launches.groupBy("log_date", "vs").agg(F.count_distinct("mid").alias("devices"))
-    per_day = launches.groupBy("log_date").agg(F.count_distinct("mid").alias("_day_devices"))
-    return per_version.join(per_day, "log_date").select(
-        "log_date", "vs", "devices", (F.col("devices") / F.col("_day_devices")).alias("share")
+    """``(log_date, vs, devices, share)``: devices per app version over the day's devices.
+
+    One ``rollup(log_date, vs)`` computes both the per-version and the per-day distinct
+    counts in a single pass; ``grouping_id`` separates the two levels.
+    """
+    counted = launches.rollup("log_date", "vs").agg(
+        F.count_distinct("mid").alias("devices"), F.grouping_id().alias("_level")
+    )
+    # The window runs over aggregated rows (one per day and version), not over launches.
+    day_devices = F.max(F.when(F.col("_level") == 1, F.col("devices"))).over(Window.partitionBy("log_date"))
+    return (
+        counted.where(F.col("_level") <= 1)
+        .select("*", day_devices.alias("_day_devices"))
+        .where(F.col("_level") == 0)
+        .select("log_date", "vs", "devices", (F.col("devices") / F.col("_day_devices")).alias("share"))
     )
 
 
@@ -89,6 +99,17 @@ def channel_new_devices(launches: DataFrame) -> DataFrame:
     )
 
 
+def device_tiles(launches: DataFrame, day: str) -> DataFrame:
+    """One row ``(dau, new_devices)`` for ``day`` from a single aggregation per device."""
+    day = validate_day(day)
+    per_device = launches.groupBy("mid").agg(
+        F.min("log_date").alias("_first"), F.max(F.col("log_date") == F.lit(day)).alias("_active")
+    )
+    return per_device.agg(
+        F.count_if(F.col("_active")).alias("dau"), F.count_if(F.col("_first") == F.lit(day)).alias("new_devices")
+    )
+
+
 def new_devices(launches: DataFrame, day: str) -> DataFrame:
     """``(log_date, new_devices)``: devices whose earliest launch over all history is on ``day``."""
     firsts = first_dates(launches).where(F.col("first_date") == F.lit(validate_day(day)))
@@ -98,24 +119,22 @@ def new_devices(launches: DataFrame, day: str) -> DataFrame:
 
 
 def device_retention(launches: DataFrame, offsets: tuple[int, ...] = (1, 7)) -> DataFrame:
-    """``(cohort_date, day_offset, cohort_size, retained)`` for each cohort of new devices."""
-    cohorts = first_dates(launches).withColumnRenamed("first_date", "cohort_date")
+    """``(cohort_date, day_offset, cohort_size, retained)`` for each cohort of new devices.
+
+    One scan: each distinct device-day learns its device's first day through a window
+    partitioned by device (at most one row per calendar day per device), then one
+    aggregation per cohort counts the cohort and the devices back ``k`` days later.
+    """
     days = device_days(launches)
-    offset_values = F.array(*[F.lit(k) for k in offsets])
-    returned = (
-        days.join(cohorts, "mid")
-        .select("cohort_date", F.date_diff(F.to_date("log_date"), F.to_date("cohort_date")).alias("day_offset"))
-        .where(F.array_contains(offset_values, F.col("day_offset")))
-        .groupBy("cohort_date", "day_offset")
-        .agg(F.count(F.lit(1)).alias("retained"))
+    cohort = F.min("log_date").over(Window.partitionBy("mid"))
+    offset = F.date_diff(F.to_date("log_date"), F.to_date("cohort_date"))
+    tagged = days.select("mid", "log_date", cohort.alias("cohort_date")).select("cohort_date", offset.alias("_k"))
+    per_cohort = tagged.groupBy("cohort_date").agg(
+        F.count_if(F.col("_k") == 0).alias("cohort_size"),
+        F.array(*[F.struct(F.lit(k).alias("day_offset"), F.count_if(F.col("_k") == k).alias("retained")) for k in offsets]).alias("_r"),
     )
-    sizes = cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).alias("cohort_size"))
-    grid = sizes.select("cohort_date", "cohort_size", F.explode(offset_values).alias("day_offset"))
-    return grid.join(returned, ["cohort_date", "day_offset"], "left").select(
-        "cohort_date",
-        F.col("day_offset").cast("int"),
-        "cohort_size",
-        F.coalesce(F.col("retained"), F.lit(0)).cast("bigint").alias("retained"),
+    return per_cohort.select("cohort_date", "cohort_size", F.inline("_r")).select(
+        "cohort_date", F.col("day_offset").cast("int"), "cohort_size", F.col("retained").cast("bigint")
     )
 
 
@@ -126,14 +145,16 @@ def rolling_active_devices(launches: DataFrame, days: int = 7) -> DataFrame:
     devices are counted per report day; only days that have a launch are reported.
     """
     dd = device_days(launches)
-    daily = dd.groupBy("log_date").agg(F.count(F.lit(1)).alias("dau"))
     spread = dd.select(
         "mid",
         F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"),
         F.to_date("log_date").alias("_d"),
-    ).select("mid", F.date_add(F.col("_d"), F.col("_k")).cast("string").alias("log_date"))
-    window_counts = spread.groupBy("log_date").agg(F.count_distinct("mid").alias("devices_7d"))
-    return daily.join(window_counts, "log_date").select("log_date", "dau", "devices_7d")
+    ).select("mid", "_k", F.date_add(F.col("_d"), F.col("_k")).cast("string").alias("log_date"))
+    counts = spread.groupBy("log_date").agg(
+        F.count_distinct(F.when(F.col("_k") == 0, F.col("mid"))).alias("dau"),
+        F.count_distinct("mid").alias("devices_7d"),
+    )
+    return counts.where(F.col("dau") > 0).select("log_date", "dau", "devices_7d")
 
 
 def hourly_active_devices(launches: DataFrame) -> DataFrame:
@@ -171,17 +192,23 @@ def dedup_audit(launches: DataFrame, cut_us: int) -> DataFrame:
 
     ``launches_in`` counts the new load's launches per day, ``launches_unseen`` those whose
     device-day has no launch in the earlier load, ``rows_written`` their device-days.
+    One pass: each device-day learns whether it had an earlier launch and how many new
+    launches it has, then the day totals add those up; no self-join of the logs.
     """
-    received_us = F.unix_micros(F.col("received_at"))
-    earlier = launches.where(received_us < F.lit(cut_us))
-    new = launches.where(received_us >= F.lit(cut_us))
-    seen = device_days(earlier).withColumn("_seen", F.lit(True))
-    marked = new.join(seen, ["log_date", "mid"], "left")
-    unseen = F.col("_seen").isNull()
-    return marked.groupBy("log_date").agg(
-        F.count_distinct("log_seq").alias("launches_in"),
-        F.count_distinct(F.when(unseen, F.col("log_seq"))).alias("launches_unseen"),
-        F.count_distinct(F.when(unseen, F.col("mid"))).alias("rows_written"),
+    is_new = F.unix_micros(F.col("received_at")) >= F.lit(cut_us)
+    per_device_day = launches.groupBy("log_date", "mid").agg(
+        F.count_if(~is_new).alias("_old"),
+        F.count_distinct(F.when(is_new, F.col("log_seq"))).alias("_new"),
+    )
+    unseen = F.col("_old") == 0
+    return (
+        per_device_day.where(F.col("_new") > 0)
+        .groupBy("log_date")
+        .agg(
+            F.sum("_new").cast("bigint").alias("launches_in"),
+            F.coalesce(F.sum(F.when(unseen, F.col("_new"))), F.lit(0)).cast("bigint").alias("launches_unseen"),
+            F.count_if(unseen).alias("rows_written"),
+        )
     )
 
 
@@ -247,9 +274,10 @@ def item_click_heavy_hitters(event_rows: DataFrame, support: float = 0.05) -> Da
     """
     clicks = event_rows.where((F.col("evid") == F.lit("clickItem")) & F.col("itemid").isNotNull())
     per_item = clicks.groupBy("log_date", "itemid").agg(F.count_distinct("log_seq").alias("clicks"))
-    totals = per_item.groupBy("log_date").agg(F.sum("clicks").alias("total"))
+    # The day total is a window over the per-item counts (one row per item and day).
+    total = F.sum("clicks").over(Window.partitionBy("log_date"))
     return (
-        per_item.join(totals, "log_date")
+        per_item.select("*", total.alias("total"))
         .where(F.col("clicks") >= F.col("total") * F.lit(support))
         .select("log_date", "itemid", "clicks", F.col("total").cast("bigint"))
     )

@@ -13,7 +13,7 @@ rows; a resent order with a new ``msg_seq`` still counts, as the producer publis
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.json import field_ignoring_case, parse_object_map
@@ -158,8 +158,9 @@ def payment_way_share(messages: DataFrame) -> DataFrame:
     per_way = orders.groupBy("create_date", "payment_way").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("_amount")
     )
-    per_day = per_way.groupBy("create_date").agg(F.sum("_amount").alias("_day"))
-    return per_way.join(per_day, "create_date").select(
+    # The day total is a window over the per-way sums (one row per way and day).
+    day_total = F.sum("_amount").over(Window.partitionBy("create_date"))
+    return per_way.select("*", day_total.alias("_day")).select(
         "create_date",
         "payment_way",
         "orders",

@@ -11,7 +11,7 @@ serving table).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.text import has_all_tokens, keyword_tokens, tokens
@@ -336,17 +336,11 @@ def category_day_over_day(sales: DataFrame) -> DataFrame:
     daily = t.groupBy("dt", F.col("sku_category1_id").alias("category1_id")).agg(
         F.sum("order_amount").cast(MONEY_SUM).alias("amount")
     )
-    prev = daily.select(
-        F.date_add(F.to_date("dt"), 1).cast("string").alias("_next_dt"),
-        F.col("category1_id").alias("_cat"),
-        F.col("amount").alias("prev_amount"),
-    )
-    joined = daily.join(
-        prev,
-        (F.col("dt") == F.col("_next_dt")) & F.col("category1_id").eqNullSafe(F.col("_cat")),
-        "left",
-    )
-    return joined.select("dt", "category1_id", "amount", "prev_amount")
+    # The previous calendar day's amount: a range frame of exactly one day back over the
+    # daily rows of each category (one row per day), so gaps in the days give null.
+    day_number = F.unix_date(F.to_date("dt"))
+    previous = Window.partitionBy("category1_id").orderBy(day_number).rangeBetween(-1, -1)
+    return daily.select("dt", "category1_id", "amount", F.max("amount").over(previous).alias("prev_amount"))
 
 
 def sale_distinct_buyers_approx(sales: DataFrame, relative_error: float = 0.01) -> DataFrame:
