@@ -6,6 +6,7 @@ Every job has the signature ``(spark, data_dir, **parameters) -> DataFrame``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros
 from shoplytics.operators import activity, devices, graph
@@ -17,6 +18,7 @@ from shoplytics.plans.common import (
     launch_rows,
     raw_logs,
 )
+from shoplytics.streaming.activity import routed_bodies
 
 
 def dau_total(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
@@ -150,3 +152,20 @@ def device_user_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def dau_backfill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch DAU table as a DataFrame: one row per device-day from its earliest launch."""
     return activity.first_launch_per_day(launch_rows(spark, data_dir))
+
+
+def dau_unseen(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Launches received from ``cut`` on whose device-day has no launch received before it."""
+    launches = launch_rows(spark, data_dir)
+    received = F.unix_micros(F.col("received_at"))
+    cut_us = cut_micros(cut)
+    unseen = activity.unseen_device_days(
+        launches.where(received >= F.lit(cut_us)), launches.where(received < F.lit(cut_us))
+    )
+    # Launch-level rows: copies of a body (same log_seq) are dropped after narrowing.
+    return unseen.select("log_seq", "log_date", "mid", "uid", "event_time", "received_at").dropDuplicates(["log_seq"])
+
+
+def log_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct collector body with its route: ``startup``, ``event`` or ``reject``."""
+    return routed_bodies(raw_logs(spark, data_dir))

@@ -500,6 +500,13 @@ SELECT row_number() OVER (ORDER BY score DESC, {", ".join(f"{c} ASC NULLS FIRST"
        score, user_id, sku_id, sku_name, order_amount
 FROM j"""
 
+DAU_UNSEEN_SQL = f"""WITH {_LOGS},
+old AS (SELECT DISTINCT log_date, mid FROM launches WHERE received_at < {_CUT_TS})
+SELECT l.log_seq, l.log_date, l.mid, l.uid, l.event_time, l.received_at FROM launches l
+WHERE l.received_at >= {_CUT_TS} AND NOT EXISTS (SELECT 1 FROM old o WHERE o.log_date = l.log_date AND o.mid = l.mid)"""
+
+SALE_PROJECT_SQL = f"""SELECT {_TYPED} FROM sale_daycount"""
+
 ORACLE_SQL = {
     "dau_total": DAU_TOTAL_SQL,
     "dau_total_excluding": DAU_TOTAL_EXCLUDING_SQL,
@@ -562,4 +569,10 @@ ORACLE_SQL = {
     "sku_topn": SKU_TOPN_SQL,
     "category_day_over_day": CATEGORY_DAY_OVER_DAY_SQL,
     "sale_export": SALE_EXPORT_SQL,
+    "dau_first_launch": DAU_BACKFILL_SQL,
+    "dau_unseen": DAU_UNSEEN_SQL,
+    "log_route": COLLECTOR_INGEST_SQL,
+    "cdc_records": CDC_ORDER_CAPTURE_SQL,
+    "order_table": ORDER_BATCH_LOAD_SQL,
+    "sale_project": SALE_PROJECT_SQL,
 }

@@ -142,6 +142,11 @@ def sale_distinct_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return sales.sale_distinct_buyers_approx(_sales(spark, data_dir))
 
 
+def sale_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All warehouse sale rows with measures read from text into typed columns."""
+    return sales.typed_sales(_sales(spark, data_dir))
+
+
 def sale_export_rows(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
     """Typed, tokenised rows of one day, as exported to the serving sale table."""
     return sales.with_tokens(sales.typed_sales(sales.day_rows(_sales(spark, data_dir), day)))

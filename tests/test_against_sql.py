@@ -15,6 +15,8 @@ JOBS = {
     **{n: getattr(loads, n) for n in dir(loads) if n in ORACLE_SQL},
 }
 JOBS["order_state_merge"] = loads.order_state_merge
+JOBS["dau_first_launch"] = activity.dau_backfill_rows
+JOBS["cdc_records"] = orders.cdc_captured_orders
 
 
 def test_every_reference_query_has_a_job():
