@@ -6,7 +6,7 @@ inside the JVM; nothing here calls Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING_MAP = "map<string,string>"
@@ -39,3 +39,15 @@ def field_ignoring_case(obj: Column, name: str) -> Column:
 def is_int_text(text: Column) -> Column:
     """True when ``text`` is an optional minus sign followed by digits."""
     return text.rlike(r"^-?[0-9]+$")
+
+
+def parse_once(df: DataFrame, parsed: Column, name: str, keep: list[str]) -> DataFrame:
+    """Add column ``name`` = ``parsed`` (a ``from_json`` of the row), evaluated once per row.
+
+    The optimizer substitutes a projected expression into every predicate pushed below
+    the projection, so a filter on three decoded fields would run the JSON parser three
+    more times per row. Producing the parsed value from a one-element ``inline``
+    generator puts it behind a boundary that predicates cannot cross; each field is then
+    a cheap access to the parsed struct.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))

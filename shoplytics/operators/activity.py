@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import is_int_text
+from shoplytics.functions.json import is_int_text, parse_once
 from shoplytics.functions.time import micros_to_date, micros_to_hour, micros_to_hour_minute
 
 BODY_FIELDS = (
@@ -55,7 +55,7 @@ def decode_logs(raw: DataFrame) -> DataFrame:
     ts_ms = F.when(is_int_text(ts), ts.try_cast("bigint"))
     received_us = F.unix_micros(F.col("received_at"))
     event_us = F.coalesce(F.try_multiply(ts_ms, F.lit(1000)), received_us)
-    decoded = raw.select("log_seq", "received_at", decode_body(F.col("body")).alias("_b"))
+    decoded = parse_once(raw, decode_body(F.col("body")), "_b", ["log_seq", "received_at"])
     return decoded.select(
         "log_seq",
         "received_at",
@@ -88,18 +88,28 @@ def _has_device() -> Column:
     return F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))
 
 
+def may_hold(body: Column, word: str) -> Column:
+    """Cheap test that a body can contain the JSON string ``word``.
+
+    A JSON string equal to ``word`` (letters only) appears in the text either literally or
+    spelled with ``\\u`` escapes, so bodies with neither cannot match and skip parsing.
+    """
+    return F.contains(body, F.lit(word)) | F.contains(body, F.lit("\\u"))
+
+
 def launches(raw: DataFrame) -> DataFrame:
     """App launches: JSON objects whose type is exactly ``startup`` with a non-empty mid.
 
-    Case and spaces count, so ``Startup`` and `` startup`` are not launches.
+    Case and spaces count, so ``Startup`` and `` startup`` are not launches. Bodies that
+    cannot contain the word are dropped before the JSON parser runs.
     """
-    logs = decode_logs(raw)
+    logs = decode_logs(raw.where(may_hold(F.col("body"), "startup")))
     return logs.where(F.col("is_object") & (F.col("log_type") == F.lit("startup")) & _has_device())
 
 
 def events(raw: DataFrame) -> DataFrame:
     """In-app events: JSON objects whose type is exactly ``event`` with a non-empty mid."""
-    logs = decode_logs(raw)
+    logs = decode_logs(raw.where(may_hold(F.col("body"), "event")))
     return logs.where(F.col("is_object") & (F.col("log_type") == F.lit("event")) & _has_device())
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import field_ignoring_case, parse_object_map
+from shoplytics.functions.json import field_ignoring_case, parse_object_map, parse_once
 from shoplytics.functions.time import previous_day, validate_day
 from shoplytics.functions.values import MONEY, mask_phone
 
@@ -40,7 +40,7 @@ def decode_messages(messages: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS)
     ``fields`` as text, and ``reject_reason`` (null for a valid order)."""
     fields = tuple(dict.fromkeys(("id", "create_time", *fields)))
     obj = parse_object_map(F.col("value"))
-    decoded = messages.select("msg_seq", "topic_ts", "value", obj.alias("_m"))
+    decoded = parse_once(messages, obj, "_m", ["msg_seq", "topic_ts", "value"])
     cols = [field_ignoring_case(F.col("_m"), f).alias(f) for f in fields]
     out = decoded.select("msg_seq", "topic_ts", "value", F.col("_m").isNotNull().alias("is_object"), *cols)
     return out.withColumn("reject_reason", _reject_reason())
