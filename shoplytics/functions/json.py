@@ -36,6 +36,24 @@ def field_ignoring_case(obj: Column, name: str) -> Column:
     return F.try_element_at(F.map_values(matching), F.lit(1))
 
 
+def normalised_entries(obj: Column) -> Column:
+    """The decoded map as an array of ``(k, v)`` with keys lower-cased and underscores
+    removed, so ``TotalAmount``, ``totalAmount`` and ``total_amount`` all read ``totalamount``.
+
+    Normalising once per message lets each field lookup be a plain comparison.
+    """
+    return F.transform(
+        F.map_entries(obj), lambda e: F.struct(_normalise_key(e["key"]).alias("k"), e["value"].alias("v"))
+    )
+
+
+def entry_value(entries: Column, name: str) -> Column:
+    """First non-null value among normalised ``entries`` whose key matches ``name``."""
+    wanted = name.replace("_", "").lower()
+    hits = F.filter(entries, lambda e: (e["k"] == F.lit(wanted)) & e["v"].isNotNull())
+    return F.try_element_at(hits, F.lit(1))["v"]
+
+
 def is_int_text(text: Column) -> Column:
     """True when ``text`` is an optional minus sign followed by digits."""
     return text.rlike(r"^-?[0-9]+$")

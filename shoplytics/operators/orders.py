@@ -2,8 +2,8 @@
 
 Messages come from producers that disagree on key style (``TotalAmount``,
 ``totalAmount``, ``total_amount``) and on whether numbers are quoted. Each message is
-decoded to ``map<string,string>`` and every order field is looked up ignoring case and
-underscores. A valid order is a JSON object with a non-empty id and a full
+decoded once to ``map<string,string>``, its keys are normalised once (lower case, no
+underscores), and every order field is looked up in the normalised entries. A valid order is a JSON object with a non-empty id and a full
 ``yyyy-MM-dd HH:mm:ss`` create time; date parts are read from that text as written.
 
 Copies of a message share ``msg_seq``. Reports that sum money de-duplicate on
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import field_ignoring_case, parse_object_map, parse_once
+from shoplytics.functions.json import entry_value, normalised_entries, parse_object_map, parse_once
 from shoplytics.functions.time import previous_day, validate_day
 from shoplytics.functions.values import MONEY, mask_phone
 
@@ -40,9 +40,10 @@ def decode_messages(messages: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS)
     ``fields`` as text, and ``reject_reason`` (null for a valid order)."""
     fields = tuple(dict.fromkeys(("id", "create_time", *fields)))
     obj = parse_object_map(F.col("value"))
-    decoded = parse_once(messages, obj, "_m", ["msg_seq", "topic_ts", "value"])
-    cols = [field_ignoring_case(F.col("_m"), f).alias(f) for f in fields]
-    out = decoded.select("msg_seq", "topic_ts", "value", F.col("_m").isNotNull().alias("is_object"), *cols)
+    parsed = F.struct(obj.isNotNull().alias("is_object"), normalised_entries(obj).alias("entries"))
+    decoded = parse_once(messages, parsed, "_m", ["msg_seq", "topic_ts", "value"])
+    cols = [entry_value(F.col("_m.entries"), f).alias(f) for f in fields]
+    out = decoded.select("msg_seq", "topic_ts", "value", F.col("_m.is_object").alias("is_object"), *cols)
     return out.withColumn("reject_reason", _reject_reason())
 
 
