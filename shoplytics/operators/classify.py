@@ -38,22 +38,24 @@ def buyer_labels(sales: DataFrame) -> DataFrame:
 def train(features: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Per-feature log-likelihoods ``(feature, ll_M, ll_F)`` plus priors ``(prior_M, prior_F)``.
 
-    Laplace smoothing with ``smoothing`` pseudo-counts per feature.
+    Laplace smoothing with ``smoothing`` pseudo-counts per feature. The model-wide totals
+    (words per gender, vocabulary size, buyers per gender) are one single-row aggregate,
+    attached to every feature row by a broadcast join of that one row.
     """
-    labelled = features.join(labels.where(F.col("label").isNotNull()), "user_id")
+    known = labels.where(F.col("label").isNotNull())
+    labelled = features.join(known, "user_id")
     counts = labelled.groupBy("feature").pivot("label", list(GENDERS)).agg(F.sum("weight")).na.fill(0)
-    totals = counts.agg(*[F.sum(g).alias(g) for g in GENDERS], F.count(F.lit(1)).alias("vocab"))
-    users = labels.where(F.col("label").isNotNull()).agg(
-        *[F.count_if(F.col("label") == F.lit(g)).alias(g) for g in GENDERS], F.count(F.lit(1)).alias("n")
-    )
-    vocab = totals.select("vocab").scalar()
+    totals = counts.agg(*[F.sum(g).alias(f"n_{g}") for g in GENDERS], F.count(F.lit(1)).alias("vocab"))
+    buyers = known.agg(*[F.count_if(F.col("label") == F.lit(g)).alias(f"u_{g}") for g in GENDERS], F.count(F.lit(1)).alias("u"))
+    # Both sides are single rows; the constant key makes the attachment an equi-join.
+    one = F.lit(1).alias("_one")
+    model_totals = totals.select("*", one).join(buyers.select("*", one), "_one")
     cols: list[Column] = [F.col("feature")]
     for g in GENDERS:
-        n_g = totals.select(g).scalar()
-        cols.append(F.log((F.col(g) + F.lit(smoothing)) / (n_g + F.lit(smoothing) * vocab)).alias(f"ll_{g}"))
-        prior = users.select(F.log((F.col(g) + F.lit(1.0)) / (F.col("n") + F.lit(2.0)))).scalar()
-        cols.append(prior.alias(f"prior_{g}"))
-    return counts.select(*cols)
+        denominator = F.col(f"n_{g}") + F.lit(smoothing) * F.col("vocab")
+        cols.append(F.log((F.col(g) + F.lit(smoothing)) / denominator).alias(f"ll_{g}"))
+        cols.append(F.log((F.col(f"u_{g}") + F.lit(1.0)) / (F.col("u") + F.lit(2.0))).alias(f"prior_{g}"))
+    return counts.select("*", one).join(F.broadcast(model_totals), "_one").select(*cols)
 
 
 def score(features: DataFrame, model: DataFrame) -> DataFrame:
