@@ -114,17 +114,18 @@ def events(raw: DataFrame) -> DataFrame:
 
 
 def earliest_per_key(rows: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per key: the row with the smallest ``(event_us, log_seq)``.
+    """One row per key: the row with the smallest ``(event_time, log_seq)``.
 
     Written as ``min(struct(...))`` so the aggregation runs partially on the map side:
     a hot key (a test device sending a large share of rows) reaches the reducer as at
-    most one row per input partition instead of all of its rows.
+    most one row per input partition instead of all of its rows. Only ``event_time`` and
+    ``log_seq`` are needed, so the rows may come from decoded logs or from the DAU table.
     """
-    carried = [c for c in columns if c not in keys and c not in ("event_us", "log_seq")]
-    first = F.min(F.struct("event_us", "log_seq", *carried)).alias("_first")
+    carried = [c for c in columns if c not in keys and c not in ("event_time", "log_seq")]
+    first = F.min(F.struct("event_time", "log_seq", *carried)).alias("_first")
     return rows.groupBy(*keys).agg(first).select(
         *keys,
-        *[F.col("_first")[c].alias(c) for c in ("event_us", "log_seq", *carried)],
+        *[F.col("_first")[c].alias(c) for c in ("event_time", "log_seq", *carried)],
     )
 
 

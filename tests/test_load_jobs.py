@@ -10,11 +10,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators import activity
+from shoplytics.operators import activity, devices
 from shoplytics.plans import activity as activity_jobs
 from shoplytics.plans import loads
 from shoplytics.plans import orders as order_jobs
 from shoplytics.plans import sales as sale_jobs
+from shoplytics.sources import sinks
 from shoplytics.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -71,3 +72,18 @@ def test_sale_detail_report_agrees_with_its_parts(spark, folder):
     page = sorted(sale_jobs.sale_page(spark, path).collect(), key=lambda r: r.pos)
     assert [r.pos for r in report.detail] == [r.pos for r in page]
     assert [r.user_id for r in report.detail] == [r.user_id for r in page]
+
+
+def test_day_reports_run_on_the_dau_table_with_partition_pruning(spark, scratch):
+    path = data_dir("sf0.01")
+    launches = activity.launches(read_table(spark, path, "app_log_raw"))
+    table = f"{scratch}/dau"
+    loads.load_dau_backfill(launches, table)
+    dau = sinks.read_serving(spark, table, "dau")
+    day = "2024-03-05"
+    for report in (devices.dau_hourly, devices.dau_by_minute, devices.dau_day_over_day, devices.dau_total, devices.new_devices):
+        assert sorted(report(dau, day).collect()) == sorted(report(launches, day).collect()), report.__name__
+    from_table = devices.dau_by_time(dau, day).collect()
+    assert sorted(from_table) == sorted(devices.dau_by_time(launches, day).collect())
+    plan = devices.dau_hourly(dau, day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(log_date" in plan and "2024-03-05" in plan
