@@ -94,16 +94,29 @@ def order_rejects(messages: DataFrame) -> DataFrame:
     ).dropDuplicates(["msg_seq"])
 
 
-def _distinct_orders(messages: DataFrame, *extra: str) -> DataFrame:
+def _distinct_orders(messages: DataFrame, *extra: str, where: Column | None = None) -> DataFrame:
+    """Valid orders, one row per ``msg_seq``: ``msg_seq, create_date, create_hour, amount``
+    plus ``extra`` fields.
+
+    Accepts raw topic messages (``msg_seq, topic_ts, value``), which are decoded and
+    de-duplicated, or the order table (``ORDER_TABLE_COLUMNS``), which already holds one
+    decoded row per message; on a ``create_date``-partitioned order table a one-day
+    report reads a single partition. ``where`` is applied before de-duplication.
+    """
+    if "value" not in messages.columns:
+        orders = messages.select("msg_seq", "create_date", "create_hour", F.col("total_amount").alias("amount"), *extra)
+        return orders if where is None else orders.where(where)
     fields = tuple(dict.fromkeys(("id", "create_time", "total_amount", *extra)))
-    orders = valid_orders(messages, fields)
-    return orders.select("msg_seq", "create_date", "create_hour", "amount", *extra)
+    orders = valid_orders(messages, fields).select("msg_seq", "create_date", "create_hour", "amount", *extra)
+    if where is not None:
+        orders = orders.where(where)
+    return orders.dropDuplicates(["msg_seq"])
 
 
 def order_amount_total(messages: DataFrame, day: str) -> DataFrame:
     """``(create_date, total_amount)`` for ``day``; 0.0 when there is no order."""
     day = validate_day(day)
-    orders = _distinct_orders(messages).where(F.col("create_date") == F.lit(day)).dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages).where(F.col("create_date") == F.lit(day))
     return orders.agg(F.sum("amount").alias("s")).select(
         F.lit(day).alias("create_date"), F.coalesce(F.col("s").cast("double"), F.lit(0.0)).alias("total_amount")
     )
@@ -112,16 +125,14 @@ def order_amount_total(messages: DataFrame, day: str) -> DataFrame:
 def order_amount_hourly(messages: DataFrame, day: str) -> DataFrame:
     """``(create_hour, total_amount)`` for the hours of ``day`` with orders."""
     day = validate_day(day)
-    orders = _distinct_orders(messages).where(F.col("create_date") == F.lit(day)).dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages, where=F.col("create_date") == F.lit(day))
     return orders.groupBy("create_hour").agg(F.sum("amount").cast("double").alias("total_amount"))
 
 
 def order_amount_day_over_day(messages: DataFrame, day: str) -> DataFrame:
     """``(hour, today, yesterday)`` hourly revenue of ``day`` and the calendar day before."""
     yesterday = previous_day(day)
-    orders = (
-        _distinct_orders(messages).where(F.col("create_date").isin(day, yesterday)).dropDuplicates(["msg_seq"])
-    )
+    orders = _distinct_orders(messages, where=F.col("create_date").isin(day, yesterday))
     is_today = F.col("create_date") == F.lit(day)
     has_today = F.count_if(is_today) > 0
     has_yesterday = F.count_if(~is_today) > 0
@@ -135,7 +146,7 @@ def order_amount_day_over_day(messages: DataFrame, day: str) -> DataFrame:
 
 def order_daily_summary(messages: DataFrame) -> DataFrame:
     """``(create_date, orders, order_ids, buyers, total_amount)`` per creation day."""
-    orders = _distinct_orders(messages, "id", "user_id").dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages, "id", "user_id")
     return orders.groupBy("create_date").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("id").alias("order_ids"),
@@ -146,7 +157,7 @@ def order_daily_summary(messages: DataFrame) -> DataFrame:
 
 def order_amount_by_area(messages: DataFrame) -> DataFrame:
     """``(create_date, area, orders, total_amount)``; null area is its own group."""
-    orders = _distinct_orders(messages, "area").dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages, "area")
     return orders.groupBy("create_date", "area").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("amount").cast("double").alias("total_amount"),
@@ -155,7 +166,7 @@ def order_amount_by_area(messages: DataFrame) -> DataFrame:
 
 def payment_way_share(messages: DataFrame) -> DataFrame:
     """``(create_date, payment_way, orders, total_amount, share)`` of each day's revenue."""
-    orders = _distinct_orders(messages, "payment_way").dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages, "payment_way")
     per_way = orders.groupBy("create_date", "payment_way").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("_amount")
     )
@@ -213,7 +224,7 @@ def order_amount_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataF
 
     ``percentile_approx`` with ``accuracy`` A keeps the rank error under n / A.
     """
-    orders = _distinct_orders(messages).where(F.col("amount").isNotNull()).dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages, where=F.col("amount").isNotNull())
     q = F.percentile_approx(F.col("amount").cast("double"), [0.5, 0.9, 0.99], accuracy)
     return orders.groupBy("create_date").agg(F.count(F.lit(1)).alias("orders"), q.alias("_q")).select(
         "create_date", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
@@ -222,7 +233,7 @@ def order_amount_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataF
 
 def hourly_revenue(messages: DataFrame) -> DataFrame:
     """``(create_date, create_hour, orders, total_amount)`` over valid distinct messages."""
-    orders = _distinct_orders(messages).dropDuplicates(["msg_seq"])
+    orders = _distinct_orders(messages)
     return orders.groupBy("create_date", "create_hour").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("double").alias("total_amount")
     )

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.operators import activity, devices
+from shoplytics.operators import orders as order_ops
 from shoplytics.plans import activity as activity_jobs
 from shoplytics.plans import loads
 from shoplytics.plans import orders as order_jobs
@@ -87,3 +88,18 @@ def test_day_reports_run_on_the_dau_table_with_partition_pruning(spark, scratch)
     assert sorted(from_table) == sorted(devices.dau_by_time(launches, day).collect())
     plan = devices.dau_hourly(dau, day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(log_date" in plan and "2024-03-05" in plan
+
+
+def test_revenue_reports_run_on_the_order_table_with_partition_pruning(spark, scratch):
+    path = data_dir("sf0.01")
+    messages = read_table(spark, path, "order_messages")
+    table = f"{scratch}/orders"
+    sinks.replace_partitions(order_ops.order_table_rows(messages), table, "create_date")
+    stored = sinks.read_serving(spark, table, "orders")
+    day = "2024-03-05"
+    for report in (order_ops.order_amount_total, order_ops.order_amount_hourly, order_ops.order_amount_day_over_day):
+        assert sorted(report(stored, day).collect()) == sorted(report(messages, day).collect()), report.__name__
+    for report in (order_ops.order_daily_summary, order_ops.payment_way_share, order_ops.hourly_revenue):
+        assert sorted(report(stored).collect()) == sorted(report(messages).collect()), report.__name__
+    plan = order_ops.order_amount_hourly(stored, day)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(create_date" in plan
