@@ -31,14 +31,18 @@ AGE_BANDS = ("under_20", "20_to_30", "over_30")
 
 def typed_sales(sales: DataFrame) -> DataFrame:
     """Sale rows with ``user_age`` int, ``sku_price``/``order_amount`` decimal(18,2) and
-    ``order_count`` bigint read from trimmed text; other columns as stored."""
+    ``order_count`` bigint read from trimmed text; other columns as stored.
+
+    Columns that are already typed (the exported serving table) are kept as they are.
+    """
+    text = {f.name for f in sales.schema.fields if f.dataType.typeName() == "string"}
     typed = {
         "user_age": trimmed_int(F.col("user_age"), "int"),
         "sku_price": trimmed_decimal(F.col("sku_price"), MONEY),
         "order_count": trimmed_int(F.col("order_count"), "bigint"),
         "order_amount": trimmed_decimal(F.col("order_amount"), MONEY),
     }
-    return sales.select(*[typed.get(c, F.col(c)).alias(c) for c in SALE_COLUMNS])
+    return sales.select(*[(typed[c] if c in typed and c in text else F.col(c)).alias(c) for c in SALE_COLUMNS])
 
 
 def with_tokens(typed: DataFrame) -> DataFrame:
@@ -59,9 +63,31 @@ def day_rows(sales: DataFrame, day: str) -> DataFrame:
     return sales.where(F.col("dt") == F.lit(validate_day(day)))
 
 
+def name_matches(sales: DataFrame, keyword: str) -> Column:
+    """Predicate: the product name holds every token of ``keyword``.
+
+    On the exported serving table the stored ``name_tokens`` answer it directly; on the
+    warehouse table the name is tokenised (after a cheap substring pre-test).
+    """
+    if "name_tokens" in sales.columns:
+        wanted = keyword_tokens(keyword)
+        stored = F.col("name_tokens")
+        return (
+            F.col("sku_name").isNotNull()
+            & (F.size(wanted) > 0)
+            & F.forall(wanted, lambda t: F.array_contains(stored, t))
+        )
+    return has_all_tokens(F.col("sku_name"), keyword)
+
+
+def name_tokens_of(sales: DataFrame) -> Column:
+    """Tokens of the product name: stored ones when the table has them, else computed."""
+    return F.col("name_tokens") if "name_tokens" in sales.columns else tokens(F.col("sku_name"))
+
+
 def search_hits(sales: DataFrame, day: str, keyword: str) -> DataFrame:
-    """Raw rows of ``day`` whose name holds every token of ``keyword`` (repeats included)."""
-    return day_rows(sales, day).where(has_all_tokens(F.col("sku_name"), keyword))
+    """Rows of ``day`` whose name holds every token of ``keyword`` (repeats included)."""
+    return day_rows(sales, day).where(name_matches(sales, keyword))
 
 
 def sale_search(sales: DataFrame, day: str, keyword: str) -> DataFrame:
@@ -183,7 +209,7 @@ def sale_search_ranked(sales: DataFrame, day: str, keyword: str, k1: float = 1.2
     """
     corpus = day_rows(sales, day).where(F.col("sku_name").isNotNull())
     query = F.array_distinct(keyword_tokens(keyword))
-    docs = corpus.select(tokens(F.col("sku_name")).alias("_t"))
+    docs = corpus.select(name_tokens_of(sales).alias("_t"))
     per_term = docs.select(
         "_t", F.explode(query).alias("term")
     ).groupBy("term").agg(
@@ -198,7 +224,7 @@ def sale_search_ranked(sales: DataFrame, day: str, keyword: str, k1: float = 1.2
     )
     # Keyword tokens are few (bounded by the keyword), so the lookup map is tiny.
     lookup = stats.agg(F.map_from_entries(F.collect_list(F.struct("term", F.struct("idf", "avgdl")))).alias("m"))
-    hits = search_hits(sales, day, keyword).select(*SALE_COLUMNS, tokens(F.col("sku_name")).alias("_t"))
+    hits = search_hits(sales, day, keyword).select(*SALE_COLUMNS, name_tokens_of(sales).alias("_t"))
     # ``lookup`` is one row holding one entry per distinct keyword token: a fixed bound.
     hits = hits.withColumn("_one", F.lit(1)).join(F.broadcast(lookup.withColumn("_one", F.lit(1))), "_one")
     m = F.col("m")
@@ -278,7 +304,7 @@ def buyer_spend_summary(sales: DataFrame) -> DataFrame:
 
 def sale_keyword_trend(sales: DataFrame, keyword: str) -> DataFrame:
     """``(dt, hits, buyers, amount)`` for a keyword across all days with a match."""
-    hits = sales.where(has_all_tokens(F.col("sku_name"), keyword))
+    hits = sales.where(name_matches(sales, keyword))
     return hits.groupBy("dt").agg(
         F.count(F.lit(1)).alias("hits"),
         F.count_distinct("user_id").alias("buyers"),

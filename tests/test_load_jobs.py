@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from shoplytics.operators import activity, devices
 from shoplytics.operators import orders as order_ops
+from shoplytics.operators import sales as sale_ops
 from shoplytics.plans import activity as activity_jobs
 from shoplytics.plans import loads
 from shoplytics.plans import orders as order_jobs
 from shoplytics.plans import sales as sale_jobs
 from shoplytics.sources import sinks
 from shoplytics.sources.tables import read_table
-from tests.conftest import data_dir
+from tests.conftest import data_dir, normalise
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -103,3 +104,25 @@ def test_revenue_reports_run_on_the_order_table_with_partition_pruning(spark, sc
         assert sorted(report(stored).collect()) == sorted(report(messages).collect()), report.__name__
     plan = order_ops.order_amount_hourly(stored, day)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(create_date" in plan
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_searches_on_the_exported_table_match_the_warehouse(spark, folder, scratch):
+    raw = read_table(spark, data_dir(folder), "sale_daycount")
+    day, keyword = "2024-03-05", "Red 手机"
+    table = f"{scratch}/sales"
+    loads.export_sale_day(raw, day, table)
+    served = sinks.read_serving(spark, table, "sales")
+    for report in (sale_ops.sale_search, sale_ops.sale_hit_count, sale_ops.sale_gender_share, sale_ops.sale_age_share,
+                   sale_ops.sale_age_gender_matrix):
+        assert normalise(report(served, day, keyword).collect()) == normalise(report(raw, day, keyword).collect()), report.__name__
+    assert normalise(sale_ops.sale_facet(served, day, keyword, "sku_tm_id").collect()) == normalise(
+        sale_ops.sale_facet(raw, day, keyword, "sku_tm_id").collect()
+    )
+    # The ranked list returns order_amount as each table stores it (decimal vs text).
+    ranked = [(r.score, r.user_id, r.sku_id, str(r.order_amount)) for r in sale_ops.sale_search_ranked(served, day, keyword).collect()]
+    expected = [(r.score, r.user_id, r.sku_id, r.order_amount) for r in sale_ops.sale_search_ranked(raw, day, keyword).collect()]
+    assert normalise(ranked) == normalise(expected)
+    assert sale_ops.sale_page(served, day, keyword, 1, 5).collect() == sale_ops.sale_page(raw, day, keyword, 1, 5).collect()
+    plan = sale_ops.sale_hit_count(served, day, keyword)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(dt" in plan
