@@ -31,10 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the configured shared folder."""
     if _context_checkpoint_dir(spark) is None:
+        root = checkpoint_root(spark)
         try:
-            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+            spark.sparkContext.setCheckpointDir(root)
         except Exception:  # Spark Connect: the server applies spark.checkpoint.dir itself
-            pass
+            return
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
