@@ -160,6 +160,28 @@ def live_orders(state: DataFrame) -> DataFrame:
     )
 
 
+def order_status_changes(log: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
+    """Every status transition of an order recorded by the change feed.
+
+    One row per updated order row whose ``order_status`` differs between its before and
+    after images: ``(id, entry_seq, row_no, changed_at, from_status, to_status)``, with
+    ``changed_at`` the entry's execution time. Ordering a single id's rows by
+    ``(changed_at, entry_seq, row_no)`` gives its status history.
+    """
+    d = _order_entries(decode_entries(log), database, table).where(F.col("event_type") == F.lit("UPDATE"))
+    rows = d.select("entry_seq", "execute_time", F.posexplode("rows").alias("row_no", "_r"))
+    before = image_value(F.col("_r.before"), "order_status")
+    after = image_value(F.col("_r.after"), "order_status")
+    return rows.where(~before.eqNullSafe(after)).select(
+        image_value(F.col("_r.after"), "id").alias("id"),
+        "entry_seq",
+        F.col("row_no").cast("int").alias("row_no"),
+        F.timestamp_millis(F.col("execute_time")).alias("changed_at"),
+        before.alias("from_status"),
+        after.alias("to_status"),
+    )
+
+
 def order_status_breakdown(current: DataFrame) -> DataFrame:
     """``(order_status, orders, total_amount)`` over current orders."""
     return current.groupBy("order_status").agg(

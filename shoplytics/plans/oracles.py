@@ -500,6 +500,16 @@ SELECT row_number() OVER (ORDER BY score DESC, {", ".join(f"{c} ASC NULLS FIRST"
        score, user_id, sku_id, sku_name, order_amount
 FROM j"""
 
+ORDER_STATUS_CHANGES_SQL = f"""WITH {_CHANGES},
+u AS (SELECT entry_seq, row_no, execute_time,
+             {_image_value("r->'$.before'", 'order_status')} AS from_status,
+             {_image_value("r->'$.after'", 'order_status')} AS to_status,
+             {_image_value("r->'$.after'", 'id')} AS id
+      FROM order_rows WHERE event_type = 'UPDATE')
+SELECT id, entry_seq, CAST(row_no AS INTEGER) AS row_no, make_timestamp(execute_time * 1000) AS changed_at,
+       from_status, to_status
+FROM u WHERE from_status IS DISTINCT FROM to_status"""
+
 DAU_UNSEEN_SQL = f"""WITH {_LOGS},
 old AS (SELECT DISTINCT log_date, mid FROM launches WHERE received_at < {_CUT_TS})
 SELECT l.log_seq, l.log_date, l.mid, l.uid, l.event_time, l.received_at FROM launches l
@@ -575,4 +585,5 @@ ORACLE_SQL = {
     "cdc_records": CDC_ORDER_CAPTURE_SQL,
     "order_table": ORDER_BATCH_LOAD_SQL,
     "sale_project": SALE_PROJECT_SQL,
+    "order_status_changes": ORDER_STATUS_CHANGES_SQL,
 }

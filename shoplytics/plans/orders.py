@@ -101,3 +101,8 @@ def order_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders and amount per status."""
     return cdc.order_status_breakdown(order_state(spark, data_dir))
+
+
+def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order status transition recorded by the change feed."""
+    return cdc.order_status_changes(_changes(spark, data_dir))

@@ -149,3 +149,17 @@ def test_day_over_day_needs_a_real_date(spark):
     except ValueError:
         return
     raise AssertionError("an invalid day must raise")
+
+
+def test_status_changes_list_only_real_transitions(spark):
+    log = changes(
+        spark,
+        [
+            (1, "2024-03-05 10:00:00", entry("INSERT", [([], _order("a"))], execute_time=1_000)),
+            (2, "2024-03-05 10:00:00", entry("UPDATE", [(_order("a"), _order("a", "1002"))], execute_time=2_000)),
+            (3, "2024-03-05 10:00:00", entry("UPDATE", [(_order("a", "1002"), _order("a", "1002", "6.00"))], execute_time=3_000)),
+            (4, "2024-03-05 10:00:00", entry("UPDATE", [(_order("b"), _order("b", "1004"))], table="order_detail")),
+        ],
+    )
+    got = [(r.id, r.entry_seq, r.from_status, r.to_status) for r in cdc.order_status_changes(log).collect()]
+    assert got == [("a", 2, "1001", "1002")]
