@@ -59,3 +59,34 @@ def active_user_conversion(launches: DataFrame, messages: DataFrame) -> DataFram
         "converted",
         F.when(F.col("active_users") > 0, F.col("converted") / F.col("active_users")).alias("rate"),
     )
+
+
+FUNNEL_STAGES = ("launched", "clicked", "carted", "ordered")
+
+
+def event_funnel_daily(launches: DataFrame, events: DataFrame, messages: DataFrame) -> DataFrame:
+    """``(day, launched_users, clicked_users, carted_users, ordered_users)``: a strict daily
+    funnel of app users (non-null ``uid``/``user_id``).
+
+    Each stage counts the users of that day who reached it and every stage before it:
+    launched the app, clicked an item (``clickItem``), added to cart (``addCart``), placed
+    a valid order created that day. The stages are one union of ``(day, user, stage)``
+    rows, reduced to per-user flags and then to per-day counts.
+    """
+    def stage(df: DataFrame, day: str, user: str, bit: int) -> DataFrame:
+        return df.where(F.col(user).isNotNull()).select(
+            F.col(day).alias("day"), F.col(user).alias("user"), F.lit(bit).alias("bit")
+        )
+
+    reached = (
+        stage(launches, "log_date", "uid", 1)
+        .unionByName(stage(events.where(F.col("evid") == F.lit("clickItem")), "log_date", "uid", 2))
+        .unionByName(stage(events.where(F.col("evid") == F.lit("addCart")), "log_date", "uid", 4))
+        .unionByName(stage(orders.valid_orders(messages, ("id", "create_time", "user_id")), "create_date", "user_id", 8))
+    )
+    per_user = reached.groupBy("day", "user").agg(F.bit_or("bit").alias("bits"))
+    counts = [
+        F.count_if(F.col("bits").bitwiseAND(mask) == F.lit(mask)).alias(f"{name}_users")
+        for name, mask in zip(FUNNEL_STAGES, (1, 3, 7, 15))
+    ]
+    return per_user.groupBy("day").agg(*counts).where(F.col("launched_users") > 0)

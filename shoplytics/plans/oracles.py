@@ -510,6 +510,20 @@ SELECT id, entry_seq, CAST(row_no AS INTEGER) AS row_no, make_timestamp(execute_
        from_status, to_status
 FROM u WHERE from_status IS DISTINCT FROM to_status"""
 
+EVENT_FUNNEL_DAILY_SQL = f"""WITH {_LOGS}, {_ORDERS},
+st AS (
+  SELECT log_date AS day, uid AS u, 1 AS b FROM launches WHERE uid IS NOT NULL
+  UNION ALL SELECT log_date, uid, 2 FROM events WHERE uid IS NOT NULL AND evid = 'clickItem'
+  UNION ALL SELECT log_date, uid, 4 FROM events WHERE uid IS NOT NULL AND evid = 'addCart'
+  UNION ALL SELECT create_date, user_id, 8 FROM valid WHERE user_id IS NOT NULL),
+pu AS (SELECT day, u, bit_or(b) AS bits FROM st GROUP BY day, u)
+SELECT day,
+       count(*) FILTER (WHERE bits & 1 = 1) AS launched_users,
+       count(*) FILTER (WHERE bits & 3 = 3) AS clicked_users,
+       count(*) FILTER (WHERE bits & 7 = 7) AS carted_users,
+       count(*) FILTER (WHERE bits & 15 = 15) AS ordered_users
+FROM pu GROUP BY day HAVING count(*) FILTER (WHERE bits & 1 = 1) > 0"""
+
 DAU_UNSEEN_SQL = f"""WITH {_LOGS},
 old AS (SELECT DISTINCT log_date, mid FROM launches WHERE received_at < {_CUT_TS})
 SELECT l.log_seq, l.log_date, l.mid, l.uid, l.event_time, l.received_at FROM launches l
@@ -586,4 +600,5 @@ ORACLE_SQL = {
     "order_table": ORDER_BATCH_LOAD_SQL,
     "sale_project": SALE_PROJECT_SQL,
     "order_status_changes": ORDER_STATUS_CHANGES_SQL,
+    "event_funnel_daily": EVENT_FUNNEL_DAILY_SQL,
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplytics.operators import cdc, dashboard, orders
-from shoplytics.plans.common import DEFAULT_DAY, launch_rows
+from shoplytics.plans.common import DEFAULT_DAY, event_rows, launch_rows
 from shoplytics.sources.tables import read_table
 
 
@@ -106,3 +106,10 @@ def order_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order status transition recorded by the change feed."""
     return cdc.order_status_changes(_changes(spark, data_dir))
+
+
+def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, app users who launched, clicked an item, added to cart and ordered."""
+    return dashboard.event_funnel_daily(
+        launch_rows(spark, data_dir), event_rows(spark, data_dir), _messages(spark, data_dir)
+    )

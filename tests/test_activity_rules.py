@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplytics.operators import activity, devices
+from shoplytics.operators.dashboard import event_funnel_daily
 from shoplytics.streaming.activity import routed_bodies
-from tests.builders import body, launch, logs, ms
+from tests.builders import body, launch, logs, messages, ms
 
 
 def test_type_must_be_exactly_startup(spark):
@@ -161,3 +162,26 @@ def test_dau_by_time_positions_cover_all_rows_across_partitions(spark):
     ordered = sorted(got, key=lambda r: r.pos)
     keys = [(r.event_time, r.mid) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_funnel_counts_only_users_who_passed_every_earlier_stage(spark):
+    raw = logs(
+        spark,
+        [
+            (1, "2024-03-05 10:00:00", launch("d1", "2024-03-05 10:00:00", uid="u1")),
+            (2, "2024-03-05 10:00:00", launch("d2", "2024-03-05 10:00:00", uid="u2")),
+            (3, "2024-03-05 10:01:00", body(type="event", mid="d1", uid="u1", evid="clickItem", ts=ms("2024-03-05 10:01:00"))),
+            (4, "2024-03-05 10:02:00", body(type="event", mid="d1", uid="u1", evid="addCart", ts=ms("2024-03-05 10:02:00"))),
+            (5, "2024-03-05 10:02:00", body(type="event", mid="d2", uid="u2", evid="addCart", ts=ms("2024-03-05 10:02:00"))),
+            (6, "2024-03-05 10:02:00", body(type="event", mid="d3", uid="u3", evid="clickItem", ts=ms("2024-03-05 10:02:00"))),
+        ],
+    )
+    orders = messages(
+        spark,
+        [
+            (1, "2024-03-05 11:00:00", '{"Id":"1","UserId":"u1","CreateTime":"2024-03-05 11:00:00","TotalAmount":"1"}'),
+            (2, "2024-03-05 11:00:00", '{"Id":"2","UserId":"u2","CreateTime":"2024-03-05 11:00:00","TotalAmount":"1"}'),
+        ],
+    )
+    row = event_funnel_daily(activity.launches(raw), activity.events(raw), orders).first()
+    assert (row.day, row.launched_users, row.clicked_users, row.carted_users, row.ordered_users) == ("2024-03-05", 2, 1, 1, 1)
