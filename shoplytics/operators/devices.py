@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.time import micros_to_date, previous_day, validate_day
 from shoplytics.operators.activity import device_days, earliest_per_key, first_dates, first_launch_per_day
 from shoplytics.operators.ranking import top_k_per_group, with_global_position
+from shoplytics.session import materialize
 
 
 def _on_day(rows: DataFrame, day: str) -> DataFrame:
@@ -273,11 +274,12 @@ def item_click_heavy_hitters(event_rows: DataFrame, support: float = 0.05) -> Da
     which are then compared with the day's total.
     """
     clicks = event_rows.where((F.col("evid") == F.lit("clickItem")) & F.col("itemid").isNotNull())
-    per_item = clicks.groupBy("log_date", "itemid").agg(F.count_distinct("log_seq").alias("clicks"))
-    # The day total is a window over the per-item counts (one row per item and day).
-    total = F.sum("clicks").over(Window.partitionBy("log_date"))
+    # Per-item counts are written once, so the logs are scanned once; the day totals (one
+    # row per day) are then joined back instead of windowing over all items of a day.
+    per_item = materialize(clicks.groupBy("log_date", "itemid").agg(F.count_distinct("log_seq").alias("clicks")))
+    totals = per_item.groupBy("log_date").agg(F.sum("clicks").alias("total"))
     return (
-        per_item.select("*", total.alias("total"))
+        per_item.join(totals, "log_date")
         .where(F.col("clicks") >= F.col("total") * F.lit(support))
         .select("log_date", "itemid", "clicks", F.col("total").cast("bigint"))
     )
