@@ -143,9 +143,9 @@ def collector_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Returns the archive (one row per distinct ``log_seq`` with its route)."""
     root = _out(spark, "collector", out_dir)
     source = stream_table(spark, data_dir, "app_log_raw")
-    _await(stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW))
+    _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW)])
     archive = spark.read.schema(
-        "log_seq bigint, received_at timestamp, route string, body string, received_date string"
+        "log_seq bigint, received_at timestamp, route string, body string, received_date string, batch_id bigint"
     ).parquet(f"{root}/out/archive")
     return archive.select("log_seq", "received_at", "received_date", "route", "body")
 
