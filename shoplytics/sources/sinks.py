@@ -41,14 +41,11 @@ SERVING_TABLES = {
 def replace_partitions(df: DataFrame, path: str, partition_by: str, max_records_per_file: int | None = None) -> None:
     """Write ``df`` under ``path``, replacing only the ``partition_by`` values it contains.
 
-    Rows are clustered by the partition column first, so each task writes few files.
+    Rows are not shuffled by the partition column first: that would send every row of a
+    day to one task, and one day may hold a large share of the data. Each task writes its
+    own rows of each day; ``max_records_per_file`` bounds the file size.
     """
-    writer = (
-        df.repartition(partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-    )
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
     writer.parquet(path)
