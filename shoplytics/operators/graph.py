@@ -135,11 +135,11 @@ def device_user_components(launch_rows: DataFrame) -> DataFrame:
     Nodes are devices and users (non-null uid); a launch with a uid links its device and
     user. ``component`` is the smallest mid in the component (binary order).
     """
-    devices = launch_rows.select("mid").distinct()
-    links = (
-        launch_rows.where(F.col("uid").isNotNull())
-        .select(F.concat(F.lit(_DEVICE), "mid").alias("u"), F.concat(F.lit(_USER), "uid").alias("v"))
-        .distinct()
+    # Distinct (device, user) pairs are written once; devices and links both come from them.
+    pairs = materialize(launch_rows.select("mid", "uid").distinct())
+    devices = pairs.select("mid").distinct()
+    links = pairs.where(F.col("uid").isNotNull()).select(
+        F.concat(F.lit(_DEVICE), "mid").alias("u"), F.concat(F.lit(_USER), "uid").alias("v")
     )
     labels = connected_components(links)
     sizes = labels.groupBy("component").agg(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shoplytics.functions.json import entry_value, normalised_entries, parse_object_map, parse_once
 from shoplytics.functions.time import previous_day, validate_day
 from shoplytics.functions.values import MONEY, mask_phone
+from shoplytics.session import materialize
 
 ORDER_FIELDS = (
     "area", "consignee", "order_comment", "consignee_tel", "operate_time", "order_status",
@@ -190,9 +191,9 @@ def first_order_flag(messages: DataFrame) -> DataFrame:
     The first order is the earliest ``create_time``, ties to the smallest ``msg_seq``.
     It is found with a partial aggregation per user (hot buyers pre-aggregate on the map
     side) and joined back, rather than a window that moves every order of a user into
-    one task.
+    one task. The decoded orders are written once, so the topic is parsed once.
     """
-    orders = (
+    orders = materialize(
         valid_orders(messages, ("id", "create_time", "user_id"))
         .where(F.col("user_id").isNotNull())
         .select("msg_seq", "id", "user_id", "create_time")
