@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the named jobs return with default parameters.
+"""Expected-result SQL (DuckDB dialect) stating what the named jobs return with default parameters.
 
 Each constant is a complete query over the raw tables registered as views under their
 own names. They are written independently of the Spark code (window functions and

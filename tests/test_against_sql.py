@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB on the same tables."""
+"""Each job with expected-result SQL returns the same rows as DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ JOBS["dau_first_launch"] = activity.dau_backfill_rows
 JOBS["cdc_records"] = orders.cdc_captured_orders
 
 
-def test_every_reference_query_has_a_job():
+def test_every_sql_check_has_a_job():
     assert set(ORACLE_SQL) <= set(JOBS)
 
 
