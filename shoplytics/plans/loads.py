@@ -113,7 +113,7 @@ def serving_tables_create(spark: SparkSession, data_dir: str, day: str = DEFAULT
     ``(table, partition_column, partitions, rows)`` for each."""
     root = _out(spark, "serving", out_dir)
     database = f"serving_{root.rsplit('-', 1)[-1][:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
     locations = sinks.create_serving_tables(spark, root, database)
     load_dau_backfill(launch_rows(spark, data_dir), locations["dau"])
     messages = read_table(spark, data_dir, "order_messages")
