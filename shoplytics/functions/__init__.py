@@ -2,7 +2,6 @@
 
 from shoplytics.functions.json import (
     entry_value,
-    field_ignoring_case,
     is_int_text,
     normalised_entries,
     parse_object_map,
@@ -21,7 +20,6 @@ from shoplytics.functions.values import mask_phone, share_percent, trimmed_decim
 __all__ = [
     "TOKEN_PATTERN",
     "entry_value",
-    "field_ignoring_case",
     "has_all_tokens",
     "is_int_text",
     "mask_phone",

@@ -25,17 +25,6 @@ def _normalise_key(key: Column) -> Column:
     return F.lower(F.replace(key, F.lit("_"), F.lit("")))
 
 
-def field_ignoring_case(obj: Column, name: str) -> Column:
-    """Value of ``name`` in a decoded map, matching keys ignoring case and underscores.
-
-    ``total_amount``, ``totalAmount`` and ``TotalAmount`` all match. When a message
-    carries more than one spelling, the first non-null value wins.
-    """
-    wanted = name.replace("_", "").lower()
-    matching = F.map_filter(obj, lambda k, v: (_normalise_key(k) == F.lit(wanted)) & v.isNotNull())
-    return F.try_element_at(F.map_values(matching), F.lit(1))
-
-
 def normalised_entries(obj: Column) -> Column:
     """The decoded map as an array of ``(k, v)`` with keys lower-cased and underscores
     removed, so ``TotalAmount``, ``totalAmount`` and ``total_amount`` all read ``totalamount``.

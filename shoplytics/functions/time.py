@@ -48,11 +48,6 @@ def previous_day(day: str) -> str:
     return (_dt.date.fromisoformat(validate_day(day)) - _dt.timedelta(days=1)).isoformat()
 
 
-def day_offset(day: str, days: int) -> str:
-    """``day`` moved by ``days`` calendar days."""
-    return (_dt.date.fromisoformat(validate_day(day)) + _dt.timedelta(days=days)).isoformat()
-
-
 def parse_cut_time(cut: str) -> _dt.datetime:
     """Parse a cut time such as ``2024-03-08 00:00:00`` (UTC) into an aware datetime."""
     text = cut.strip()
