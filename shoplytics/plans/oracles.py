@@ -179,7 +179,7 @@ SELECT log_seq, log_date, event_time, log_type, mid, uid, evid, pgid, npgid, ite
 FROM parts WHERE is_object AND log_type IS DISTINCT FROM 'startup'"""
 
 COLLECTOR_INGEST_SQL = f"""WITH {_LOGS}
-SELECT log_seq, received_at, received_date,
+SELECT log_seq, make_timestamp(epoch_us(received_at)) AS received_at, received_date,
        CASE WHEN NOT is_object THEN 'reject' WHEN log_type = 'startup' THEN 'startup' ELSE 'event' END AS route,
        body
 FROM parts"""
@@ -526,7 +526,8 @@ FROM pu GROUP BY day HAVING count(*) FILTER (WHERE bits & 1 = 1) > 0"""
 
 DAU_UNSEEN_SQL = f"""WITH {_LOGS},
 old AS (SELECT DISTINCT log_date, mid FROM launches WHERE received_at < {_CUT_TS})
-SELECT l.log_seq, l.log_date, l.mid, l.uid, l.event_time, l.received_at FROM launches l
+SELECT l.log_seq, l.log_date, l.mid, l.uid, l.event_time, make_timestamp(epoch_us(l.received_at)) AS received_at
+FROM launches l
 WHERE l.received_at >= {_CUT_TS} AND NOT EXISTS (SELECT 1 FROM old o WHERE o.log_date = l.log_date AND o.mid = l.mid)"""
 
 SALE_PROJECT_SQL = f"""SELECT {_TYPED} FROM sale_daycount"""
