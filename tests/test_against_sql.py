@@ -27,6 +27,9 @@ def test_every_sql_check_has_a_job():
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, folder, name):
     path = data_dir(folder)
-    expected = duck(path).execute(ORACLE_SQL[name]).fetchall()
-    actual = JOBS[name](spark, path).collect()
-    assert_same_rows(actual, expected)
+    result = duck(path).execute(ORACLE_SQL[name])
+    expected_columns = [d[0] for d in result.description]
+    expected = result.fetchall()
+    job = JOBS[name](spark, path)
+    assert job.columns == expected_columns
+    assert_same_rows(job.collect(), expected)
