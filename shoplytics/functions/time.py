@@ -15,6 +15,16 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 
+def local_micros(us: Column, zone: str = "UTC") -> Column:
+    """Epoch microseconds shifted to wall-clock time in ``zone``, so that the UTC helpers
+    below yield that zone's date and hour. ``from_utc_timestamp`` shifts by the zone's
+    offset at that instant (daylight saving included), independently of the session zone.
+    """
+    if zone in ("UTC", "Z", "+00:00"):
+        return us
+    return F.unix_micros(F.from_utc_timestamp(F.timestamp_micros(us), zone))
+
+
 def micros_to_date(us: Column) -> Column:
     """``yyyy-MM-dd`` of an epoch-microsecond instant, in UTC."""
     return F.date_from_unix_date(F.floor(us / F.lit(MICROS_PER_DAY)).cast("int")).cast("string")

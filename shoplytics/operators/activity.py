@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.json import is_int_text, parse_once
-from shoplytics.functions.time import micros_to_date, micros_to_hour, micros_to_hour_minute
+from shoplytics.functions.time import local_micros, micros_to_date, micros_to_hour, micros_to_hour_minute
 
 BODY_FIELDS = (
     "type", "mid", "uid", "os", "appid", "area", "ch", "vs", "evid", "pgid", "npgid", "itemid", "ts",
@@ -42,13 +42,13 @@ def _int_field(value: Column) -> Column:
     return F.when(is_int_text(value), value.try_cast("int"))
 
 
-def decode_logs(raw: DataFrame) -> DataFrame:
+def decode_logs(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """Decode every raw row of the collector table.
 
     Output columns: ``log_seq, received_at, is_object, log_type, mid, uid, os, appid,
     area, ch, vs, evid, pgid, npgid, itemid, has_ts, event_us, event_time, log_date,
     log_hour, log_hour_minute``. ``is_object`` is false for bodies that are not a JSON
-    object; their fields are null.
+    object; their fields are null. Date parts are wall-clock values in ``zone``.
     """
     b = F.col("_b")
     ts = b["ts"]
@@ -75,15 +75,21 @@ def decode_logs(raw: DataFrame) -> DataFrame:
         ts_ms.isNotNull().alias("has_ts"),
         ts_ms.alias("ts_ms"),
         event_us.alias("event_us"),
-    ).select(
-        "*",
+    ).select("*", local_micros(F.col("event_us"), zone).alias("_local_us")).select(
+        *[c for c in _DECODED_COLUMNS],
         F.timestamp_micros(F.col("event_us")).alias("event_time"),
-        micros_to_date(F.col("event_us")).alias("log_date"),
-        micros_to_hour(F.col("event_us")).alias("log_hour"),
-        micros_to_hour_minute(F.col("event_us")).alias("log_hour_minute"),
+        micros_to_date(F.col("_local_us")).alias("log_date"),
+        micros_to_hour(F.col("_local_us")).alias("log_hour"),
+        micros_to_hour_minute(F.col("_local_us")).alias("log_hour_minute"),
     )
 
 
+_DECODED_COLUMNS = (
+    "log_seq", "received_at", "is_object", "log_type", "mid", "uid", "os", "appid", "area", "ch", "vs",
+    "evid", "pgid", "npgid", "itemid", "has_ts", "ts_ms", "event_us",
+)
+
+
 def _has_device() -> Column:
     return F.col("mid").isNotNull() & (F.col("mid") != F.lit(""))
 
@@ -97,19 +103,19 @@ def may_hold(body: Column, word: str) -> Column:
     return F.contains(body, F.lit(word)) | F.contains(body, F.lit("\\u"))
 
 
-def launches(raw: DataFrame) -> DataFrame:
+def launches(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """App launches: JSON objects whose type is exactly ``startup`` with a non-empty mid.
 
     Case and spaces count, so ``Startup`` and `` startup`` are not launches. Bodies that
-    cannot contain the word are dropped before the JSON parser runs.
+    cannot contain the word are dropped before the JSON parser runs. Dates are in ``zone``.
     """
-    logs = decode_logs(raw.where(may_hold(F.col("body"), "startup")))
+    logs = decode_logs(raw.where(may_hold(F.col("body"), "startup")), zone)
     return logs.where(F.col("is_object") & (F.col("log_type") == F.lit("startup")) & _has_device())
 
 
-def events(raw: DataFrame) -> DataFrame:
+def events(raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """In-app events: JSON objects whose type is exactly ``event`` with a non-empty mid."""
-    logs = decode_logs(raw.where(may_hold(F.col("body"), "event")))
+    logs = decode_logs(raw.where(may_hold(F.col("body"), "event")), zone)
     return logs.where(F.col("is_object") & (F.col("log_type") == F.lit("event")) & _has_device())
 
 

@@ -40,6 +40,15 @@ def test_missing_or_quoted_ts_and_utc_parts(spark):
     assert got == {"a": ("2024-03-05", "07", "07:30"), "b": ("2024-01-01", "16", "16:00"), "c": ("2024-01-01", "16", "16:00")}
 
 
+def test_dates_in_a_chosen_zone(spark):
+    raw = logs(spark, [(1, "2024-01-01 16:00:00", body(type="startup", mid="a", ts=1704124800000))])
+    utc = activity.launches(raw).first()
+    shanghai = activity.launches(raw, zone="Asia/Shanghai").first()
+    assert (utc.log_date, utc.log_hour) == ("2024-01-01", "16")
+    assert (shanghai.log_date, shanghai.log_hour, shanghai.log_hour_minute) == ("2024-01-02", "00", "00:00")
+    assert shanghai.event_time == utc.event_time
+
+
 def test_session_time_zone_does_not_move_dates(spark):
     raw = logs(spark, [(1, "2024-03-05 23:30:00", launch("a", "2024-03-05 23:30:00"))])
     before = spark.conf.get("spark.sql.session.timeZone")
