@@ -90,3 +90,16 @@ def event_funnel_daily(launches: DataFrame, events: DataFrame, messages: DataFra
         for name, mask in zip(FUNNEL_STAGES, (1, 3, 7, 15))
     ]
     return per_user.groupBy("day").agg(*counts).where(F.col("launched_users") > 0)
+
+
+def hour_maps(day_over_day: DataFrame) -> DataFrame:
+    """One row ``(today, yesterday, json)`` from ``(hour, today, yesterday)`` rows: two
+    hour-to-value maps (hours a day lacks are left out) and their JSON text, the shape a
+    chart endpoint serves. The input has at most 24 rows, so one group holds them all.
+    """
+    def as_map(col: str):
+        pairs = F.collect_list(F.when(F.col(col).isNotNull(), F.struct(F.col("hour"), F.col(col))))
+        return F.map_from_entries(F.array_sort(pairs))
+
+    maps = day_over_day.agg(as_map("today").alias("today"), as_map("yesterday").alias("yesterday"))
+    return maps.select("today", "yesterday", F.to_json(F.struct("today", "yesterday")).alias("json"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplytics.operators import activity, devices
-from shoplytics.operators.dashboard import event_funnel_daily
+from shoplytics.operators.dashboard import event_funnel_daily, hour_maps
 from shoplytics.streaming.activity import routed_bodies
 from tests.builders import body, launch, logs, messages, ms
 
@@ -112,6 +112,19 @@ def test_day_over_day_hours_and_nulls(spark):
     assert rows == {"10": (1, 1), "12": (None, 1)}
 
 
+def test_day_over_day_as_hour_maps(spark):
+    raw = logs(
+        spark,
+        [
+            (1, "2024-03-05 10:00:00", launch("a", "2024-03-05 10:00:00")),
+            (2, "2024-03-04 10:00:00", launch("a", "2024-03-04 10:00:00")),
+            (3, "2024-03-04 12:00:00", launch("b", "2024-03-04 12:00:00")),
+        ],
+    )
+    row = hour_maps(devices.dau_day_over_day(activity.launches(raw), "2024-03-05")).first()
+    assert row.json == '{"today":{"10":1},"yesterday":{"10":1,"12":1}}'
+
+
 def test_new_devices_use_all_history_and_unseen_keeps_yesterdays_device(spark):
     raw = logs(
         spark,
