@@ -189,9 +189,10 @@ def first_order_flag(messages: DataFrame) -> DataFrame:
     """``(msg_seq, id, user_id, create_time, is_first)``: one first order per buyer.
 
     The first order is the earliest ``create_time``, ties to the smallest ``msg_seq``.
-    It is found with a partial aggregation per user (hot buyers pre-aggregate on the map
-    side) and joined back, rather than a window that moves every order of a user into
-    one task. The decoded orders are written once, so the topic is parsed once.
+    It is found with a partial aggregation per buyer (a hot buyer pre-aggregates on the
+    map side) and marked by joining the first messages' ``msg_seq`` back on ``msg_seq``,
+    a unique key, so no buyer's orders ever meet in one task. The decoded orders are
+    written once, so the topic is parsed once.
     """
     orders = materialize(
         valid_orders(messages, ("id", "create_time", "user_id"))
@@ -199,9 +200,10 @@ def first_order_flag(messages: DataFrame) -> DataFrame:
         .select("msg_seq", "id", "user_id", "create_time")
         .dropDuplicates(["msg_seq"])
     )
-    firsts = orders.groupBy("user_id").agg(F.min(F.struct("create_time", "msg_seq"))["msg_seq"].alias("_first_seq"))
-    return orders.join(firsts, "user_id").select(
-        "msg_seq", "id", "user_id", "create_time", (F.col("msg_seq") == F.col("_first_seq")).alias("is_first")
+    firsts = orders.groupBy("user_id").agg(F.min(F.struct("create_time", "msg_seq"))["msg_seq"].alias("msg_seq"))
+    marked = orders.join(firsts.select("msg_seq", F.lit(True).alias("_first")), "msg_seq", "left")
+    return marked.select(
+        "msg_seq", "id", "user_id", "create_time", F.coalesce(F.col("_first"), F.lit(False)).alias("is_first")
     )
 
 
