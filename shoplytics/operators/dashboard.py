@@ -64,27 +64,29 @@ def active_user_conversion(launches: DataFrame, messages: DataFrame) -> DataFram
 FUNNEL_STAGES = ("launched", "clicked", "carted", "ordered")
 
 
-def event_funnel_daily(launches: DataFrame, events: DataFrame, messages: DataFrame) -> DataFrame:
+def event_funnel_daily(logs: DataFrame, messages: DataFrame) -> DataFrame:
     """``(day, launched_users, clicked_users, carted_users, ordered_users)``: a strict daily
     funnel of app users (non-null ``uid``/``user_id``).
 
-    Each stage counts the users of that day who reached it and every stage before it:
-    launched the app, clicked an item (``clickItem``), added to cart (``addCart``), placed
-    a valid order created that day. The stages are one union of ``(day, user, stage)``
-    rows, reduced to per-user flags and then to per-day counts.
+    ``logs`` are decoded collector bodies (``activity.decode_logs``). Each stage counts the
+    users of that day who reached it and every stage before it: launched the app, clicked
+    an item (``clickItem``), added to cart (``addCart``), placed a valid order created that
+    day. One pass over the logs tags each launch or event with its stage bit; with the
+    orders' bit they are reduced to per-user flags and then to per-day counts.
     """
-    def stage(df: DataFrame, day: str, user: str, bit: int) -> DataFrame:
-        return df.where(F.col(user).isNotNull()).select(
-            F.col(day).alias("day"), F.col(user).alias("user"), F.lit(bit).alias("bit")
-        )
-
-    reached = (
-        stage(launches, "log_date", "uid", 1)
-        .unionByName(stage(events.where(F.col("evid") == F.lit("clickItem")), "log_date", "uid", 2))
-        .unionByName(stage(events.where(F.col("evid") == F.lit("addCart")), "log_date", "uid", 4))
-        .unionByName(stage(orders.valid_orders(messages, ("id", "create_time", "user_id")), "create_date", "user_id", 8))
+    valid_log = F.col("is_object") & F.col("mid").isNotNull() & (F.col("mid") != F.lit("")) & F.col("uid").isNotNull()
+    is_event = F.col("log_type") == F.lit("event")
+    bit = (
+        F.when(F.col("log_type") == F.lit("startup"), F.lit(1))
+        .when(is_event & (F.col("evid") == F.lit("clickItem")), F.lit(2))
+        .when(is_event & (F.col("evid") == F.lit("addCart")), F.lit(4))
     )
-    per_user = reached.groupBy("day", "user").agg(F.bit_or("bit").alias("bits"))
+    from_logs = logs.where(valid_log).select(
+        F.col("log_date").alias("day"), F.col("uid").alias("user"), bit.alias("bit")
+    ).where(F.col("bit").isNotNull())
+    bought = orders.valid_orders(messages, ("id", "create_time", "user_id")).where(F.col("user_id").isNotNull())
+    from_orders = bought.select(F.col("create_date").alias("day"), F.col("user_id").alias("user"), F.lit(8).alias("bit"))
+    per_user = from_logs.unionByName(from_orders).groupBy("day", "user").agg(F.bit_or("bit").alias("bits"))
     counts = [
         F.count_if(F.col("bits").bitwiseAND(mask) == F.lit(mask)).alias(f"{name}_users")
         for name, mask in zip(FUNNEL_STAGES, (1, 3, 7, 15))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import cdc, dashboard, orders
-from shoplytics.plans.common import DEFAULT_DAY, event_rows, launch_rows
+from shoplytics.operators import activity, cdc, dashboard, orders
+from shoplytics.plans.common import DEFAULT_DAY, launch_rows
 from shoplytics.sources.tables import read_table
 
 
@@ -110,6 +110,5 @@ def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, app users who launched, clicked an item, added to cart and ordered."""
-    return dashboard.event_funnel_daily(
-        launch_rows(spark, data_dir), event_rows(spark, data_dir), _messages(spark, data_dir)
-    )
+    logs = activity.decode_logs(read_table(spark, data_dir, "app_log_raw"))
+    return dashboard.event_funnel_daily(logs, _messages(spark, data_dir))

@@ -205,5 +205,5 @@ def test_funnel_counts_only_users_who_passed_every_earlier_stage(spark):
             (2, "2024-03-05 11:00:00", '{"Id":"2","UserId":"u2","CreateTime":"2024-03-05 11:00:00","TotalAmount":"1"}'),
         ],
     )
-    row = event_funnel_daily(activity.launches(raw), activity.events(raw), orders).first()
+    row = event_funnel_daily(activity.decode_logs(raw), orders).first()
     assert (row.day, row.launched_users, row.clicked_users, row.carted_users, row.ordered_users) == ("2024-03-05", 2, 1, 1, 1)
