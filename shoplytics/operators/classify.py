@@ -30,9 +30,10 @@ def purchase_features(sales: DataFrame) -> DataFrame:
 
 
 def buyer_labels(sales: DataFrame) -> DataFrame:
-    """``(user_id, label)``: the buyer's stored gender when it is ``M`` or ``F``, else null."""
+    """``(user_id, label, stored_gender)``: the buyer's stored gender when it is ``M`` or
+    ``F`` (else null) and the stored code itself, from one aggregation per buyer."""
     known = F.when(F.col("user_gender").isin(*GENDERS), F.col("user_gender"))
-    return sales.groupBy("user_id").agg(F.max(known).alias("label"))
+    return sales.groupBy("user_id").agg(F.max(known).alias("label"), F.max("user_gender").alias("stored_gender"))
 
 
 def train(features: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -76,11 +77,10 @@ def predict_gender(sales: DataFrame) -> DataFrame:
     """``(user_id, stored_gender, predicted_gender, p_male)`` for buyers without M/F."""
     features = purchase_features(sales)
     labels = buyer_labels(sales)
-    model = train(features, labels)
-    unknown = labels.where(F.col("label").isNull()).select("user_id")
-    stored = sales.groupBy("user_id").agg(F.max("user_gender").alias("stored_gender"))
-    scored = score(features.join(unknown, "user_id"), model)
-    return scored.join(stored, "user_id").select("user_id", "stored_gender", "predicted_gender", "p_male")
+    model = train(features, labels.select("user_id", "label"))
+    unknown = labels.where(F.col("label").isNull()).select("user_id", "stored_gender")
+    scored = score(features.join(unknown.select("user_id"), "user_id"), model)
+    return scored.join(unknown, "user_id").select("user_id", "stored_gender", "predicted_gender", "p_male")
 
 
 def holdout_accuracy(sales: DataFrame, buckets: int = 5) -> DataFrame:
@@ -90,7 +90,7 @@ def holdout_accuracy(sales: DataFrame, buckets: int = 5) -> DataFrame:
     accuracy of always predicting the more frequent training gender.
     """
     features = purchase_features(sales)
-    labels = buyer_labels(sales).where(F.col("label").isNotNull())
+    labels = buyer_labels(sales).where(F.col("label").isNotNull()).select("user_id", "label")
     fold = F.pmod(F.xxhash64("user_id"), F.lit(buckets))
     train_labels = labels.where(fold != 0)
     test_labels = labels.where(fold == 0)
