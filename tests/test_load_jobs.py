@@ -126,3 +126,18 @@ def test_searches_on_the_exported_table_match_the_warehouse(spark, folder, scrat
     assert sale_ops.sale_page(served, day, keyword, 1, 5).collect() == sale_ops.sale_page(raw, day, keyword, 1, 5).collect()
     plan = sale_ops.sale_hit_count(served, day, keyword)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
+
+
+def test_incremental_load_rerun_appends_nothing(spark, scratch):
+    path = data_dir("sf0.01")
+    launches = activity.launches(read_table(spark, path, "app_log_raw"))
+    received = F.unix_micros("received_at")
+    cut = 1_709_856_000_000_000  # 2024-03-08 00:00:00 UTC in epoch microseconds
+    table = f"{scratch}/dau"
+    loads.load_dau_increment(spark, launches.where(received < cut), table)
+    first = loads.load_dau_increment(spark, launches.where(received >= cut), table).count()
+    again = loads.load_dau_increment(spark, launches.where(received >= cut), table).count()
+    stored = sinks.read_serving(spark, table, "dau")
+    assert first > 0 and again == 0
+    assert stored.count() == stored.select("log_date", "mid").distinct().count()
+    assert stored.count() == activity_jobs.dau_backfill_rows(spark, path).count()
