@@ -141,3 +141,23 @@ def test_incremental_load_rerun_appends_nothing(spark, scratch):
     assert first > 0 and again == 0
     assert stored.count() == stored.select("log_date", "mid").distinct().count()
     assert stored.count() == activity_jobs.dau_backfill_rows(spark, path).count()
+
+
+def test_reloads_replace_only_the_days_they_cover(spark, scratch):
+    path = data_dir("sf0.01")
+    launches = activity.launches(read_table(spark, path, "app_log_raw"))
+    dau = f"{scratch}/dau"
+    loads.load_dau_backfill(launches, dau)
+    before = {r.log_date: r.n for r in sinks.read_serving(spark, dau, "dau").groupBy("log_date").agg(F.count("*").alias("n")).collect()}
+    one_day = launches.where(F.col("log_date") == "2024-03-05").where(F.col("mid") != "mid_7")
+    loads.load_dau_backfill(one_day, dau)
+    after = {r.log_date: r.n for r in sinks.read_serving(spark, dau, "dau").groupBy("log_date").agg(F.count("*").alias("n")).collect()}
+    assert after["2024-03-05"] == before["2024-03-05"] - 1
+    assert {d: n for d, n in after.items() if d != "2024-03-05"} == {d: n for d, n in before.items() if d != "2024-03-05"}
+
+    messages = read_table(spark, path, "order_messages")
+    table = f"{scratch}/orders"
+    sinks.replace_partitions(order_ops.order_table_rows(messages), table, "create_date")
+    full = sinks.read_serving(spark, table, "orders").count()
+    sinks.replace_partitions(order_ops.order_table_rows(messages), table, "create_date")
+    assert sinks.read_serving(spark, table, "orders").count() == full
