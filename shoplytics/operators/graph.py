@@ -58,7 +58,7 @@ def page_rank(
     )
     base = (1.0 - damping) / n
     small = n <= BROADCAST_NODE_LIMIT
-    x = materialize(nodes.select("page", F.lit(1.0 / n).alias("x")))
+    x = nodes.select("page", F.lit(1.0 / n).alias("x"))
     done = 0
     while done < max_iterations:
         previous = x
@@ -114,8 +114,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     round is checkpointed. Returns ``(node, component)`` for nodes that have an edge.
     """
     e = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
+    for round_no in range(max_rounds):
         nxt = materialize(_small_star(_large_star(e)))
+        if round_no == 0:
+            # The first round nearly always changes the edges, so its comparison is
+            # skipped; an extra round on an already converged graph changes nothing.
+            e = nxt
+            continue
         marked_new = nxt.withColumn("_new", F.lit(True))
         marked_old = e.withColumn("_old", F.lit(True))
         differs = F.col("_new").isNull() | F.col("_old").isNull()
