@@ -161,3 +161,10 @@ def test_reloads_replace_only_the_days_they_cover(spark, scratch):
     full = sinks.read_serving(spark, table, "orders").count()
     sinks.replace_partitions(order_ops.order_table_rows(messages), table, "create_date")
     assert sinks.read_serving(spark, table, "orders").count() == full
+
+
+def test_day_filter_and_columns_reach_the_warehouse_scan(spark):
+    raw = read_table(spark, data_dir("sf0.01"), "sale_daycount")
+    plan = sale_ops.sale_hit_count(raw, "2024-03-05", "Red 手机")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2024-03-05)" in plan
+    assert "ReadSchema: struct<sku_name:string,dt:string>" in plan
