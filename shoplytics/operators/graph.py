@@ -83,11 +83,24 @@ _DEVICE = "0"  # node-id prefixes: every device id sorts before every user id
 _USER = "1"
 
 
+def _join_node(rows: DataFrame, facts: DataFrame, node: str, spread: int = 8) -> DataFrame:
+    """Join ``rows`` to one row of ``facts`` per node, with hub nodes split over tasks.
+
+    As components merge, their root gathers an edge to every member. The rows of a node are
+    therefore dealt to ``spread`` sub-keys, and its single fact row is repeated for each.
+    """
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(spread)).cast("int")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    return (
+        rows.withColumn("_share", share).join(facts.withColumn("_share", copies), [node, "_share"]).drop("_share")
+    )
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
     low = both.groupBy("u").agg(F.min("v").alias("m"))
     return (
-        both.join(low, "u")
+        _join_node(both, low, "u")
         .where(F.col("v") > F.col("u"))
         .select(F.col("v").alias("u"), F.least(F.col("m"), F.col("u")).alias("v"))
         .distinct()
@@ -99,39 +112,41 @@ def _small_star(e: DataFrame) -> DataFrame:
     low = oriented.groupBy("u").agg(F.min("v").alias("m"))
     members = oriented.union(oriented.select("u", F.col("u").alias("v")).distinct())
     return (
-        members.join(low, "u")
+        _join_node(members, low, "u")
         .select(F.col("v").alias("u"), F.least(F.col("m"), F.col("u")).alias("v"))
         .where(F.col("u") != F.col("v"))
         .distinct()
     )
 
 
+def _edge_digest(e: DataFrame) -> tuple:
+    """Number of edges and an order-free hash of them: equal for equal edge sets."""
+    return tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node of an undirected graph ``(u, v)`` with the smallest node of its component.
 
     Alternates the large-star and small-star rounds of Kiveris et al. (2014), which
     converge in O(log^2 n) rounds without sending any component to a single task. Each
-    round is checkpointed. Returns ``(node, component)`` for nodes that have an edge.
+    round is checkpointed; two counts per round return to the driver. Edges with a null end
+    and self links are ignored. Returns ``(node, component)`` for nodes that have an edge,
+    and raises ``RuntimeError`` when ``max_rounds`` do not suffice.
     """
     e = materialize(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for round_no in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(e)))
-        if round_no == 0:
-            # The first round nearly always changes the edges, so its comparison is
-            # skipped; an extra round on an already converged graph changes nothing.
-            e = nxt
-            continue
-        marked_new = nxt.withColumn("_new", F.lit(True))
-        marked_old = e.withColumn("_old", F.lit(True))
-        differs = F.col("_new").isNull() | F.col("_old").isNull()
-        changed = marked_new.join(marked_old, ["u", "v"], "full").where(differs).limit(1).count()
-        e = nxt
-        if changed == 0:
+    digest = _edge_digest(e)
+    rounds = 0
+    while digest[0]:
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        e = materialize(_small_star(_large_star(e)))
+        before, digest = digest, _edge_digest(e)
+        rounds += 1
+        if digest == before:
             break
     # In the converged star every non-root node has exactly one edge, to its root.
     labels = e.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
-    roots = e.select(F.col("v").alias("node")).distinct().join(labels, "node", "left_anti")
-    return labels.union(roots.select("node", F.col("node").alias("component")))
+    return labels.union(e.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
 
 
 def device_user_components(launch_rows: DataFrame) -> DataFrame:
