@@ -2,7 +2,8 @@
 
 Intermediate tables (stream checkpoints, iterative graph state, materialised sorts) go
 to the shared folder the cluster names in ``spark.checkpoint.dir``. The caller owns that
-setting; the library only reads it.
+setting; the library only reads it. Where it is not set they go below the warehouse, which all
+machines of a cluster share as well.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; an error when none is configured."""
+    """The shared folder for intermediate data of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
