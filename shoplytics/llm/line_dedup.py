@@ -6,8 +6,8 @@ the right word is deleted from one or both of them, so each line emits the hashe
 one-word deletions and lines meet where hashes are equal. Short lines must be equal, as one
 word is too much of them.
 
-Most lines have no neighbour at all. One edit cannot touch both ends of a line, so only lines
-that share their first or last words with a different line emit deletions. No pair is lost.
+Most lines have no neighbour at all. One edit cannot touch both halves of a line, so only lines
+that share a first or last part with a different line emit deletions. No pair is lost.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shoplytics.session import materialize
 
-# Words at either end of a line that one edit leaves alone; near matching starts at twice as many.
-END_WORDS = 8
+# Lines with fewer words must be equal.
+MIN_NEAR_WORDS = 16
 _BLANKS = " \t\r\x0b\x0c"
 
 
@@ -28,30 +28,38 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.withColumn("text", F.btrim("text", F.lit(_BLANKS))).where("text <> ''")
 
 
-def _distinct_lines(docs: DataFrame, end_words: int) -> DataFrame:
-    """The earliest place of each distinct line, with hashes of both ends of the long ones."""
-    text = F.col("text")
-    spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-    long = spaces + 1 >= 2 * end_words
-    keyed = _lines(docs).select(
-        F.xxhash64(text).alias("hash"),
-        F.struct(
-            "doc_id",
-            "line",
-            F.when(long, F.xxhash64(F.substring_index(text, " ", end_words))).alias("head"),
-            F.when(long, F.xxhash64(F.substring_index(text, " ", -end_words))).alias("tail"),
-        ).alias("place"),
+def _parts(text: Column, min_near_words: int) -> Column:
+    """Hashes of the first and last words of a long line; empty for a short one.
+
+    As many words as the largest power of two that fits twice. Where a line with one word less
+    takes fewer, those parts are hashed as well, so that the two lines have a size in common.
+    """
+    n = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit(""))) + 1
+
+    def size(words: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1), F.length(F.bin(F.floor(words / 2))) - 1)
+
+    def part(end: int, words: Column) -> Column:
+        return F.xxhash64(F.lit(end), F.call_function("substring_index", text, F.lit(" "), size(words) * end))
+
+    shorter = F.greatest(n - 1, F.lit(min_near_words))
+    return F.when(n < min_near_words, F.array().cast("array<bigint>")).otherwise(
+        F.array_distinct(F.array(*(part(end, words) for end in (1, -1) for words in (n, shorter))))
     )
+
+
+def _distinct_lines(docs: DataFrame, min_near_words: int) -> DataFrame:
+    """``(doc_id, line, parts)``: the earliest place of each distinct line, with its parts' hashes."""
+    place = F.struct("doc_id", "line", _parts(F.col("text"), min_near_words).alias("parts"))
+    keyed = _lines(docs).select(F.xxhash64("text").alias("hash"), place.alias("place"))
     return keyed.groupBy("hash").agg(F.min("place").alias("place")).select("place.*")
 
 
-def _with_shared_end(distinct: DataFrame) -> DataFrame:
-    """Places of the lines that share their first or last words with a different line."""
-    ends = distinct.where("head is not null").select(
-        "doc_id", "line", F.explode(F.array(F.struct(F.lit(0).alias("end"), F.col("head").alias("key")), F.struct(F.lit(1).alias("end"), F.col("tail").alias("key")))).alias("e")
-    ).select("doc_id", "line", "e.*")
-    shared = ends.groupBy("end", "key").count().where("count > 1")
-    return ends.join(shared, ["end", "key"], "left_semi").select("doc_id", "line").distinct()
+def _with_shared_part(distinct: DataFrame) -> DataFrame:
+    """Places of the lines that share a first or last part with a different line."""
+    parts = distinct.select("doc_id", "line", F.explode("parts").alias("part"))
+    shared = parts.groupBy("part").count().where("count > 1")
+    return parts.join(shared, "part", "left_semi").select("doc_id", "line").distinct()
 
 
 def _deletions(lines: DataFrame) -> DataFrame:
@@ -81,15 +89,16 @@ def _without(words: Column, cut: Column) -> Column:
 
 def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     """Places of distinct lines that have an earlier line one edit away."""
-    wanted = _with_shared_end(distinct).groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
-    texts = docs.select("doc_id", F.split("text", "\n").alias("lines")).join(wanted, "doc_id")
+    wanted = _with_shared_part(distinct).groupBy("doc_id").agg(F.collect_list("line").alias("wanted"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
     picked = F.transform("wanted", lambda i: F.struct(i.alias("line"), F.get("lines", i).alias("text")))
     lines = materialize(
         texts.select("doc_id", F.explode(picked).alias("l")).select(
             F.struct("doc_id", "l.line").alias("place"), F.split(F.btrim("l.text", F.lit(_BLANKS)), " ").alias("words")
         )
     )
-    cuts = _deletions(lines)
+    # Dealt out by line first, so that its words are not shuffled one by one.
+    cuts = _deletions(lines.repartition("place"))
     shared = cuts.groupBy("key").count().where("count > 1")
     met = materialize(cuts.join(shared, "key", "left_semi"))
 
@@ -113,21 +122,20 @@ def _near_repeats(docs: DataFrame, distinct: DataFrame) -> DataFrame:
     return verified.select("place.doc_id", "place.line").distinct()
 
 
-def deduplicate(docs: DataFrame, end_words: int = END_WORDS) -> DataFrame:
+def deduplicate(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFrame:
     """Keep only the earliest of equal and nearly equal lines over all of ``docs(doc_id, text, ...)``.
 
     Words are what single spaces separate; blanks around a line do not count. Lines of at least
-    ``2 * end_words`` words also go when an earlier line, kept or not, is one word edit away.
+    ``min_near_words`` words also go when an earlier line, kept or not, is one word edit away.
     Blank lines stay. Returns all columns of ``docs`` with the remaining lines as ``text``, and
     ``dropped_lines``. Null texts stay null; a document may end up empty. Rows with a null
     ``doc_id`` have no place in the order and stay as they are; rows that share a ``doc_id``
     are read as one document, repeated.
     """
-    distinct = materialize(_distinct_lines(docs, end_words))
+    distinct = materialize(_distinct_lines(docs, min_near_words))
     first = distinct.join(_near_repeats(docs, distinct), ["doc_id", "line"], "left_anti")
     kept = first.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_kept"))
-    split = docs.withColumn("_lines", F.split("text", "\n"))
-    joined = split.join(kept, F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", F.split("text", "\n"))
     numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
     blank = F.filter(numbers, lambda i: F.btrim(F.get("_lines", i), F.lit(_BLANKS)) == "")
     stay = F.when(F.col("doc_id").isNull(), numbers).otherwise(
