@@ -132,7 +132,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE
     wanted = F.lit(False)
     for label, n in sizes.items():
         wanted = wanted | ((F.col("toxic") == label) & (share < sample_docs / n))
-    texts = docs.select("doc_id", "text").join(known.where(wanted), "doc_id").limit(4 * sample_docs)
+    # The sample is bounded by its parameter, so it goes to the texts and not they to it.
+    chosen = known.where(wanted).limit(4 * sample_docs)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(4 * sample_docs)
     return [(r["text"], r["toxic"]) for r in sorted(texts.collect(), key=lambda r: r["doc_id"])]
 
 
