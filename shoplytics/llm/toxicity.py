@@ -24,7 +24,7 @@ from shoplytics.llm import subwords
 DIMENSIONS = 8
 THRESHOLD = 0.7
 # At most about so many labelled documents of each class are fitted.
-SAMPLE_DOCS = 1500
+SAMPLE_DOCS = 800
 
 
 class Model(NamedTuple):
@@ -60,12 +60,13 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 6, steps: int =
     doc, word = np.unique(np.concatenate(pairs), axis=0).T
     bucket, owner, share = subwords.grams(subwords.read_words([b" ".join(vocabulary).decode("utf-8", "replace")]))
     n = len(vocabulary)
+    del vocabulary, pairs
     seen = np.bincount(word, minlength=n).astype(float)
     blamed_doc, blamed_word = doc[toxic[doc]], word[toxic[doc]]
 
     random = np.random.default_rng(seed)
-    embedding = random.normal(0, 0.1, (subwords.BUCKETS, DIMENSIONS))
-    weights, bias = random.normal(0, 1, DIMENSIONS), 0.0
+    embedding = random.normal(0, 0.1, (subwords.BUCKETS, DIMENSIONS)).astype(np.float32)
+    weights, bias = random.normal(0, 1, DIMENSIONS).astype(np.float32), 0.0
     moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (embedding, weights)] + [[0.0, 0.0]]
     blame = np.ones(len(blamed_word))
     step = 0
@@ -75,7 +76,7 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 6, steps: int =
             step += 1
             z = np.bincount(owner, (embedding @ weights)[bucket] * share, minlength=n) + bias
             error = seen * _sigmoid(z) - positive
-            per_bucket = np.bincount(bucket, error[owner] * share, minlength=subwords.BUCKETS)
+            per_bucket = np.bincount(bucket, error[owner] * share, minlength=subwords.BUCKETS).astype(np.float32)
             gradients = (np.outer(per_bucket, weights) + penalty * embedding, per_bucket @ embedding + penalty * weights, error.sum())
             updates = []
             for m, g in zip(moments, gradients, strict=True):
