@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STRING_MAP = "map<string,string>"
+# The parser accepts these departures from JSON unless told otherwise.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object_map(text: Column | str) -> Column:
@@ -18,7 +20,7 @@ def parse_object_map(text: Column | str) -> Column:
     Numbers, booleans and nested values become their JSON text, so a quoted ``"12.5"``
     and a bare ``12.5`` both read as ``"12.5"``.
     """
-    return F.from_json(text, STRING_MAP)
+    return F.from_json(text, STRING_MAP, STRICT)
 
 
 def _normalise_key(key: Column) -> Column:

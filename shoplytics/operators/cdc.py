@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import parse_once
+from shoplytics.functions.json import STRICT, parse_once
 from shoplytics.functions.time import micros_to_date
 from shoplytics.operators.orders import ORDER_FIELDS
 
@@ -25,7 +25,7 @@ CAPTURE_COLUMNS = tuple(f for f in ORDER_FIELDS if f != "total_amount") + ("tota
 
 def decode_entries(log: DataFrame) -> DataFrame:
     """Decode every entry: ``entry_seq, received_at, decodable`` and the envelope fields."""
-    e = F.from_json(F.col("entry"), ENTRY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    e = F.from_json(F.col("entry"), ENTRY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT})
     decoded = parse_once(log, e, "_e", ["entry_seq", "received_at", "entry"])
     ok = F.col("_e").isNotNull() & F.col("_e._corrupt_record").isNull()
     return decoded.select(

@@ -60,10 +60,18 @@ def train(features: DataFrame, labels: DataFrame, smoothing: float = 1.0) -> Dat
 
 
 def score(features: DataFrame, model: DataFrame) -> DataFrame:
-    """``(user_id, predicted_gender, p_male)`` for every buyer in ``features``."""
-    joined = features.join(model, "feature")
-    sums = joined.groupBy("user_id").agg(
-        *[(F.first(f"prior_{g}") + F.sum(F.col("weight") * F.col(f"ll_{g}"))).alias(f"s_{g}") for g in GENDERS]
+    """``(user_id, predicted_gender, p_male)`` for every buyer in ``features``.
+
+    Features that no labelled buyer has say nothing; a buyer with no others gets the priors.
+    """
+    one = F.lit(1).alias("_one")
+    priors = model.agg(*[F.max(f"prior_{g}").alias(f"prior_{g}") for g in GENDERS]).select("*", one)
+    known = model.select("feature", *[f"ll_{g}" for g in GENDERS])
+    evidence = features.join(known, "feature", "left").groupBy("user_id").agg(
+        *[F.coalesce(F.sum(F.col("weight") * F.col(f"ll_{g}")), F.lit(0.0)).alias(f"e_{g}") for g in GENDERS]
+    )
+    sums = evidence.select("*", one).join(F.broadcast(priors), "_one").select(
+        "user_id", *[(F.col(f"prior_{g}") + F.col(f"e_{g}")).alias(f"s_{g}") for g in GENDERS]
     )
     p_male = F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("s_F") - F.col("s_M")))
     return sums.select(

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from shoplytics.session import materialize
 
 DAMPING = 0.85
-# Largest rank vector (in nodes, counted exactly) joined to the edges by broadcast.
-BROADCAST_NODE_LIMIT = 2_000_000
 
 
 def page_rank(
     edges: DataFrame,
+    pages: DataFrame | None = None,
     damping: float = DAMPING,
     tolerance: float = 1e-10,
     max_iterations: int = 500,
@@ -33,7 +32,8 @@ def page_rank(
     (Del Corso, Gulli and Romani, 2005). That iteration needs no global sum per step, so
     ``steps_per_pass`` steps are chained in one plan (one join and one aggregation on the
     edges each) before the state is written to the checkpoint folder and the L1 change is
-    measured. Returns ``(page, rank)``.
+    measured. ``pages(page)`` adds pages without complete moves. Returns ``(page, rank)``, and
+    raises ``RuntimeError`` when ``max_iterations`` steps do not suffice.
     """
     w = materialize(
         edges.select(
@@ -43,9 +43,8 @@ def page_rank(
         .agg(F.sum("w").alias("w"))
     )
     out_weight = w.groupBy("src").agg(F.sum("w").alias("out_w"))
-    nodes = materialize(
-        w.select(F.col("src").alias("page")).union(w.select(F.col("dst").alias("page"))).distinct()
-    )
+    nodes = w.select(F.col("src").alias("page")).union(w.select(F.col("dst").alias("page")))
+    nodes = materialize((nodes if pages is None else nodes.union(pages.select("page"))).distinct())
     n = nodes.count()
     if n == 0:
         return nodes.select("page", F.lit(0.0).alias("rank"))
@@ -57,14 +56,13 @@ def page_rank(
         .union(nodes.select(F.col("page").alias("src"), F.col("page").alias("dst"), F.lit(0.0).alias("frac")))
     )
     base = (1.0 - damping) / n
-    small = n <= BROADCAST_NODE_LIMIT
     x = nodes.select("page", F.lit(1.0 / n).alias("x"))
     done = 0
     while done < max_iterations:
         previous = x
         for _ in range(steps_per_pass):
             ranks = x.select(F.col("page").alias("src"), "x")
-            joined = links.join(F.broadcast(ranks) if small else ranks, "src")
+            joined = links.join(ranks, "src")
             x = joined.groupBy(F.col("dst").alias("page")).agg(
                 (F.lit(base) + F.lit(damping) * F.sum(F.col("x") * F.col("frac"))).alias("x")
             )
@@ -73,8 +71,10 @@ def page_rank(
         change = (
             x.alias("a").join(previous.alias("b"), "page").agg(F.sum(F.abs(F.col("a.x") - F.col("b.x")))).first()[0]
         )
-        if change is not None and change < tolerance:
+        if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"page rank did not converge in {max_iterations} steps")
     total = x.agg(F.sum("x")).scalar()
     return x.select("page", (F.col("x") / total).alias("rank"))
 

@@ -41,10 +41,10 @@ def decode_messages(messages: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS)
     ``fields`` as text, and ``reject_reason`` (null for a valid order)."""
     fields = tuple(dict.fromkeys(("id", "create_time", *fields)))
     obj = parse_object_map(F.col("value"))
-    parsed = F.struct(obj.isNotNull().alias("is_object"), normalised_entries(obj).alias("entries"))
-    decoded = parse_once(messages, parsed, "_m", ["msg_seq", "topic_ts", "value"])
-    cols = [entry_value(F.col("_m.entries"), f).alias(f) for f in fields]
-    out = decoded.select("msg_seq", "topic_ts", "value", F.col("_m.is_object").alias("is_object"), *cols)
+    decoded = parse_once(messages, obj, "_m", ["msg_seq", "topic_ts", "value"])
+    decoded = decoded.withColumn("_entries", normalised_entries(F.col("_m")))
+    cols = [entry_value(F.col("_entries"), f).alias(f) for f in fields]
+    out = decoded.select("msg_seq", "topic_ts", "value", F.col("_m").isNotNull().alias("is_object"), *cols)
     return out.withColumn("reject_reason", _reject_reason())
 
 
@@ -111,13 +111,13 @@ def _distinct_orders(messages: DataFrame, *extra: str, where: Column | None = No
     orders = valid_orders(messages, fields).select("msg_seq", "create_date", "create_hour", "amount", *extra)
     if where is not None:
         orders = orders.where(where)
-    return orders.dropDuplicates(["msg_seq"])
+    return orders.distinct()  # copies are whole, and few narrow columns are left
 
 
 def order_amount_total(messages: DataFrame, day: str) -> DataFrame:
     """``(create_date, total_amount)`` for ``day``; 0.0 when there is no order."""
     day = validate_day(day)
-    orders = _distinct_orders(messages).where(F.col("create_date") == F.lit(day))
+    orders = _distinct_orders(messages, where=F.col("create_date") == F.lit(day))
     return orders.agg(F.sum("amount").alias("s")).select(
         F.lit(day).alias("create_date"), F.coalesce(F.col("s").cast("double"), F.lit(0.0)).alias("total_amount")
     )

@@ -140,8 +140,10 @@ def page_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of app pages over the weighted page-to-next-page graph."""
-    moves = devices.page_transition_counts(event_rows(spark, data_dir))
-    return graph.page_rank(moves.select("pgid", "npgid", "transitions"))
+    events = event_rows(spark, data_dir)
+    moves = devices.page_transition_counts(events).select("pgid", "npgid", "transitions")
+    pages = events.select(F.explode(F.array("pgid", "npgid")).alias("page")).where("page is not null").distinct()
+    return graph.page_rank(moves, pages)
 
 
 def device_user_links(spark: SparkSession, data_dir: str) -> DataFrame:

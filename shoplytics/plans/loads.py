@@ -7,12 +7,14 @@ result reflects exactly what a reader of the table would see.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros, validate_day
 from shoplytics.operators import activity, cdc, orders, sales
-from shoplytics.plans.common import DEFAULT_CUT, DEFAULT_DAY, launch_rows
+from shoplytics.plans.common import DEFAULT_CUT, launch_rows
 from shoplytics.session import scratch_path
 from shoplytics.sources import sinks
 from shoplytics.sources.tables import read_table, stream_table
@@ -53,10 +55,7 @@ def load_dau_increment(spark: SparkSession, new_launches: DataFrame, table: str)
     columns; because ``log_date`` is the partition column, dynamic partition pruning
     limits the read to the days present in the new load. A rerun appends nothing.
     """
-    try:
-        existing = sinks.read_serving(spark, table, "dau")
-    except Exception:  # the table does not exist yet
-        existing = None
+    existing = sinks.read_if_written(spark, table, sinks.DAU_TABLE_SCHEMA)
     candidates = activity.first_launch_per_day(new_launches)
     if existing is not None:
         seen = existing.select("log_date", "mid")
@@ -100,7 +99,7 @@ def export_sale_day(sale_table: DataFrame, day: str, table: str, chunk_rows: int
     sinks.replace_partitions(rows, table, "dt", max_records_per_file=chunk_rows)
 
 
-def sale_export(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, out_dir: str | None = None) -> DataFrame:
+def sale_export(spark: SparkSession, data_dir: str, day: str, out_dir: str | None = None) -> DataFrame:
     """Export one day of warehouse sales to the serving sale table, replacing that day."""
     table = f"{_out(spark, 'sale_export', out_dir)}/sales"
     export_sale_day(read_table(spark, data_dir, "sale_daycount"), day, table)
@@ -108,17 +107,19 @@ def sale_export(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, out_
     return sinks.read_serving(spark, table, "sales").where(F.col("dt") == F.lit(day)).select(*cols)
 
 
-def serving_tables_create(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY, out_dir: str | None = None) -> DataFrame:
+def serving_tables_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Declare the DAU, order and sale tables, load them from the raw tables, and report
     ``(table, partition_column, partitions, rows)`` for each."""
     root = _out(spark, "serving", out_dir)
-    database = f"serving_{root.rsplit('-', 1)[-1][:12]}"
+    # One database per folder, so that a second run finds the tables of the first.
+    database = f"serving_{zlib.crc32(root.encode()):08x}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root}/catalog'")
     locations = sinks.create_serving_tables(spark, root, database)
     load_dau_backfill(launch_rows(spark, data_dir), locations["dau"])
     messages = read_table(spark, data_dir, "order_messages")
     sinks.replace_partitions(orders.order_table_rows(messages), locations["orders"], "create_date")
-    export_sale_day(read_table(spark, data_dir, "sale_daycount"), day, locations["sales"])
+    sale_rows = sales.with_tokens(sales.typed_sales(read_table(spark, data_dir, "sale_daycount")))
+    sinks.replace_partitions(sale_rows, locations["sales"], "dt")
     reports = []
     for name, (_, part) in sinks.SERVING_TABLES.items():
         spark.sql(f"MSCK REPAIR TABLE {database}.{name}")
@@ -184,9 +185,8 @@ def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     source = stream_table(spark, data_dir, "app_log_raw", files_per_batch)
     _await([stream_activity.start_late_launch_audit(source, f"{root}/audit", f"{root}/checkpoint", AVAILABLE_NOW)])
     schema = "log_date string, late_rows bigint, batch_id bigint"
-    try:
-        counts = spark.read.schema(schema).parquet(f"{root}/audit/late")
-    except Exception:  # no batch had a late launch
+    counts = sinks.read_if_written(spark, f"{root}/audit/late", schema)
+    if counts is None:  # no batch had a late launch
         counts = spark.createDataFrame([], schema)
     return counts.select("batch_id", "log_date", "late_rows")
 
@@ -224,13 +224,12 @@ def merge_order_state_table(spark: SparkSession, changes: DataFrame, state_dir:
     entries again yields the same state. The table is partitioned by version ``v``: each
     merge reads the newest version and appends the next one, never rewriting what it reads.
     """
-    try:
-        history = spark.read.parquet(state_dir)
-        newest = history.agg(F.max("v")).first()[0]
-    except Exception:  # no version has been written yet
-        history, newest = None, None
+    events = cdc.order_change_events(changes)
+    history = sinks.read_if_written(spark, state_dir, "v int")
+    newest = history.agg(F.max("v")).first()[0] if history else None
+    history = spark.read.parquet(state_dir) if newest is not None else None
     previous = history.where(F.col("v") == F.lit(newest)).drop("v") if newest is not None else None
-    merged = cdc.merge_order_state(cdc.order_change_events(changes), previous)
+    merged = cdc.merge_order_state(events, previous)
     version = 0 if newest is None else newest + 1
     merged.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(state_dir)
     return spark.read.parquet(state_dir).where(F.col("v") == F.lit(version)).drop("v")

@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DAU_TABLE_SCHEMA = (
     "mid string, uid string, os string, appid string, area string, ch string, vs string, "
@@ -56,6 +58,42 @@ def append_rows(df: DataFrame, path: str, partition_by: str) -> None:
     df.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there. Other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def unwritten_rows(batch: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
+    """The rows of a micro-batch whose ``key`` no other batch has written to ``path``.
+
+    Repeats within the batch are dropped too. Only the batch's range of keys is read back. Rows
+    of an earlier attempt at the same batch do not count, as the replay overwrites them.
+    """
+    unique = batch.dropDuplicates([key])
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    written = read_if_written(batch.sparkSession, path, f"{key} bigint, batch_id bigint")
+    if written is None or low is None:
+        return unique
+    others = written.where(F.col(key).between(low, high) & (F.col("batch_id") != batch_id))
+    return unique.join(others.select(key), key, "left_anti")
+
+
+def write_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
+    """Write a micro-batch under its own ``batch_id``, replacing an earlier attempt at it."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .parquet(path)
+    )
+
+
 def read_serving(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a serving table with its declared schema (partition values stay strings)."""
     schema, _ = SERVING_TABLES[table]
