@@ -7,6 +7,8 @@ row per key, rows taken from a real launch, and loaded row counts.
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,10 +59,28 @@ def test_serving_tables_hold_what_the_loads_produce(spark, scratch):
     report = {r.table: (r.partition_column, r.partitions, r.rows) for r in loads.serving_tables_create(spark, path, out_dir=scratch).collect()}
     dau = activity_jobs.dau_backfill_rows(spark, path)
     orders = order_jobs.order_table(spark, path)
-    sales = sale_jobs.sale_export_rows(spark, path)
+    sales = sale_jobs.sale_project(spark, path)
     assert report["dau"] == ("log_date", dau.select("log_date").distinct().count(), dau.count())
     assert report["orders"] == ("create_date", orders.select("create_date").distinct().count(), orders.count())
-    assert report["sales"] == ("dt", 1, sales.count())
+    assert report["sales"] == ("dt", sales.select("dt").distinct().count(), sales.count())
+    again = loads.serving_tables_create(spark, path, out_dir=scratch).collect()
+    assert {r.table: (r.partition_column, r.partitions, r.rows) for r in again} == report
+
+
+def test_a_damaged_table_stops_the_loads(spark, scratch):
+    path = data_dir("sf0.001")
+    launches = activity_jobs.launch_rows(spark, path)
+    changes = read_table(spark, path, "order_change_log")
+    loads.load_dau_increment(spark, launches, f"{scratch}/dau")
+    loads.merge_order_state_table(spark, changes, f"{scratch}/state")
+    for table, load in (("dau", lambda t: loads.load_dau_increment(spark, launches, t)), ("state", lambda t: loads.merge_order_state_table(spark, changes, t))):
+        files = sorted(glob.glob(f"{scratch}/{table}/**/*.parquet", recursive=True))
+        for file in files:
+            with open(file, "wb") as f:
+                f.write(b"damaged for the test")
+        with pytest.raises(Exception, match="(?i)parquet"):
+            load(f"{scratch}/{table}")
+        assert sorted(glob.glob(f"{scratch}/{table}/**/*.parquet", recursive=True)) == files
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
