@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shoplytics.operators import activity, cdc, dashboard, orders
+from shoplytics.operators import activity, cdc, dashboard, devices, orders
 from shoplytics.plans.common import DEFAULT_DAY, launch_rows
 from shoplytics.sources.tables import read_table
 
@@ -77,6 +78,21 @@ def dashboard_totals(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
     return dashboard.dashboard_totals(launch_rows(spark, data_dir), _messages(spark, data_dir), day)
 
 
+def hourly_chart(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """Active devices (``dau``) and revenue (``totalAmount``) by hour, for ``day`` and the day before."""
+    hourly = {
+        "dau": devices.dau_day_over_day(launch_rows(spark, data_dir), day),
+        "totalAmount": orders.order_amount_day_over_day(_messages(spark, data_dir), day),
+    }
+    charts = [
+        dashboard.hour_maps(hours).select(
+            F.lit(name).alias("id"), *(F.col(d).cast("map<string,double>").alias(d) for d in ("today", "yesterday"))
+        )
+        for name, hours in hourly.items()
+    ]
+    return charts[0].unionByName(charts[1])
+
+
 def active_user_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, app users who also ordered that day."""
     return dashboard.active_user_conversion(launch_rows(spark, data_dir), _messages(spark, data_dir))

@@ -6,6 +6,7 @@ import pytest
 
 from shoplytics.plans import activity, loads, orders, sales
 from shoplytics.plans.oracles import ORACLE_SQL
+from shoplytics.plans.common import DEFAULT_DAY
 from tests.conftest import assert_same_rows, data_dir, duck
 
 JOBS = {
@@ -30,6 +31,7 @@ def test_job_matches_sql(spark, folder, name):
     result = duck(path).execute(ORACLE_SQL[name])
     expected_columns = [d[0] for d in result.description]
     expected = result.fetchall()
-    job = JOBS[name](spark, path)
+    # The export has no default day.
+    job = JOBS[name](spark, path, **({"day": DEFAULT_DAY} if name == "sale_export" else {}))
     assert job.columns == expected_columns
     assert_same_rows(job.collect(), expected)

@@ -12,7 +12,7 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
-from shoplytics.operators import activity, devices
+from shoplytics.operators import activity, classify, devices
 from shoplytics.operators import orders as order_ops
 from shoplytics.operators import sales as sale_ops
 from shoplytics.plans import activity as activity_jobs
@@ -21,6 +21,7 @@ from shoplytics.plans import orders as order_jobs
 from shoplytics.plans import sales as sale_jobs
 from shoplytics.sources import sinks
 from shoplytics.sources.tables import read_table
+from tests.builders import launch, logs, messages, sales
 from tests.conftest import data_dir, normalise
 
 FOLDERS = ["sf0.01", "odd"]
@@ -59,10 +60,10 @@ def test_serving_tables_hold_what_the_loads_produce(spark, scratch):
     report = {r.table: (r.partition_column, r.partitions, r.rows) for r in loads.serving_tables_create(spark, path, out_dir=scratch).collect()}
     dau = activity_jobs.dau_backfill_rows(spark, path)
     orders = order_jobs.order_table(spark, path)
-    sales = sale_jobs.sale_project(spark, path)
+    sold = sale_jobs.sale_project(spark, path)
     assert report["dau"] == ("log_date", dau.select("log_date").distinct().count(), dau.count())
     assert report["orders"] == ("create_date", orders.select("create_date").distinct().count(), orders.count())
-    assert report["sales"] == ("dt", sales.select("dt").distinct().count(), sales.count())
+    assert report["sales"] == ("dt", sold.select("dt").distinct().count(), sold.count())
     again = loads.serving_tables_create(spark, path, out_dir=scratch).collect()
     assert {r.table: (r.partition_column, r.partitions, r.rows) for r in again} == report
 
@@ -188,3 +189,22 @@ def test_day_filter_and_columns_reach_the_warehouse_scan(spark):
     plan = sale_ops.sale_hit_count(raw, "2024-03-05", "Red 手机")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(dt), EqualTo(dt,2024-03-05)" in plan
     assert "ReadSchema: struct<sku_name:string,dt:string>" in plan
+
+
+def test_hourly_chart_of_hand_written_rows(spark, scratch):
+    bodies = [(1, "2024-03-05 09:10:00", launch("a", "2024-03-05 09:10:00")), (2, "2024-03-05 11:00:00", launch("a", "2024-03-05 11:00:00"))]
+    order = '{"Id":"1","CreateTime":"2024-03-04 23:10:00","TotalAmount":"2.50"}'
+    logs(spark, bodies).write.parquet(f"{scratch}/app_log_raw.parquet")
+    messages(spark, [(1, "2024-03-05 02:00:00", order)] * 2).write.parquet(f"{scratch}/order_messages.parquet")
+    chart = {r.id: (r.today, r.yesterday) for r in order_jobs.hourly_chart(spark, scratch, day="2024-03-05").collect()}
+    assert chart == {"dau": ({"09": 1.0}, {}), "totalAmount": ({}, {"23": 2.5})}
+
+
+def test_pages_and_buyers_without_shared_facts_are_kept(spark, scratch):
+    event = '{"type":"event","mid":"a","evid":"addCart","pgid":%s}'
+    rows = [(1, "2024-03-05 09:00:00", event % '1,"npgid":2'), (2, "2024-03-05 09:00:00", event % "9")]
+    logs(spark, rows).write.parquet(f"{scratch}/app_log_raw.parquet")
+    assert {r.page for r in activity_jobs.page_rank(spark, scratch).collect()} == {1, 2, 9}
+    known = {"user_id": "u1", "user_gender": "M", "sku_tm_id": "1"}
+    bought = sales(spark, [known, {"user_id": "u2", "user_gender": None, "sku_tm_id": "unseen"}])
+    assert [r.user_id for r in classify.predict_gender(bought).collect()] == ["u2"]
