@@ -28,7 +28,7 @@ END_TOKEN = 2
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECE_SCHEMA = (
-    "doc_id long, piece int, start long, length long, ids_crc32 long, _part int, _rank long"
+    "doc_id string, piece int, start long, length long, ids_crc32 long, _part int, _rank long"
 )
 _RANK_BITS = 48  # a piece's length and rank share one sortable integer
 
@@ -60,7 +60,8 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
     """Tokenise ``docs(doc_id, text)`` and cut each document into pieces.
 
     ``ids_crc32`` is the CRC-32 of a piece's ids as little-endian unsigned 32-bit integers.
-    ``_part`` and ``_rank`` number the pieces of equal length within each partition.
+    ``_part`` and ``_rank`` number the pieces of equal length within each partition. Ids are
+    text here, as pandas would round large ones beside a null.
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -79,7 +80,7 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
                 rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "_part", "_rank"]
             )
 
-    return docs.select("doc_id", "text").mapInPandas(encode, _PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(encode, _PIECE_SCHEMA)
 
 
 def fullest_bin(counts: dict[int, int], capacity: int) -> dict[int, int]:
@@ -164,7 +165,8 @@ def pack(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_token
     ranked = pieces.join(offsets, ["_part", "length"]).select(
         "doc_id", "piece", "start", "length", "ids_crc32", (F.col("_rank") + F.col("_before")).alias("_rank")
     )
-    return ranked.mapInPandas(
+    placed = ranked.mapInPandas(
         _place(plan_bins(counts, capacity)),
-        "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
+        "doc_id string, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long",
     )
+    return placed.withColumn("doc_id", F.col("doc_id").cast("long"))

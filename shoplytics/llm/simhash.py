@@ -74,8 +74,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = [fingerprint(text, shingle_words) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": np.array(prints, np.int64)})
 
-    narrow = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return narrow.mapInPandas(read, "doc_id long, fingerprint long")
+    # Ids pass as text: pandas would round large ones beside a null.
+    narrow = docs.select(F.col("doc_id").cast("string"), F.col("text").cast("binary"))
+    return narrow.mapInPandas(read, "doc_id string, fingerprint long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:

@@ -282,3 +282,10 @@ def test_pseudonyms_keep_form_and_links(spark, empty):
     assert [r.text for r in pseudonyms.pseudonymise(docs, key).orderBy("doc_id").collect()] == [new, None, ""]
     assert pseudonyms.pseudonymise(empty, key).count() == 0
     assert sorted(pseudonyms.permute(i, 50, key, "x") for i in range(50)) == list(range(50))
+
+
+def test_large_ids_stay_exact_beside_nulls(spark):
+    docs = spark.createDataFrame([(None, "a b"), (2**60 + 1, "c d"), (None, None)], "doc_id long, text string").coalesce(1)
+    vocabulary = packing.read_vocabulary(os.environ["TOKENIZER_DIR"])
+    for result in (packing.pack(docs, vocabulary), simhash.near_duplicates(docs)):
+        assert {r.doc_id for r in result.collect()} == {None, 2**60 + 1}
