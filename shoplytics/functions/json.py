@@ -14,13 +14,21 @@ STRING_MAP = "map<string,string>"
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_object_map(text: Column | str) -> Column:
+def whole_object(text: Column, parsed: Column) -> Column:
+    """``parsed`` where ``text`` ends with a closing brace, else null.
+
+    The parser stops at the end of the first object and would accept any text after it.
+    """
+    return F.when(F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")), parsed)
+
+
+def parse_object_map(text: Column) -> Column:
     """Decode a JSON object into ``map<string,string>``; null when the text is not an object.
 
     Numbers, booleans and nested values become their JSON text, so a quoted ``"12.5"``
     and a bare ``12.5`` both read as ``"12.5"``.
     """
-    return F.from_json(text, STRING_MAP, STRICT)
+    return whole_object(text, F.from_json(text, STRING_MAP, STRICT))
 
 
 def _normalise_key(key: Column) -> Column:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import STRICT, is_int_text, parse_once
+from shoplytics.functions.json import STRICT, is_int_text, parse_once, whole_object
 from shoplytics.functions.time import local_micros, micros_to_date, micros_to_hour, micros_to_hour_minute
 
 BODY_FIELDS = (
@@ -34,8 +34,8 @@ DAU_COLUMNS = (
 
 
 def decode_body(body: Column) -> Column:
-    """Struct of the body's known keys as strings, plus the raw text when it is not JSON."""
-    return F.from_json(body, BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, **STRICT})
+    """Struct of the body's known keys as strings; null or with the raw text when it is not JSON."""
+    return whole_object(body, F.from_json(body, BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, **STRICT}))
 
 
 def _int_field(value: Column) -> Column:

@@ -7,10 +7,10 @@ a declared struct schema; a corrupt-record column separates undecodable text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import STRICT, parse_once
+from shoplytics.functions.json import STRICT, parse_once, whole_object
 from shoplytics.functions.time import micros_to_date
 from shoplytics.operators.orders import ORDER_FIELDS
 
@@ -26,7 +26,7 @@ CAPTURE_COLUMNS = tuple(f for f in ORDER_FIELDS if f != "total_amount") + ("tota
 def decode_entries(log: DataFrame) -> DataFrame:
     """Decode every entry: ``entry_seq, received_at, decodable`` and the envelope fields."""
     e = F.from_json(F.col("entry"), ENTRY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT})
-    decoded = parse_once(log, e, "_e", ["entry_seq", "received_at", "entry"])
+    decoded = parse_once(log, whole_object(F.col("entry"), e), "_e", ["entry_seq", "received_at", "entry"])
     ok = F.col("_e").isNotNull() & F.col("_e._corrupt_record").isNull()
     return decoded.select(
         "entry_seq",
@@ -160,6 +160,36 @@ def live_orders(state: DataFrame) -> DataFrame:
     )
 
 
+def merge_order_events(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The events of ``stored`` and ``events`` together, each once."""
+    flat = events.select(
+        "id", "op", "execute_time", "entry_seq", "row_no",
+        *[image_value(F.col("image"), c).alias(c) for c in ORDER_FIELDS if c != "id"],
+    )
+    return (flat if stored is None else stored.unionByName(flat)).dropDuplicates(["entry_seq", "row_no"])
+
+
+def order_versions(events: DataFrame) -> DataFrame:
+    """Every version of each order with the period it was valid, from merged order events.
+
+    Each insert or update is a version, valid until the order's next event of any kind; a
+    delete only ends the version before it.
+    """
+    in_turn = Window.partitionBy("id").orderBy("execute_time", "entry_seq", "row_no")
+    is_version = F.col("op") != F.lit("DELETE")
+    following = F.lead(F.struct("execute_time")).over(in_turn)
+    numbered = events.select("*", F.count_if(is_version).over(in_turn).alias("version"), following.alias("_next"))
+    return numbered.where(is_version).select(
+        "id",
+        "version",
+        F.timestamp_millis("execute_time").alias("valid_from"),
+        F.timestamp_millis("_next.execute_time").alias("valid_to"),
+        F.col("_next").isNull().alias("is_current"),
+        "entry_seq",
+        *[c for c in ORDER_FIELDS if c != "id"],
+    )
+
+
 def order_status_changes(log: DataFrame, database: str = "shop", table: str = "order_info") -> DataFrame:
     """Every status transition of an order recorded by the change feed.
 

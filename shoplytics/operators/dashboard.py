@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.operators import devices, orders
@@ -65,31 +65,40 @@ FUNNEL_STAGES = ("launched", "clicked", "carted", "ordered")
 
 
 def event_funnel_daily(logs: DataFrame, messages: DataFrame) -> DataFrame:
-    """``(day, launched_users, clicked_users, carted_users, ordered_users)``: a strict daily
-    funnel of app users (non-null ``uid``/``user_id``).
-
-    ``logs`` are decoded collector bodies (``activity.decode_logs``). Each stage counts the
-    users of that day who reached it and every stage before it: launched the app, clicked
-    an item (``clickItem``), added to cart (``addCart``), placed a valid order created that
-    day. One pass over the logs tags each launch or event with its stage bit; with the
-    orders' bit they are reduced to per-user flags and then to per-day counts.
+    """``(day, launched_users, clicked_users, carted_users, ordered_users)``: how many app users
+    launched the app, then clicked an item, then added to the cart, then ordered, all in a day.
+
+    ``logs`` are collector bodies decoded on the shop's clock (``activity.decode_logs`` with
+    ``SHOP_ZONE``), the clock that order times are written in. A step counts from the first time
+    it follows the step before; steps within one second count as in order, as order times have
+    whole seconds. Repeated steps of a second are combined before any user's steps are sorted.
     """
-    valid_log = F.col("is_object") & F.col("mid").isNotNull() & (F.col("mid") != F.lit("")) & F.col("uid").isNotNull()
     is_event = F.col("log_type") == F.lit("event")
-    bit = (
+    step = (
         F.when(F.col("log_type") == F.lit("startup"), F.lit(1))
         .when(is_event & (F.col("evid") == F.lit("clickItem")), F.lit(2))
-        .when(is_event & (F.col("evid") == F.lit("addCart")), F.lit(4))
+        .when(is_event & (F.col("evid") == F.lit("addCart")), F.lit(3))
     )
-    from_logs = logs.where(valid_log).select(
-        F.col("log_date").alias("day"), F.col("uid").alias("user"), bit.alias("bit")
-    ).where(F.col("bit").isNotNull())
+    # Seconds count from any fixed instant: the shop's clock has one offset the whole year.
+    from_logs = logs.where(F.col("is_object") & (F.col("mid") != F.lit("")) & F.col("uid").isNotNull()).select(
+        F.col("log_date").alias("day"), F.col("uid").alias("user"), step.alias("step"),
+        F.unix_seconds("event_time").alias("second"),
+    ).where(F.col("step").isNotNull())
     bought = orders.valid_orders(messages, ("id", "create_time", "user_id")).where(F.col("user_id").isNotNull())
-    from_orders = bought.select(F.col("create_date").alias("day"), F.col("user_id").alias("user"), F.lit(8).alias("bit"))
-    per_user = from_logs.unionByName(from_orders).groupBy("day", "user").agg(F.bit_or("bit").alias("bits"))
+    from_orders = bought.select(
+        F.col("create_date").alias("day"), F.col("user_id").alias("user"), F.lit(4).alias("step"),
+        F.unix_seconds(orders.order_instant(F.col("create_time"))).alias("second"),
+    )
+    steps = from_logs.unionByName(from_orders).distinct()
+    so_far = Window.partitionBy("day", "user").orderBy("second").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    reached = steps.withColumn("reached", (F.col("step") == F.lit(1)).cast("int"))
+    for number in (2, 3, 4):
+        follows = (F.col("step") == F.lit(number)) & (F.max("reached").over(so_far) == F.lit(number - 1))
+        reached = reached.withColumn("reached", F.when(follows, F.lit(number)).otherwise(F.col("reached")))
+    per_user = reached.groupBy("day", "user").agg(F.max("reached").alias("reached"))
     counts = [
-        F.count_if(F.col("bits").bitwiseAND(mask) == F.lit(mask)).alias(f"{name}_users")
-        for name, mask in zip(FUNNEL_STAGES, (1, 3, 7, 15))
+        F.count_if(F.col("reached") >= F.lit(number)).alias(f"{name}_users")
+        for number, name in enumerate(FUNNEL_STAGES, start=1)
     ]
     return per_user.groupBy("day").agg(*counts).where(F.col("launched_users") > 0)
 

@@ -34,15 +34,28 @@ def dau_total_excluding(launches: DataFrame, day: str, device: str) -> DataFrame
     return dau_total(kept, day)
 
 
+def _first_minutes(launches: DataFrame) -> DataFrame:
+    """``(log_date, mid, log_hour, log_hour_minute)`` of each device-day's first launch.
+
+    The earliest launch of a day has its smallest minute. Kept as a number, that minimum is
+    combined by hash, where rows carrying text would have to be sorted.
+    """
+    minute = F.substring("log_hour_minute", 1, 2).cast("int") * 60 + F.substring("log_hour_minute", 4, 2).cast("int")
+    first = launches.groupBy("log_date", "mid").agg(F.min(minute).alias("_m"))
+    hour = F.lpad(F.floor(F.col("_m") / 60).cast("string"), 2, "0")
+    hour_minute = F.concat(hour, F.lit(":"), F.lpad((F.col("_m") % 60).cast("string"), 2, "0"))
+    return first.select("log_date", "mid", hour.alias("log_hour"), hour_minute.alias("log_hour_minute"))
+
+
 def dau_hourly(launches: DataFrame, day: str) -> DataFrame:
     """``(log_hour, devices)``: device-days of ``day`` by the hour of their first launch."""
-    first = first_launch_per_day(_on_day(launches, day))
+    first = _first_minutes(_on_day(launches, day))
     return first.groupBy("log_hour").agg(F.count(F.lit(1)).alias("devices"))
 
 
 def dau_by_minute(launches: DataFrame, day: str) -> DataFrame:
     """``(log_hour_minute, devices)``: device-days of ``day`` by minute of first launch."""
-    first = first_launch_per_day(_on_day(launches, day))
+    first = _first_minutes(_on_day(launches, day))
     return first.groupBy("log_hour_minute").agg(F.count(F.lit(1)).alias("devices"))
 
 
@@ -53,7 +66,7 @@ def dau_day_over_day(launches: DataFrame, day: str) -> DataFrame:
     """
     yesterday = previous_day(day)
     both = launches.where(F.col("log_date").isin(day, yesterday))
-    first = first_launch_per_day(both)
+    first = _first_minutes(both)
     is_today = F.col("log_date") == F.lit(day)
     return first.groupBy(F.col("log_hour").alias("hour")).agg(
         F.sum(F.when(is_today, F.lit(1))).cast("bigint").alias("today"),

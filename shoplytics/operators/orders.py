@@ -33,6 +33,7 @@ ORDER_TABLE_COLUMNS = (
     "create_time", "tracking_no", "parent_order_id", "out_trade_no", "id", "trade_body",
     "total_amount", "create_date", "create_hour", "create_hour_minute",
 )
+SHOP_ZONE = "+08:00"
 CREATE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
@@ -70,6 +71,11 @@ def with_order_parts(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_instant(create_time: Column) -> Column:
+    """The instant of a create time, which is written on the shop's clock; null if it is no time."""
+    return F.concat(create_time, F.lit(SHOP_ZONE)).try_cast("timestamp")
+
+
 def valid_orders(messages: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) -> DataFrame:
     """Valid order messages with ``amount`` (decimal) and create-time parts."""
     decoded = decode_messages(messages, fields)
@@ -78,7 +84,12 @@ def valid_orders(messages: DataFrame, fields: tuple[str, ...] = ORDER_FIELDS) ->
 
 def order_table_rows(messages: DataFrame) -> DataFrame:
     """Rows of the order table: one per valid message (distinct ``msg_seq``), phone masked."""
-    orders = valid_orders(messages).dropDuplicates(["msg_seq"])
+    return accepted(decode_messages(messages)).dropDuplicates(["msg_seq"])
+
+
+def accepted(decoded: DataFrame) -> DataFrame:
+    """The valid ones of decoded messages as rows of the order table."""
+    orders = with_order_parts(decoded.where(F.col("reject_reason").isNull()))
     return orders.select(
         *[
             (mask_phone(F.col(c)) if c == "consignee_tel" else F.col("amount") if c == "total_amount" else F.col(c)).alias(c)
@@ -87,12 +98,16 @@ def order_table_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def order_rejects(messages: DataFrame) -> DataFrame:
-    """Messages that cannot become orders, with the reason and the raw text."""
-    decoded = decode_messages(messages, ("id", "create_time"))
+def rejected(decoded: DataFrame) -> DataFrame:
+    """The decoded messages that cannot become orders, with the reason and the raw text."""
     return decoded.where(F.col("reject_reason").isNotNull()).select(
         "msg_seq", "topic_ts", "reject_reason", F.col("value").alias("raw")
-    ).dropDuplicates(["msg_seq"])
+    )
+
+
+def order_rejects(messages: DataFrame) -> DataFrame:
+    """Messages that cannot become orders, one per ``msg_seq``."""
+    return rejected(decode_messages(messages, ("id", "create_time"))).dropDuplicates(["msg_seq"])
 
 
 def _distinct_orders(messages: DataFrame, *extra: str, where: Column | None = None) -> DataFrame:

@@ -53,15 +53,19 @@ def with_global_position(
 def page(df: DataFrame, order: list[Column], offset: int, size: int, name: str = "pos", start: int = 1) -> DataFrame:
     """Rows ``offset .. offset + size - 1`` in ``order``, with their position.
 
-    Planned as a top-(offset + size) per partition, merged once; the page itself is at
-    most ``size`` rows, so numbering it in one task is bounded.
+    All rows are numbered where they are and the wanted range is kept, so the last page costs
+    what the first one does and no task gathers the rows before it.
     """
     if offset < 0 or size <= 0:
         raise ValueError("offset must be >= 0 and size > 0")
-    window_rows = df.orderBy(*order).offset(offset).limit(size)
-    return window_rows.withColumn(
-        name, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset + start - 1)).cast("bigint")
-    )
+    numbered = with_global_position(df, order, name, start)
+    return numbered.where(F.col(name).between(offset + start, offset + start + size - 1))
+
+
+def top_rows(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
+    """The first ``n`` rows in ``order``, ranked from 1; only ``n`` rows of each task are merged."""
+    first = df.orderBy(*order).limit(n)
+    return first.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
 def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rank") -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shoplytics.functions.text import has_all_tokens, keyword_tokens, tokens
 from shoplytics.functions.time import validate_day
 from shoplytics.functions.values import MONEY, MONEY_SUM, share_percent, trimmed_decimal, trimmed_int
-from shoplytics.operators.ranking import page, top_k_per_group, with_global_position
+from shoplytics.operators.ranking import page, top_k_per_group, top_rows, with_global_position
+from shoplytics.session import materialize
 
 SALE_COLUMNS = (
     "user_id", "sku_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name",
@@ -29,11 +30,12 @@ SALE_COLUMNS = (
 AGE_BANDS = ("under_20", "20_to_30", "over_30")
 
 
-def typed_sales(sales: DataFrame) -> DataFrame:
+def typed_sales(sales: DataFrame, *keep: str) -> DataFrame:
     """Sale rows with ``user_age`` int, ``sku_price``/``order_amount`` decimal(18,2) and
     ``order_count`` bigint read from trimmed text; other columns as stored.
 
-    Columns that are already typed (the exported serving table) are kept as they are.
+    Columns that are already typed (the exported serving table) and those named in ``keep``
+    are kept as they are.
     """
     text = {f.name for f in sales.schema.fields if f.dataType.typeName() == "string"}
     typed = {
@@ -42,7 +44,8 @@ def typed_sales(sales: DataFrame) -> DataFrame:
         "order_count": trimmed_int(F.col("order_count"), "bigint"),
         "order_amount": trimmed_decimal(F.col("order_amount"), MONEY),
     }
-    return sales.select(*[(typed[c] if c in typed and c in text else F.col(c)).alias(c) for c in SALE_COLUMNS])
+    columns = [(typed[c] if c in typed and c in text else F.col(c)).alias(c) for c in SALE_COLUMNS]
+    return sales.select(*keep, *columns)
 
 
 def with_tokens(typed: DataFrame) -> DataFrame:
@@ -124,7 +127,7 @@ def sale_facet_topn(sales: DataFrame, day: str, keyword: str, column: str, n: in
     if n <= 0:
         raise ValueError("n must be positive")
     buckets = sale_facet(sales, day, keyword, column)
-    top = page(buckets, [F.desc("hits"), F.asc("value")], 0, n, "rank", 1)
+    top = top_rows(buckets, [F.desc("hits"), F.asc("value")], n, "rank")
     return top.select(F.col("rank").cast("int"), "value", "hits")
 
 
@@ -175,16 +178,17 @@ def _table_order(first: tuple[str, ...]) -> list[Column]:
 
 
 def sale_page(sales: DataFrame, day: str, keyword: str, page_no: int, size: int) -> DataFrame:
-    """Page ``page_no`` (1-based) of ``size`` typed hits, ordered by user, product, then
-    the remaining columns; ``pos`` is the 1-based position among all hits."""
+    """Page ``page_no`` (1-based) of ``size`` typed hits; ``pos`` is the 1-based position among all.
+
+    Hits are ordered by user, product, then the remaining columns, all as stored: typing comes
+    after the order, so measures kept as text sort as text, as in ``term_lookup``."""
     if page_no < 1:
         raise ValueError("page numbers start at 1")
     if size <= 0:
         raise ValueError("page size must be positive")
-    hits = sale_search(sales, day, keyword)
-    return page(hits, _table_order(("user_id", "sku_id")), (page_no - 1) * size, size, "pos", 1).select(
-        "pos", *SALE_COLUMNS
-    )
+    hits = search_hits(sales, day, keyword).select(*SALE_COLUMNS)
+    rows = page(hits, _table_order(("user_id", "sku_id")), (page_no - 1) * size, size, "pos", 1)
+    return typed_sales(rows, "pos").select("pos", *SALE_COLUMNS)
 
 
 def term_lookup(sales: DataFrame, column: str, value: str, start: int, size: int) -> DataFrame:
@@ -374,3 +378,36 @@ def sale_distinct_buyers_approx(sales: DataFrame, relative_error: float = 0.01)
     return sales.groupBy("dt", F.col("sku_category1_id").alias("category1_id")).agg(
         F.approx_count_distinct("user_id", relative_error).cast("bigint").alias("buyers")
     )
+
+
+def also_bought(sales: DataFrame, n: int = 5, block: int = 200) -> DataFrame:
+    """``(sku_id, rank, other_sku_id, buyers, share)``: the ``n`` products that most buyers of a
+    product bought as well, on any day.
+
+    Each pair is counted once, in one direction, and combined before it is shuffled. A buyer of
+    more than ``block`` products is spread over several join keys, so that no task has to pair all
+    of them.
+    """
+    baskets = materialize(sales.select("user_id", "sku_id").distinct())
+    sizes = baskets.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
+    sized = baskets.join(sizes, "user_id")
+    left = sized.select("user_id", "sku_id", F.pmod(F.xxhash64("sku_id"), F.col("_blocks")).cast("int").alias("_block"))
+    right = sized.select(
+        "user_id", F.col("sku_id").alias("other_sku_id"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+    )
+    pairs = (
+        left.join(right, ["user_id", "_block"])
+        .where(F.col("sku_id") < F.col("other_sku_id"))
+        .groupBy("sku_id", "other_sku_id")
+        .agg(F.count(F.lit(1)).alias("buyers"))
+    )
+    one, other = F.col("sku_id"), F.col("other_sku_id")
+    directions = F.array(
+        F.struct(one.alias("sku_id"), other.alias("other_sku_id")), F.struct(other.alias("sku_id"), one.alias("other_sku_id"))
+    )
+    both = pairs.select("buyers", F.inline(directions))
+    top = top_k_per_group(both, ["sku_id"], [F.desc("buyers"), F.asc("other_sku_id")], n)
+    totals = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_all"))
+    return top.join(totals, "sku_id").select(
+        "sku_id", "rank", "other_sku_id", "buyers", (F.col("buyers") / F.col("_all")).alias("share")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros
-from shoplytics.operators import activity, devices, graph
+from shoplytics.operators import activity, devices, graph, journeys
 from shoplytics.plans.common import (
     DEFAULT_CUT,
     DEFAULT_DAY,
@@ -171,3 +171,8 @@ def dau_unseen(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> Da
 def log_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct collector body with its route: ``startup``, ``event`` or ``reject``."""
     return routed_bodies(raw_logs(spark, data_dir))
+
+
+def activity_sessions(spark: SparkSession, data_dir: str, idle_minutes: int = 30) -> DataFrame:
+    """Each device's launches and in-app events grouped into sessions."""
+    return journeys.activity_sessions(activity.decode_logs(raw_logs(spark, data_dir)), idle_minutes)

@@ -8,17 +8,19 @@ result reflects exactly what a reader of the table would see.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros, validate_day
-from shoplytics.operators import activity, cdc, orders, sales
+from shoplytics.operators import activity, cdc, journeys, orders, sales
 from shoplytics.plans.common import DEFAULT_CUT, launch_rows
 from shoplytics.session import scratch_path
-from shoplytics.sources import sinks
-from shoplytics.sources.tables import read_table, stream_table
+from shoplytics.sources import sinks, topics
+from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table
 from shoplytics.streaming import activity as stream_activity
+from shoplytics.streaming import archive
 from shoplytics.streaming import orders as stream_orders
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -87,8 +89,13 @@ def order_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     write rejects with their raw text."""
     root = _out(spark, "order_batch_load", out_dir)
     messages = read_table(spark, data_dir, "order_messages")
-    sinks.replace_partitions(orders.order_table_rows(messages), f"{root}/orders", "create_date")
-    orders.order_rejects(messages).write.mode("overwrite").parquet(f"{root}/rejects")
+    decoded = orders.decode_messages(messages).persist()  # decoded once for both tables
+    try:
+        valid = orders.accepted(decoded).dropDuplicates(["msg_seq"])
+        sinks.replace_partitions(valid, f"{root}/orders", "create_date")
+        orders.rejected(decoded).dropDuplicates(["msg_seq"]).write.mode("overwrite").parquet(f"{root}/rejects")
+    finally:
+        decoded.unpersist()
     return sinks.read_serving(spark, f"{root}/orders", "orders").select(*orders.ORDER_TABLE_COLUMNS)
 
 
@@ -99,14 +106,55 @@ def export_sale_day(sale_table: DataFrame, day: str, table: str, chunk_rows: int
     sinks.replace_partitions(rows, table, "dt", max_records_per_file=chunk_rows)
 
 
-def sale_export(spark: SparkSession, data_dir: str, day: str, out_dir: str | None = None) -> DataFrame:
-    """Export one day of warehouse sales to the serving sale table, replacing that day."""
+def sale_export(
+    spark: SparkSession, data_dir: str, day: str, out_dir: str | None = None, warehouse_table: str | None = None
+) -> DataFrame:
+    """Export one day of warehouse sales to the serving sale table, replacing that day.
+
+    The sales come from the catalog table ``warehouse_table`` if named, else from the data folder."""
     table = f"{_out(spark, 'sale_export', out_dir)}/sales"
-    export_sale_day(read_table(spark, data_dir, "sale_daycount"), day, table)
+    stored = spark.table(warehouse_table) if warehouse_table else read_table(spark, data_dir, "sale_daycount")
+    export_sale_day(stored, day, table)
     cols = [*sales.SALE_COLUMNS, "name_tokens", "category_tokens"]
     return sinks.read_serving(spark, table, "sales").where(F.col("dt") == F.lit(day)).select(*cols)
 
 
+def load_sale_warehouse(sale_rows: DataFrame, name: str, location: str) -> None:
+    """Load sale rows as they are into catalog table ``name``, replacing only the days they hold.
+
+    The table is created at ``location`` if it does not exist."""
+    spark = sale_rows.sparkSession
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({SALE_DAYCOUNT_SCHEMA}) USING parquet PARTITIONED BY (dt) LOCATION '{location}'"
+    )
+    # Overwriting through the catalog would follow the session's setting and might clear all days.
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first().data_type
+    sinks.replace_partitions(sale_rows.select(*sales.SALE_COLUMNS), location, "dt")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+
+
+def sale_warehouse_load(
+    spark: SparkSession, data_dir: str, table: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Load all daily sales into a catalog table partitioned by day and read it back by name.
+
+    Without a name, each data folder has a table of its own."""
+    table = table or f"sale_daycount_{zlib.crc32(data_dir.encode()):08x}"
+    load_sale_warehouse(read_table(spark, data_dir, "sale_daycount"), table, _out(spark, "sale_warehouse", out_dir))
+    return spark.table(table)
+
+
+def order_channel_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each order with its buyer's last launch before it; also writes revenue per day and channel."""
+    root = _out(spark, "order_channels", out_dir)
+    attributed = journeys.order_channels(launch_rows(spark, data_dir), read_table(spark, data_dir, "order_messages"))
+    attributed.write.mode("overwrite").parquet(f"{root}/orders")
+    attributed = spark.read.parquet(f"{root}/orders")
+    journeys.channel_revenue(attributed).write.mode("overwrite").parquet(f"{root}/channel_revenue")
+    return attributed
+
+
 def serving_tables_create(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Declare the DAU, order and sale tables, load them from the raw tables, and report
     ``(table, partition_column, partitions, rows)`` for each."""
@@ -145,10 +193,38 @@ def collector_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = _out(spark, "collector", out_dir)
     source = stream_table(spark, data_dir, "app_log_raw")
     _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW)])
-    archive = spark.read.schema(
-        "log_seq bigint, received_at timestamp, route string, body string, received_date string, batch_id bigint"
-    ).parquet(f"{root}/out/archive")
-    return archive.select("log_seq", "received_at", "received_date", "route", "body")
+    return archive.read_archive(spark, f"{root}/out")
+
+
+def archive_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Let the collector store its backlog over many batches, merge their files, read the archive."""
+    root = _out(spark, "archive_compact", out_dir)
+
+    def collect(source: DataFrame) -> None:
+        _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW)])
+
+    replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", collect)
+    archive.compact_archive(spark, f"{root}/out")
+    return archive.read_archive(spark, f"{root}/out").select("log_seq", "received_at", "received_date", "body")
+
+
+def topic_publish(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, servers: str | None = None
+) -> DataFrame:
+    """Publish collector bodies and new orders as records on three topics; returns the records.
+
+    They are kept by topic, sent to the broker at ``servers`` if given, and what cannot be decoded
+    is quarantined with its raw text."""
+    root = _out(spark, "topics", out_dir)
+    raw, changes = read_table(spark, data_dir, "app_log_raw"), read_table(spark, data_dir, "order_change_log")
+    made = topics.log_records(raw).unionByName(topics.order_records(changes))
+    made.write.mode("overwrite").partitionBy("topic").parquet(f"{root}/records")
+    stream_activity.undecodable(stream_activity.routed_bodies(raw)).write.mode("overwrite").parquet(f"{root}/log_rejects")
+    cdc.undecodable_entries(changes).write.mode("overwrite").parquet(f"{root}/change_rejects")
+    records = spark.read.schema(topics.RECORD_SCHEMA).parquet(f"{root}/records")
+    if servers:
+        topics.send(records, servers)
+    return records.select("topic", "source_seq", "row_no", "key", "value")
 
 
 def dau_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -159,6 +235,20 @@ def dau_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return sinks.read_serving(spark, f"{root}/dau", "dau").select(*activity.DAU_COLUMNS)
 
 
+def stream_dedup_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the DAU stream over the backlog in several batches and return its audit per batch."""
+    root = _out(spark, "dau_audit", out_dir)
+
+    def count_devices(source: DataFrame) -> None:
+        (query,) = stream_activity.start_dau(source, f"{root}/dau", f"{root}/checkpoints", trigger=AVAILABLE_NOW)
+        query.awaitTermination()
+        stream_activity.store_dau_audit(query, spark, f"{root}/audit")
+
+    replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", count_devices)
+    counts = sinks.read_if_written(spark, f"{root}/audit", stream_activity.DAU_AUDIT_SCHEMA)
+    return counts.select("batch_id", "first_seq", "last_seq", "launches_read", "rows_written", "launches_late")
+
+
 def new_devices_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming first-seen devices; returns the device table."""
     root = _out(spark, "new_devices_stream", out_dir)
@@ -217,6 +307,32 @@ def cdc_order_capture(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stream_orders.decode_published_orders(topic)
 
 
+def _write_next_version(spark: SparkSession, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
+    """Write ``merge`` of the table's newest version (None at first) as its next version ``v``."""
+    history = sinks.read_if_written(spark, table, "v int")
+    newest = history.agg(F.max("v")).first()[0] if history else None
+    stored = None if newest is None else spark.read.parquet(table).where(F.col("v") == F.lit(newest)).drop("v")
+    version = 0 if newest is None else newest + 1
+    merge(stored).withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(table)
+    return spark.read.parquet(table).where(F.col("v") == F.lit(version)).drop("v")
+
+
+def merge_order_history(spark: SparkSession, changes: DataFrame, root: str) -> DataFrame:
+    """Add the change feed's order events to those stored below ``root`` and rewrite the history.
+
+    Every event is kept once, so entries processed before change nothing."""
+    events = _write_next_version(
+        spark, f"{root}/events", lambda stored: cdc.merge_order_events(cdc.order_change_events(changes), stored)
+    )
+    cdc.order_versions(events).write.mode("overwrite").parquet(f"{root}/history")
+    return spark.read.parquet(f"{root}/history")
+
+
+def order_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version of each order with its period of validity."""
+    return merge_order_history(spark, read_table(spark, data_dir, "order_change_log"), _out(spark, "order_history", out_dir))
+
+
 def merge_order_state_table(spark: SparkSession, changes: DataFrame, state_dir: str) -> DataFrame:
     """Merge change events into the order-state table at ``state_dir``; returns the new state.
 
@@ -225,14 +341,7 @@ def merge_order_state_table(spark: SparkSession, changes: DataFrame, state_dir:
     merge reads the newest version and appends the next one, never rewriting what it reads.
     """
     events = cdc.order_change_events(changes)
-    history = sinks.read_if_written(spark, state_dir, "v int")
-    newest = history.agg(F.max("v")).first()[0] if history else None
-    history = spark.read.parquet(state_dir) if newest is not None else None
-    previous = history.where(F.col("v") == F.lit(newest)).drop("v") if newest is not None else None
-    merged = cdc.merge_order_state(events, previous)
-    version = 0 if newest is None else newest + 1
-    merged.withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(state_dir)
-    return spark.read.parquet(state_dir).where(F.col("v") == F.lit(version)).drop("v")
+    return _write_next_version(spark, state_dir, lambda stored: cdc.merge_order_state(events, stored))
 
 
 def order_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

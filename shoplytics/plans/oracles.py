@@ -413,12 +413,11 @@ SELECT COALESCE(user_gender, 'unknown') AS gender,
        count(*) AS hits
 FROM hits GROUP BY 1, 2"""
 
-_TYPED_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("user_id", "sku_id", *[c for c in _SALE_COLUMNS if c not in ("user_id", "sku_id")]))
+_STORED_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in ("user_id", "sku_id", *[c for c in _SALE_COLUMNS if c not in ("user_id", "sku_id")]))
 
 SALE_PAGE_SQL = f"""WITH {_SALES},
-t AS (SELECT {_TYPED} FROM hits),
-p AS (SELECT row_number() OVER (ORDER BY {_TYPED_ORDER}) AS pos, * FROM t)
-SELECT * FROM p WHERE pos BETWEEN 1 AND 10"""
+p AS (SELECT row_number() OVER (ORDER BY {_STORED_ORDER}) AS pos, * FROM hits)
+SELECT pos, {_TYPED} FROM p WHERE pos BETWEEN 1 AND 10"""
 
 _LOOKUP_ORDER = ", ".join(
     f"{c} ASC NULLS FIRST" for c in ("dt", "user_id", "sku_id", *[c for c in _SALE_COLUMNS if c not in ("dt", "user_id", "sku_id")])
@@ -510,19 +509,60 @@ SELECT id, entry_seq, CAST(row_no AS INTEGER) AS row_no, make_timestamp(execute_
        from_status, to_status
 FROM u WHERE from_status IS DISTINCT FROM to_status"""
 
+# A create time is eight hours ahead of UTC.
+_SHOP_SECONDS = "epoch(TRY_CAST(create_time AS TIMESTAMP)) - 28800"
+
 EVENT_FUNNEL_DAILY_SQL = f"""WITH {_LOGS}, {_ORDERS},
 st AS (
-  SELECT log_date AS day, uid AS u, 1 AS b FROM launches WHERE uid IS NOT NULL
-  UNION ALL SELECT log_date, uid, 2 FROM events WHERE uid IS NOT NULL AND evid = 'clickItem'
-  UNION ALL SELECT log_date, uid, 4 FROM events WHERE uid IS NOT NULL AND evid = 'addCart'
-  UNION ALL SELECT create_date, user_id, 8 FROM valid WHERE user_id IS NOT NULL),
-pu AS (SELECT day, u, bit_or(b) AS bits FROM st GROUP BY day, u)
-SELECT day,
-       count(*) FILTER (WHERE bits & 1 = 1) AS launched_users,
-       count(*) FILTER (WHERE bits & 3 = 3) AS clicked_users,
-       count(*) FILTER (WHERE bits & 7 = 7) AS carted_users,
-       count(*) FILTER (WHERE bits & 15 = 15) AS ordered_users
-FROM pu GROUP BY day HAVING count(*) FILTER (WHERE bits & 1 = 1) > 0"""
+  SELECT strftime(make_timestamp(event_us + 28800000000), '%Y-%m-%d') AS day, uid AS u, event_us // 1000000 AS s,
+         CASE WHEN log_type = 'startup' THEN 1 WHEN evid = 'clickItem' THEN 2 WHEN evid = 'addCart' THEN 3 END AS b
+  FROM (SELECT * FROM launches UNION ALL SELECT * FROM events) WHERE uid IS NOT NULL
+  UNION ALL SELECT create_date, user_id, {_SHOP_SECONDS}, 4 FROM valid WHERE user_id IS NOT NULL),
+s1 AS (SELECT day, u, min(s) AS s FROM st WHERE b = 1 GROUP BY day, u),
+s2 AS (SELECT day, u, min(st.s) AS s FROM st JOIN s1 USING (day, u) WHERE b = 2 AND st.s >= s1.s GROUP BY day, u),
+s3 AS (SELECT day, u, min(st.s) AS s FROM st JOIN s2 USING (day, u) WHERE b = 3 AND st.s >= s2.s GROUP BY day, u),
+s4 AS (SELECT day, u, min(st.s) AS s FROM st JOIN s3 USING (day, u) WHERE b = 4 AND st.s >= s3.s GROUP BY day, u)
+SELECT day, count(s1.s) AS launched_users, count(s2.s) AS clicked_users, count(s3.s) AS carted_users, count(s4.s) AS ordered_users
+FROM s1 LEFT JOIN s2 USING (day, u) LEFT JOIN s3 USING (day, u) LEFT JOIN s4 USING (day, u) GROUP BY day"""
+
+ACTIVITY_SESSIONS_SQL = f"""WITH {_LOGS},
+r AS (SELECT * FROM launches UNION ALL SELECT * FROM events),
+g AS (SELECT *, event_us - lag(event_us) OVER (PARTITION BY mid ORDER BY event_us) AS gap FROM r),
+n AS (SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > 1800000000)
+             OVER (PARTITION BY mid ORDER BY event_us RANGE UNBOUNDED PRECEDING) AS session FROM g)
+SELECT mid, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) FILTER (WHERE log_type = 'startup') AS launches, count(*) FILTER (WHERE log_type = 'event') AS events,
+       count(DISTINCT pgid) FILTER (WHERE log_type = 'event') AS pages
+FROM n GROUP BY mid, session"""
+
+ORDER_CHANNEL_ATTRIBUTION_SQL = f"""WITH {_LOGS}, {_ORDERS},
+o AS (SELECT msg_seq, user_id, {_SHOP_SECONDS} AS s, amount FROM valid),
+j AS (SELECT o.*, l.log_seq, l.event_time, l.mid, l.ch,
+             row_number() OVER (PARTITION BY msg_seq ORDER BY l.event_us DESC NULLS LAST, l.log_seq DESC) AS k
+      FROM o LEFT JOIN launches l ON l.uid = o.user_id AND l.event_us <= o.s * 1000000)
+SELECT msg_seq, user_id, make_timestamp(CAST(s * 1000000 AS BIGINT)) AS order_time, amount AS total_amount,
+       log_seq AS launch_seq, event_time AS launch_time, mid, ch
+FROM j WHERE k = 1"""
+
+ORDER_HISTORY_SQL = f"""WITH {_CHANGES}, {_STATE},
+n AS (SELECT *, lead(entry_seq) OVER w AS following, lead(execute_time) OVER w AS ends
+      FROM ev WHERE id IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY execute_time, entry_seq, row_no))
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY execute_time, entry_seq, row_no) AS version,
+       make_timestamp(execute_time * 1000) AS valid_from, make_timestamp(ends * 1000) AS valid_to,
+       following IS NULL AS is_current, entry_seq,
+       {", ".join(f"{_image_value('img', c)} AS {c}" for c in _ORDER_FIELDS if c != "id")}
+FROM n WHERE event_type <> 'DELETE'"""
+
+ALSO_BOUGHT_SQL = """WITH b AS (SELECT DISTINCT user_id, sku_id FROM sale_daycount),
+p AS (SELECT x.sku_id, y.sku_id AS other_sku_id, count(*) AS buyers
+      FROM b x JOIN b y ON x.user_id = y.user_id AND x.sku_id <> y.sku_id GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY sku_id ORDER BY buyers DESC, other_sku_id) AS INTEGER) AS rank FROM p)
+SELECT sku_id, rank, other_sku_id, buyers, buyers / (SELECT count(*) FROM b WHERE b.sku_id = r.sku_id) AS share
+FROM r WHERE rank <= 5"""
+
+SALE_WAREHOUSE_LOAD_SQL = "SELECT * FROM sale_daycount"
+
+ARCHIVE_COMPACT_SQL = f"WITH {_LOGS} SELECT log_seq, received_at, received_date, body FROM parts"
 
 DAU_UNSEEN_SQL = f"""WITH {_LOGS},
 old AS (SELECT DISTINCT log_date, mid FROM launches WHERE received_at < {_CUT_TS})
@@ -602,4 +642,10 @@ ORACLE_SQL = {
     "sale_project": SALE_PROJECT_SQL,
     "order_status_changes": ORDER_STATUS_CHANGES_SQL,
     "event_funnel_daily": EVENT_FUNNEL_DAILY_SQL,
+    "activity_sessions": ACTIVITY_SESSIONS_SQL,
+    "order_channel_attribution": ORDER_CHANNEL_ATTRIBUTION_SQL,
+    "order_history": ORDER_HISTORY_SQL,
+    "also_bought": ALSO_BOUGHT_SQL,
+    "sale_warehouse_load": SALE_WAREHOUSE_LOAD_SQL,
+    "archive_compact": ARCHIVE_COMPACT_SQL,
 }

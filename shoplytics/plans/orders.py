@@ -126,5 +126,5 @@ def order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, app users who launched, clicked an item, added to cart and ordered."""
-    logs = activity.decode_logs(read_table(spark, data_dir, "app_log_raw"))
+    logs = activity.decode_logs(read_table(spark, data_dir, "app_log_raw"), orders.SHOP_ZONE)
     return dashboard.event_funnel_daily(logs, _messages(spark, data_dir))

@@ -155,3 +155,8 @@ def sale_export_rows(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
 def gender_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted gender of buyers with a missing or unknown gender."""
     return classify.predict_gender(_sales(spark, data_dir))
+
+
+def also_bought(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """For each product, the other products that most of its buyers bought as well."""
+    return sales.also_bought(_sales(spark, data_dir), n)

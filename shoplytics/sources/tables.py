@@ -8,8 +8,10 @@ filters into the scan. Stream reads use the file source with a declared schema.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 APP_LOG_RAW_SCHEMA = "log_seq bigint, received_at timestamp, body string"
 ORDER_MESSAGES_SCHEMA = "msg_seq bigint, topic_ts timestamp, value string"
@@ -29,6 +31,9 @@ SCHEMAS = {
     "sale_daycount": SALE_DAYCOUNT_SCHEMA,
 }
 
+BATCH_BYTES = 64 << 30  # how much of a backlog a stream takes at once
+REPLAY_ROWS = 5_000_000  # rows of a table replayed at once
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``data_dir``."""
@@ -46,7 +51,7 @@ def stream_table(
     name: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streaming read of one table.
+    """Streaming read of one table, in batches of about ``BATCH_BYTES`` or the given files.
 
     A folder ``<name>.parquet`` is watched for new files. A single file of that name is
     read through its parent folder with a glob filter, which the file source requires.
@@ -55,6 +60,29 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
+
+
+def replay(
+    spark: SparkSession, data_dir: str, name: str, key: str, landing: str, consume: Callable[[DataFrame], None],
+    batches: int = 4,
+) -> None:
+    """Replay a stored table as a stream in the order of ``key``, in ``batches`` or more parts.
+
+    Each part lands in ``landing`` before ``consume`` gets the stream over that folder, which it runs
+    until all is read; its checkpoint makes it go on where it stopped. Rows equal in ``key`` stay
+    together.
+    """
+    table = read_table(spark, data_dir, name)
+    parts = max(batches, -(-table.count() // REPLAY_ROWS))
+    cuts = table.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or []
+    bounds = [None, *sorted(set(cuts)), None]
+    for low, high in zip(bounds, bounds[1:]):
+        part = table if low is None else table.where(F.col(key) > F.lit(low))
+        part = part if high is None else part.where(F.col(key) <= F.lit(high))
+        part.write.mode("append").parquet(landing)
+        consume(spark.readStream.schema(SCHEMAS[name]).parquet(landing))

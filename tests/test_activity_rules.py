@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shoplytics.operators import activity, devices
+from shoplytics.operators import activity, devices, journeys
+from shoplytics.operators.orders import SHOP_ZONE
 from shoplytics.operators.dashboard import event_funnel_daily, hour_maps
 from shoplytics.streaming.activity import routed_bodies
 from tests.builders import body, launch, logs, messages, ms
@@ -186,24 +187,80 @@ def test_dau_by_time_positions_cover_all_rows_across_partitions(spark):
     assert keys == sorted(keys)
 
 
-def test_funnel_counts_only_users_who_passed_every_earlier_stage(spark):
+def test_funnel_steps_count_in_time_order_on_the_shops_clock(spark):
+    def act(seq, uid, evid, at):
+        return seq, at, body(type="event", mid=f"d-{uid}", uid=uid, evid=evid, ts=ms(at))
+
     raw = logs(
         spark,
         [
-            (1, "2024-03-05 10:00:00", launch("d1", "2024-03-05 10:00:00", uid="u1")),
-            (2, "2024-03-05 10:00:00", launch("d2", "2024-03-05 10:00:00", uid="u2")),
-            (3, "2024-03-05 10:01:00", body(type="event", mid="d1", uid="u1", evid="clickItem", ts=ms("2024-03-05 10:01:00"))),
-            (4, "2024-03-05 10:02:00", body(type="event", mid="d1", uid="u1", evid="addCart", ts=ms("2024-03-05 10:02:00"))),
-            (5, "2024-03-05 10:02:00", body(type="event", mid="d2", uid="u2", evid="addCart", ts=ms("2024-03-05 10:02:00"))),
-            (6, "2024-03-05 10:02:00", body(type="event", mid="d3", uid="u3", evid="clickItem", ts=ms("2024-03-05 10:02:00"))),
+            (1, "2024-03-05 10:00:00", launch("d1", "2024-03-05 10:00:00", uid="in order")),
+            (2, "2024-03-05 10:00:00", launch("d2", "2024-03-05 10:00:00", uid="cart first")),
+            (3, "2024-03-05 17:00:00", launch("d3", "2024-03-05 17:00:00", uid="next day at the shop")),
+            act(4, "in order", "clickItem", "2024-03-05 10:01:00"),
+            act(5, "in order", "addCart", "2024-03-05 10:02:00"),
+            act(6, "cart first", "addCart", "2024-03-05 10:01:00"),
+            act(7, "cart first", "clickItem", "2024-03-05 10:02:00"),
+            act(8, "never launched", "clickItem", "2024-03-05 10:02:00"),
         ],
     )
+    order = '{"Id":"%d","UserId":"%s","CreateTime":"2024-03-05 %s","TotalAmount":"1"}'
     orders = messages(
         spark,
         [
-            (1, "2024-03-05 11:00:00", '{"Id":"1","UserId":"u1","CreateTime":"2024-03-05 11:00:00","TotalAmount":"1"}'),
-            (2, "2024-03-05 11:00:00", '{"Id":"2","UserId":"u2","CreateTime":"2024-03-05 11:00:00","TotalAmount":"1"}'),
+            (1, "2024-03-05 11:00:00", order % (1, "in order", "18:30:00")),
+            (2, "2024-03-05 11:00:00", order % (2, "cart first", "18:30:00")),
+        ],
+    )
+    rows = event_funnel_daily(activity.decode_logs(raw, SHOP_ZONE), orders).orderBy("day").collect()
+    assert [tuple(r) for r in rows] == [("2024-03-05", 2, 2, 1, 1), ("2024-03-06", 1, 0, 0, 0)]
+
+
+def test_text_after_an_object_is_not_json(spark):
+    good = launch("d1", "2024-03-05 10:00:00")
+    raw = logs(spark, [(1, "2024-03-05 10:00:00", good + " \n"), (2, "2024-03-05 10:00:00", good + " xyz")])
+    assert [r.is_object for r in activity.decode_logs(raw).orderBy("log_seq").collect()] == [True, False]
+
+
+def test_sessions_split_only_after_more_than_the_idle_time(spark):
+    raw = logs(
+        spark,
+        [
+            (1, "2024-03-05 23:50:00", launch("d", "2024-03-05 23:50:00")),
+            (1, "2024-03-05 23:50:00", launch("d", "2024-03-05 23:50:00")),  # a copy
+            (2, "2024-03-06 00:20:00", body(type="event", mid="d", pgid=7, ts=ms("2024-03-06 00:20:00"))),
+            (3, "2024-03-06 00:21:00", body(type="event", mid="d", pgid=7, ts=ms("2024-03-06 00:21:00"))),
+            (4, "2024-03-06 00:51:01", launch("d", "2024-03-06 00:51:01", pgid=9)),
+            (5, "2024-03-06 00:51:01", body(type="other", mid="d", ts=ms("2024-03-06 00:51:01"))),
+        ],
+    )
+    rows = journeys.activity_sessions(activity.decode_logs(raw)).orderBy("session_start").collect()
+    assert [(r.launches, r.events, r.pages) for r in rows] == [(1, 2, 1), (1, 0, 0)]
+    assert (rows[0].session_end - rows[0].session_start).total_seconds() == 31 * 60
+    assert rows[1].session_start == rows[1].session_end
+
+
+def test_an_order_goes_to_the_last_launch_before_it(spark):
+    raw = logs(
+        spark,
+        [
+            (1, "2024-03-01 00:00:00", launch("old", "2024-03-01 00:00:00", uid="u", ch="web")),
+            (2, "2024-03-05 02:00:00", launch("a", "2024-03-05 02:00:00", uid="u", ch="store")),
+            (3, "2024-03-05 02:00:00", launch("b", "2024-03-05 02:00:00", uid="u", ch="ad")),
+            (4, "2024-03-05 02:00:01", launch("c", "2024-03-05 02:00:01", uid="u", ch="late")),
+        ],
+    )
+    order = '{"id":"%d","user_id":%s,"create_time":"%s","total_amount":"2.50"}'
+    bought = messages(
+        spark,
+        [
+            (1, "2024-03-05 02:00:00", order % (1, '"u"', "2024-03-05 10:00:00")),
+            (2, "2024-03-05 02:00:00", order % (2, '"u"', "2024-03-05 09:59:59")),
+            (3, "2024-03-05 02:00:00", order % (3, '"u"', "2024-03-01 07:59:59")),
+            (4, "2024-03-05 02:00:00", order % (4, "null", "2024-03-05 10:00:00")),
         ],
     )
-    row = event_funnel_daily(activity.decode_logs(raw), orders).first()
-    assert (row.day, row.launched_users, row.clicked_users, row.carted_users, row.ordered_users) == ("2024-03-05", 2, 1, 1, 1)
+    found = journeys.order_channels(activity.launches(raw), bought)
+    assert [(r.msg_seq, r.ch) for r in found.orderBy("msg_seq").collect()] == [(1, "ad"), (2, "web"), (3, None), (4, None)]
+    revenue = journeys.channel_revenue(found).where("ch is null").orderBy("create_date").collect()
+    assert [(r.create_date, r.orders) for r in revenue] == [("2024-03-01", 1), ("2024-03-05", 1)]
