@@ -42,7 +42,7 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def fit(texts: list[str | None], toxic: list[int], rounds: int = 6, steps: int = 30, rate: float = 0.1, penalty: float = 1.0, seed: int = 0) -> Model:
+def fit(texts: list[str | None], toxic: list[int], rounds: int = 12, steps: int = 30, rate: float = 0.1, penalty: float = 0.03, seed: int = 0) -> Model:
     """Fit on whole labelled texts. Without an example of both classes everything is clean."""
     toxic = np.asarray(toxic, bool)
     if toxic.all() or not toxic.any():
