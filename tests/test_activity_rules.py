@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shoplytics.operators import activity, devices, journeys
-from shoplytics.operators.orders import SHOP_ZONE
 from shoplytics.operators.dashboard import event_funnel_daily, hour_maps
+from shoplytics.operators.orders import SHOP_ZONE
 from shoplytics.streaming.activity import routed_bodies
 from tests.builders import body, launch, logs, messages, ms
 
@@ -264,3 +264,10 @@ def test_an_order_goes_to_the_last_launch_before_it(spark):
     assert [(r.msg_seq, r.ch) for r in found.orderBy("msg_seq").collect()] == [(1, "ad"), (2, "web"), (3, None), (4, None)]
     revenue = journeys.channel_revenue(found).where("ch is null").orderBy("create_date").collect()
     assert [(r.create_date, r.orders) for r in revenue] == [("2024-03-01", 1), ("2024-03-05", 1)]
+
+
+def test_hourly_devices_are_combined_without_sorting(spark, capsys):
+    raw = logs(spark, [(1, "2024-03-05 10:00:00", launch("d", "2024-03-05 10:00:00"))])
+    devices.dau_hourly(activity.launches(raw), "2024-03-05").explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
