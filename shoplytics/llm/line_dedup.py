@@ -3,8 +3,8 @@
 A line goes when an earlier one, by ``(doc_id, line number)``, has the same words or is one
 edit away: one word replaced, inserted or left out. Lines one edit apart become equal when
 the right word is deleted from one or both of them, so each line emits the hashes of all its
-one-word deletions and lines meet where hashes are equal. Short lines must be equal, as one
-word is too much of them.
+one-word deletions and lines meet where hashes are equal. Lines of up to three words must be
+equal, as one word is too much of them.
 
 Most lines have no neighbour at all. One edit cannot touch both halves of a line, so only lines
 that share a first or last part with a different line emit deletions. No pair is lost.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shoplytics.session import materialize
 
 # Lines with fewer words must be equal.
-MIN_NEAR_WORDS = 16
+MIN_NEAR_WORDS = 4
 _BLANKS = " \t\r\x0b\x0c"
 
 
@@ -29,7 +29,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _parts(text: Column, min_near_words: int) -> Column:
-    """Hashes of the first and last words of a long line; empty for a short one.
+    """Hashes of the first and last words of a line; empty for one that must be equal.
 
     As many words as the largest power of two that fits twice. Where a line with one word less
     takes fewer, those parts are hashed as well, so that the two lines have a size in common.

@@ -141,7 +141,7 @@ def test_line_dedup_matches_edit_distance(spark, empty):
         keep = []
         for line in (text or "").split("\n"):
             words = line.split()
-            near = [w for w in earlier if w == words or min(len(w), len(words)) >= 16 and _one_word_apart(w, words)]
+            near = [w for w in earlier if w == words or min(len(w), len(words)) >= 4 and _one_word_apart(w, words)]
             if not words or not near:
                 keep.append(line)
             if words:
@@ -152,6 +152,12 @@ def test_line_dedup_matches_edit_distance(spark, empty):
     assert line_dedup.deduplicate(empty).count() == 0
 
 
+def test_short_lines_one_word_apart_go_too(spark):
+    lines = ["read our terms here", "read our rules here", "read our terms right here", "our terms here", "their terms here", "see all of it"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert line_dedup.deduplicate(docs).first().text.split("\n") == [lines[0], *lines[3:]]
+
+
 def test_contamination_matches_window_search(spark, docs, empty, texts):
     def lower(text):  # ASCII letters only
         return (text or "").encode().lower().decode()
