@@ -9,9 +9,12 @@ their rank among the pieces of equal length.
 from __future__ import annotations
 
 import base64
+import functools
+import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,21 +36,52 @@ _PIECE_SCHEMA = (
 _RANK_BITS = 48  # a piece's length and rank share one sortable integer
 
 
-def read_vocabulary(folder: str, name: str = "byte_bpe_50k.tiktoken") -> bytes:
-    """The rank file of the byte-level vocabulary (under 1 MB), as read on the driver.
+class Vocabulary(NamedTuple):
+    """A byte-level vocabulary: its definition, its rank file and the markers that are one token."""
 
-    It holds the same tokens and ids as ``byte_bpe_50k.json``; the encoder for rank files is
-    six times faster.
+    definition: str
+    ranks: bytes
+    markers: tuple[str, ...]
+
+
+def read_vocabulary(folder: str, name: str = "byte_bpe_50k") -> Vocabulary:
+    """The byte-level vocabulary (under 3 MB), as read on the driver.
+
+    The rank file holds the same tokens and ids as the definition, without the markers.
     """
-    with open(os.path.join(folder, name), "rb") as f:
-        return f.read()
+    with open(os.path.join(folder, f"{name}.json"), encoding="utf-8") as f:
+        definition = f.read()
+    with open(os.path.join(folder, f"{name}.tiktoken"), "rb") as f:
+        ranks = f.read()
+    return Vocabulary(definition, ranks, tuple(t["content"] for t in json.loads(definition)["added_tokens"]))
 
 
-def _encoder(vocabulary: bytes):
+def _encoder(vocabulary: Vocabulary) -> Callable[[str], np.ndarray]:
+    """Gives a text's ids as the vocabulary's definition states them.
+
+    The encoder for rank files is six times faster. It knows no markers and fails on very long
+    runs of blanks, so such texts go to the encoder that reads the definition.
+    """
     import tiktoken
 
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    fast = tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    @functools.cache
+    def full():
+        import tokenizers
+
+        return tokenizers.Tokenizer.from_str(vocabulary.definition)
+
+    def encode(text: str) -> np.ndarray:
+        if not any(marker in text for marker in vocabulary.markers):
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=())
+            except ValueError:  # the split pattern ran out of stack
+                pass
+        return np.array(full().encode(text, add_special_tokens=False).ids, "<u4")
+
+    return encode
 
 
 def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
@@ -56,7 +90,7 @@ def cut(n_tokens: int, capacity: int) -> list[tuple[int, int]]:
     return [(0, first)] + [(start, capacity) for start in range(first, n_tokens, capacity)]
 
 
-def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` and cut each document into pieces.
 
     ``ids_crc32`` is the CRC-32 of a piece's ids as little-endian unsigned 32-bit integers.
@@ -65,13 +99,12 @@ def token_pieces(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, e
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part = _encoder(vocabulary), TaskContext.get().partitionId()
+        encode_text, part = _encoder(vocabulary), TaskContext.get().partitionId()
         seen = [0] * (capacity + 1)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = encoder.encode_to_numpy(text or "", disallowed_special=())
-                ids = np.append(ids, end_token).astype("<u4")
+                ids = np.append(encode_text(text or ""), end_token).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     crc = zlib.crc32(ids[start : start + length].tobytes())
                     rows.append((doc_id, piece, start, length, crc, part, seen[length]))
@@ -149,7 +182,7 @@ def _place(runs: pd.DataFrame):
     return place
 
 
-def pack(docs: DataFrame, vocabulary: bytes, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """Pack ``docs(doc_id, text)`` into sequences of at most ``capacity`` tokens.
 
     Every document ends with ``end_token``; only documents longer than ``capacity`` are cut.
