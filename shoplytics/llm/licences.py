@@ -1,12 +1,15 @@
 """Licence scan by canonical digest.
 
-Texts that differ only in case, punctuation, line breaks, copyright lines or equivalent
+Texts that differ only in case, punctuation, line breaks, copyright statements or equivalent
 spellings have the same canonical form. Its digest is looked up among those of known licences
 with a hash join, for whole documents and for each of their lines, where notices stand.
 """
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +26,18 @@ SPELLINGS = {
     "merchantibility": "merchantability",
     "copyrightowner": "copyrightholder",
 }
-_COPYRIGHT_LINE = r"(?i)^\W*(copyright\b|\(c\)|©|all rights reserved\W*$)"
+# A copyright statement names a year, a holder or (c). "Copyright notice" and the like are licence
+# text. It ends with its line, or where a licence begins on the same line.
+_LEGAL_TERMS = (
+    r"(?:notices?|holders?|owners?|laws?|licen[cs]es?|statements?|interests?|protection|treaty|infringement|"
+    r"disclaimers?|act|status|permissions?|rights?|and|or|in|is|of|to|as|may|will|shall)\b"
+)
+_COPYRIGHT = (
+    r"^\W*(?:(?i:all rights reserved)\W*$|(?:"
+    r"(?i:copyright)(?:\W*(?i:\(c\)|\d{4}\b)|\W*©|\s*[<\[{]|(?:\W+(?i:by))?\W+(?!(?i:" + _LEGAL_TERMS + r"))\p{Lu})"
+    r"|©|(?i:\(c\))\W*(?:(?i:copyright)\W*)?\d{4}\b).{0,200}?"
+    r"(?:$|(?=\b(?i:permission is hereby|permission to use|redistribution and use|licensed under|released under))))"
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -51,6 +65,46 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
+_BSD_START = """Redistribution and use in source and binary forms, with or without modification, are
+permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the
+distribution.
+"""
+_BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission.
+"""
+_BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER
+IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _bsd(licence: str, title: str, text: str) -> list[tuple[str, str]]:
+    """The text with its conditions numbered or not, each with and without its title."""
+    forms = (text, re.sub(r"(?m)^\d\. ", "", text))
+    return [(licence, start + form) for form in forms for start in ("", f"{title}\n\n")]
+
+
+def _stored_texts() -> list[tuple[str, str]]:
+    """The texts in ``licence_texts``, whole and without the advice that follows their terms."""
+    found = []
+    for file in resources.files(__package__).joinpath("licence_texts").iterdir():
+        if file.name.endswith(".txt"):
+            licence, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+            terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+            found += [(licence, text), (licence, terms), (licence, terms + end)]
+    return found
+
+
 # Licence identifiers with full texts and usual one-line notices. Add others by argument.
 KNOWN = (
     ("MIT", _MIT),
@@ -71,12 +125,15 @@ KNOWN = (
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_bsd("BSD-2-Clause", "BSD 2-Clause License", _BSD_START + _BSD_END),
+    *_bsd("BSD-3-Clause", "BSD 3-Clause License", _BSD_START + _BSD_NAMES + _BSD_END),
+    *_stored_texts(),
 )
 
 
 def _letters(text: Column) -> Column:
-    """A text without its copyright line, case, spaces and punctuation."""
-    return F.when(F.rlike(text, F.lit(_COPYRIGHT_LINE)), "").otherwise(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", ""))
+    """A line without copyright statement, case, spaces and punctuation."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, _COPYRIGHT, "")), r"[^\p{L}\p{N}]+", "")
 
 
 def _digest(letters: Column) -> Column:
