@@ -270,10 +270,19 @@ def event_stream_store(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Per batch and day, launches older than the DAU stream's 26-hour allowance."""
+    """Per batch and day, launches older than the DAU stream's 26-hour allowance.
+
+    The backlog is replayed in several batches, as for ``stream_dedup_audit``, or read by
+    ``files_per_batch`` if given."""
     root = _out(spark, "late_rows", out_dir)
-    source = stream_table(spark, data_dir, "app_log_raw", files_per_batch)
-    _await([stream_activity.start_late_launch_audit(source, f"{root}/audit", f"{root}/checkpoint", AVAILABLE_NOW)])
+
+    def count_late(source: DataFrame, behind: int = 0) -> None:
+        _await([stream_activity.start_late_launch_audit(source, f"{root}/audit", f"{root}/checkpoint", AVAILABLE_NOW, behind)])
+
+    if files_per_batch:
+        count_late(stream_table(spark, data_dir, "app_log_raw", files_per_batch), behind=1)
+    else:
+        replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", count_late)
     schema = "log_date string, late_rows bigint, batch_id bigint"
     counts = sinks.read_if_written(spark, f"{root}/audit/late", schema)
     if counts is None:  # no batch had a late launch

@@ -51,8 +51,10 @@ def test_new_devices_stream_emits_each_device_once(spark, folder, scratch):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_single_batch_stream_has_no_late_rows(spark, folder, scratch):
-    assert loads.stream_late_rows(spark, data_dir(folder), out_dir=scratch).count() == 0
+def test_late_rows_are_those_the_dau_stream_drops(spark, folder, scratch):
+    late = loads.stream_late_rows(spark, data_dir(folder), out_dir=f"{scratch}/late").agg(F.sum("late_rows")).first()[0]
+    dropped = loads.stream_dedup_audit(spark, data_dir(folder), out_dir=f"{scratch}/dau").agg(F.sum("launches_late")).first()[0]
+    assert late == dropped > 0
 
 
 def test_serving_tables_hold_what_the_loads_produce(spark, scratch):
