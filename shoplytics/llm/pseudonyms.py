@@ -12,7 +12,7 @@ import datetime
 import hashlib
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -63,23 +63,74 @@ def _luhn(digits: str) -> int:
     return -sum(d - 9 if d > 9 else d for d in doubled) % 10
 
 
-def _card(text: str, turn) -> str | None:
+def _is_card(text: str) -> bool:
     digits = _digits(text)
-    if digits[0] == "0" or _luhn(digits[:-1]) != int(digits[-1]):
+    return len(digits) > 12 and digits[0] != "0" and _luhn(digits[:-1]) == int(digits[-1])
+
+
+def _card(text: str, turn, allowed: Callable[[str], bool] = lambda _: True) -> str | None:
+    if not _is_card(text):
         return None
+    digits = _digits(text)
     middle = digits[1:-1]  # the first digit names the network
-    body = digits[0] + f"{turn(int(middle), 10 ** len(middle), 'card'):0{len(middle)}d}"
-    return _refill(text, f"{body}{_luhn(body)}")
+
+    def card(n: int) -> str:
+        body = digits[0] + f"{n:0{len(middle)}d}"
+        return _refill(text, f"{body}{_luhn(body)}")
+
+    return card(turn(int(middle), 10 ** len(middle), "card", allowed=lambda n: allowed(card(n))))
+
+
+def _cards(text: str, pattern: re.Pattern, turn) -> Iterator[tuple[int, int, str]]:
+    """``(start, end, pseudonym)`` of the cards in a text, also beside other numbers.
+
+    Where the longest run of digits is no card, shorter ones up to a space are tried, then later
+    starts. Runs that were no card before must be none with the pseudonym either, or it could not
+    be undone; for that, a card beside another number now and then gets a pseudonym of its own.
+    """
+    at, failed = 0, []
+    while match := pattern.search(text, at):
+        start, end = match.span()
+        while end > start and not _is_card(text[start:end]):
+            failed.append((start, end))
+            end = max(text.rfind(" ", start, end), start)
+        if end == start:
+            at = start + 1
+            continue
+        beside = [(a, b) for a, b in failed if b > start]
+
+        def allowed(card: str, start=start, end=end, beside=beside) -> bool:
+            return not any(_is_card((text[a:start] + card + text[end:b])[: b - a]) for a, b in beside)
+
+        yield start, end, _card(text[start:end], turn, allowed)
+        at, failed = end, []
+
+
+_NATIONAL_PHONE = r"(?:\+?\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_COUNTRY_CODE = r"\+(?:[17]|2[1-689]\d|3[578]\d|42\d|5[09]\d|6[789]\d|8[0578]\d|9[679]\d|\d\d)"
 
 
 def _phone(text: str, turn) -> str | None:
+    """Ten-digit numbers with area code and exchange; others only after a + and country code."""
     digits = _digits(text)
     country, local = digits[:-10], digits[-10:]
+    ten_digits = re.fullmatch(_NATIONAL_PHONE, text, re.ASCII)
 
     def valid(n: int) -> bool:  # area code and exchange start with 2 to 9
         return n // 10**9 > 1 and n // 10**6 % 10 > 1
 
-    return _refill(text, f"{country}{turn(int(local), 10**10, 'phone', allowed=valid):010d}") if valid(int(local)) else None
+    if ten_digits and valid(int(local)):
+        return _refill(text, f"{country}{turn(int(local), 10**10, 'phone', allowed=valid):010d}")
+    code = re.match(_COUNTRY_CODE, text, re.ASCII)
+    if not code or not 8 <= len(digits) <= 15:
+        return None
+    code = code[0][1:]
+    local = digits[len(code) :]
+
+    def same_form(n: int) -> bool:  # not to be read as a ten-digit number afterwards
+        return not (ten_digits and valid(int(f"{code}{n:0{len(local)}d}"[-10:])))
+
+    return _refill(text, f"{code}{turn(int(local), 10 ** len(local), f'phone:{code}', allowed=same_form):0{len(local)}d}")
 
 
 def _social_security(text: str, turn) -> str | None:
@@ -115,9 +166,14 @@ def _iban(text: str, turn) -> str | None:
 
 
 def _date(text: str, turn) -> str | None:
-    """Numeric dates, year first or last. One-digit days and months map to one-digit ones."""
+    """Numeric dates, year first or last. One-digit days and months map to one-digit ones.
+
+    With the year last, the month comes first only where the second number can be no month; the
+    pseudonym's day is over 12 then as well, so it is read the same way.
+    """
     parts = re.split(r"[-/.]", text)
-    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0)
+    month_first = len(parts[0]) < 4 and int(parts[1]) > 12
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if month_first else (2, 1, 0)
     widths = [len(parts[i]) for i in order]
     try:
         day = datetime.date(*(int(parts[i]) for i in order)).toordinal()
@@ -128,13 +184,15 @@ def _date(text: str, turn) -> str | None:
         return datetime.date.fromordinal(_FIRST_DAY + n).timetuple()[:3]
 
     def same_form(n: int) -> bool:
-        return 1 not in widths or [len(str(f)) for f in fields(n)] == widths
+        year, month, day = fields(n)
+        return (day > 12 or not month_first) and (1 not in widths or [len(str(f)) for f in (year, month, day)] == widths)
 
     if not _FIRST_DAY <= day <= _LAST_DAY or not same_form(day - _FIRST_DAY):
         return None
-    kind = "date" if 1 not in widths else f"date:{widths}"
+    kind = ("date" if 1 not in widths else f"date:{widths}") + ":month first" * month_first
     new = fields(turn(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, kind, allowed=same_form))
-    return _refill(text, "".join(f"{new[i]:0{widths[i]}d}" for i in order))
+    ordered = sorted(zip(order, new, widths, strict=True))
+    return _refill(text, "".join(f"{number:0{width}d}" for _, number, width in ordered))
 
 
 def _email(text: str, turn) -> str | None:
@@ -161,7 +219,7 @@ _FORMS = {
     "ip_address": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
     "date": (r"\d{4}([-/.])\d{1,2}\1\d{1,2}|\d{1,2}([-/.])\d{1,2}\2\d{4}", _date),
     "ssn": (r"\d{3}-\d{2}-\d{4}", _social_security),
-    "phone": (r"(?:\+?\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", _phone),
+    "phone": (_NATIONAL_PHONE + r"|\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,7}", _phone),
     "card": (r"\d(?:[ -]?\d){12,18}", _card),
 }
 _KINDS = [(kind, re.compile(r"(?<![\w.+-])(?:" + form + r")(?![\w-]|\.\d)", re.ASCII), rewrite) for kind, (form, rewrite) in _FORMS.items()]
@@ -172,17 +230,26 @@ def rewrite_text(text: str | None, key: bytes, undo: bool = False) -> tuple[str
     """Replace every valid value in a text; also its ``kind``, ``start`` and ``length`` there."""
     if not text or not _HINT.search(text):
         return text, []
-    turn = partial(permute, key=key, undo=undo)
+    permuted = partial(permute, key=key, undo=undo)
+
+    def turn(value: int, size: int, name: str, **more) -> int:
+        return permuted(value, size, kind=name, **more)
+
     parts: list[tuple[str, str | None]] = [(text, None)]
     for kind, pattern, rewrite in _KINDS:
         after = []
         for part, done in parts:
             end = 0
-            for match in pattern.finditer(part) if done is None else ():
-                fresh = rewrite(match[0], lambda value, size, name, **more: turn(value, size, kind=name, **more))
+            if done is not None:
+                values = ()
+            elif kind == "card":
+                values = _cards(part, pattern, turn)
+            else:
+                values = ((*match.span(), rewrite(match[0], turn)) for match in pattern.finditer(part))
+            for start, stop, fresh in values:
                 if fresh is not None:
-                    after += [(part[end : match.start()], None), (fresh, kind)]
-                    end = match.end()
+                    after += [(part[end:start], None), (fresh, kind)]
+                    end = stop
             after.append((part[end:], done))
         parts = after
     found, at = [], 0
