@@ -63,10 +63,28 @@ def _address(url: Column) -> Column:
     return F.concat(host(url), F.when(rest == "", "/").otherwise(rest))
 
 
+def _beside(url: Column, target: Column) -> Column:
+    """The address that a relative link without a leading slash names on the page ``url``."""
+    name, query = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"^[^?#]*(.*)", 1)
+    folder = F.regexp_extract(path(url), r"^/(.*/)?", 1)
+    # A last "." or ".." names a folder, so a slash follows it.
+    steps = F.split(F.regexp_replace(F.concat(folder, name), r"(^|/)(\.\.?)$", "$1$2/"), "/")
+    walked = F.aggregate(
+        steps,
+        F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done)
+        .otherwise(F.concat(done, F.array(step))),
+    )
+    place = F.when(name == "", path(url)).otherwise(F.concat(F.lit("/"), F.array_join(walked, "/")))
+    return F.concat(F.lit("http://"), host(url), place, query)
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """Links ``(source, target)`` from ``pages(url, html)`` to their canonical and refresh addresses.
 
-    Relative links are read against the page's host; those without a leading slash are left out.
+    Relative links are read against the page's host, or its folder if they have no leading slash.
+    Links of other kinds, such as ``mailto:``, are left out.
     """
     tagged = pages.where(F.contains(F.lower("html"), F.lit("canonical")) | F.contains(F.lower("html"), F.lit("http-equiv")))
     targets = F.array(
@@ -78,6 +96,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
         F.when(F.contains("target", F.lit("://")), F.col("target"))
         .when(F.startswith("target", F.lit("//")), F.concat(F.lit("http:"), "target"))
         .when(F.startswith("target", F.lit("/")), F.concat(F.lit("http://"), host(F.col("url")), "target"))
+        .when(~F.rlike("target", F.lit(r"^(#|$|[A-Za-z][A-Za-z0-9+.-]*:)")), _beside(F.col("url"), F.col("target")))
     )
     return found.select(F.col("url").alias("source"), absolute.alias("target")).where("source is not null and target is not null")
 
