@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
@@ -35,9 +35,9 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the documents that repeat benchmark items."""
+    """Find the documents that repeat benchmark items, also with up to two words moved or put in."""
     return decontamination.contamination(
-        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), slack=2
     )
 
 
@@ -51,13 +51,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
 
-# One document in three is held out: no label or language of it is learned from.
-_HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+def held_out() -> Column:
+    """One document in three is held out: no label or language of it is learned from."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1, F.lit(False))
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """The toxicity model fitted on the labels that are not held out."""
-    return toxicity.train(docs, labels.where(~_HELD_OUT))
+    return toxicity.train(docs, labels.where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +66,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
     rated = toxicity.with_toxicity(docs.select("doc_id", "text"), model)
-    return rated.select("doc_id", F.coalesce(_HELD_OUT, F.lit(False)).alias("held_out"), "score", "predicted")
+    return rated.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document and of its words, learned from documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
-    labelled = language.with_language(docs.select("doc_id", "text"), language.train(docs.where(~_HELD_OUT)))
-    return labelled.select("doc_id", F.coalesce(_HELD_OUT, F.lit(False)).alias("held_out"), "lang_pred", "score", "runs")
+    labelled = language.with_language(docs.select("doc_id", "text"), language.train(docs.where(~held_out())))
+    return labelled.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "runs")
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: bytes | None = None) -> DataFrame:

@@ -79,6 +79,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     return narrow.mapInPandas(read, "doc_id string, fingerprint long").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
+def _differing_bits(prints: np.ndarray, other: np.int64) -> np.ndarray:
+    """Bits in which signed fingerprints differ from ``other``; counted unsigned, or the top bit is lost."""
+    return np.bitwise_count((prints ^ other).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     """Links that join the same fingerprints as all pairs within ``max_bits`` would.
 
@@ -90,7 +95,7 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
         waiting, rest = [rest[0]], rest[1:]
         while waiting and rest.size:
             here = waiting.pop()
-            near = np.bitwise_count(rest ^ here) <= max_bits
+            near = _differing_bits(rest, here) <= max_bits
             links += [(int(here), int(there)) for there in rest[near]]
             waiting += list(rest[near])
             rest = rest[~near]

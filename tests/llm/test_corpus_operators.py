@@ -181,7 +181,7 @@ def test_contamination_matches_window_search(spark, docs, empty, texts):
         digest = hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
         want[i] = (len(ws), len(hit), len(ids), digest, bool(hit) and 20 * len(hit) >= len(ws))
     table = spark.createDataFrame(list(items.items()), "item_id long, text string")
-    assert {r[0]: tuple(r)[1:] for r in decontamination.contamination(docs, table).collect()} == want
+    assert {r[0]: tuple(r)[1:6] for r in decontamination.contamination(docs, table).collect()} == want
     assert decontamination.contamination(empty, table).count() == 0
     assert {r.n_hit for r in decontamination.contamination(docs, table.where("item_id < 0")).collect()} == {0}
 
@@ -295,3 +295,8 @@ def test_large_ids_stay_exact_beside_nulls(spark):
     vocabulary = packing.read_vocabulary(os.environ["TOKENIZER_DIR"])
     for result in (packing.pack(docs, vocabulary), simhash.near_duplicates(docs)):
         assert {r.doc_id for r in result.collect()} == {None, 2**60 + 1}
+
+
+def test_fingerprints_that_differ_in_the_top_bit_are_linked():
+    prints = np.array([0, -(2**63) + 1, -1, -4], np.int64)  # the top bit and one more; the two lowest bits
+    assert simhash.spanning_links(prints, 3) == [(0, -(2**63) + 1), (-1, -4)]
