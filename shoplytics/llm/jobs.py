@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import (
     decontamination,
+    infilling,
     language,
     licences,
     line_dedup,
@@ -17,6 +18,7 @@ from shoplytics.llm import (
     pseudonyms,
     quality,
     simhash,
+    source_audit,
     toxicity,
     url_filter,
 )
@@ -94,3 +96,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is or names."""
     return licences.find_licences(read_table(spark, data_dir, "documents"), licences.known_digests(spark))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's words differ from other sources' of its language, and by which words."""
+    return source_audit.divergence(read_table(spark, data_dir, "documents"))
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged to train infilling, by digests that prove it can be restored."""
+    made = infilling.transform(read_table(spark, data_dir, "documents"))
+    digests = made.withColumn("output_sha256", F.sha2(F.col("text").cast("binary"), 256))
+    back = infilling.restored(digests)
+    return back.withColumn("restored_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")

@@ -251,7 +251,7 @@ def test_url_verdicts_follow_aliases(spark):
         (1, "https://A.net/x?q#f", None), (2, "http://other.com/1", canonical), (3, "http://other.com/2", canonical + refresh),
         (4, "http://free.com", ""), (5, None, canonical), (6, "no scheme", None), (7, "http://x.example.net/en/a", None),
         (8, "http://net", None), (9, "http://lone.com/1", canonical.replace("a.net/x", "b.net/y")),
-    ]
+    ]
     rows = {r.page_id: r for r in url_filter.judge(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("a.net", "/x", "net/", "block")
     assert rows[2].verdict == rows[3].verdict == "allow" and rows[2].decided_by == "alias"  # an allowed alias wins
