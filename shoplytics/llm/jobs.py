@@ -15,6 +15,7 @@ from shoplytics.llm import (
     licences,
     line_dedup,
     packing,
+    passage_quality,
     pseudonyms,
     quality,
     simhash,
@@ -109,3 +110,11 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = made.withColumn("output_sha256", F.sha2(F.col("text").cast("binary"), 256))
     back = infilling.restored(digests)
     return back.withColumn("restored_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, learning from the labels that are not held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = passage_quality.train(docs, labels.where(~held_out()))
+    rated = passage_quality.with_quality(docs.select("doc_id", "text"), model)
+    return rated.select("doc_id", held_out().alias("held_out"), "score", "predicted")

@@ -1,6 +1,6 @@
 """Language of each word by a linear-chain conditional random field.
 
-A word's features are its hashed affixes, inner n-grams and, for short words, the word itself
+A word's features are its hashed affixes, its inner n-grams and, as in a lexicon, the word itself
 (see ``subwords``); transitions between the languages of neighbouring words are learned with
 them. Forward-backward then gives every word's language in the light of its whole text, so
 code-switched texts are labelled word by word.
@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from shoplytics.llm import subwords
 
 UNKNOWN = "und"
-# At most about so many documents of each language are fitted, and so many words of each.
+# At most about so many documents of each language are fitted, and so many words of each. No fitted
+# document is longer than this, and many languages share the documents fitted in all.
 SAMPLE_DOCS = 300
 SAMPLE_WORDS = 60_000
+SAMPLE_CHARS = 100_000
+SAMPLE_DOCS_IN_ALL = 12_000
 _CHUNK = 64
 
 
 class Model(NamedTuple):
-    """Languages, n-gram weights per language, start weights and transition weights."""
+    """Languages; weights per language of n-grams and of whole words; start and transition weights."""
 
     languages: tuple[str, ...]
     table: np.ndarray
+    lexicon: np.ndarray
     start: np.ndarray
     moves: np.ndarray
 
@@ -106,7 +110,7 @@ def _switching_runs(texts: list[str], labels: np.ndarray, k: int, random: np.ran
         used[language] = len(mine)
         keep.append(mine)
     chosen = np.zeros(len(label), bool)
-    chosen[np.concatenate(keep)] = True
+    chosen[np.concatenate([np.zeros(0, np.int64), *keep])] = True
     picked = shuffled[chosen[shuffled]]
     return words._replace(first=words.first[picked], length=words.length[picked], text=words.text[picked]), label[picked]
 
@@ -115,32 +119,34 @@ def fit(texts: list[str | None], languages: list[str], steps: int = 60, rate: fl
     """Fit by maximum likelihood on texts of one known language each."""
     names = tuple(sorted(set(languages)))
     k = len(names)
-    table, start, moves = np.zeros((subwords.BUCKETS, k)), np.zeros(k), np.zeros((k, k))
+    table, lexicon, start, moves = np.zeros((subwords.BUCKETS, k)), np.zeros((subwords.BUCKETS, k)), np.zeros(k), np.zeros((k, k))
     labels = np.searchsorted(np.array(names), np.array(languages)) if k else np.zeros(0, int)
     words, label = _switching_runs([t or "" for t in texts], labels, k, np.random.default_rng(seed))
     n = len(label)
     if k < 2 or not n:
-        return Model(names, table.astype(np.float32), start, moves)
+        return Model(names, table.astype(np.float32), lexicon.astype(np.float32), start, moves)
     bucket, owner, share = subwords.grams(words)
+    entry = subwords.whole_words(words)
     truth = np.eye(k)[label]
     first = np.arange(n) % _CHUNK == 0
     follows = ~first[1:]
     observed = truth[:-1][follows].T @ truth[1:][follows]
-    moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (table, start, moves)]
+    moments = [[np.zeros_like(x), np.zeros_like(x)] for x in (table, lexicon, start, moves)]
     for step in range(1, steps + 1):
-        scores = np.stack([np.bincount(owner, table[bucket, j] * share, minlength=n) for j in range(k)], axis=1)
+        scores = np.stack([np.bincount(owner, table[bucket, j] * share, minlength=n) for j in range(k)], axis=1) + lexicon[entry]
         local, forward, backward = _both_ways(scores, start, moves, first)
         error = _unit(forward * backward / np.maximum(local, 1e-300)) - truth
         before, after = forward[:-1][follows], backward[1:][follows]
         weight = np.einsum("ti,ij,tj->t", before, np.exp(moves), after)
         expected = (before / weight[:, None]).T @ after * np.exp(moves)
         spread = np.stack([np.bincount(bucket, error[owner, j] * share, minlength=len(table)) for j in range(k)], axis=1)
-        gradients = (spread / n + penalty * table / n, error[first].mean(0), (expected - observed) / n)
-        for x, m, g in zip((table, start, moves), moments, gradients, strict=True):
+        whole = np.stack([np.bincount(entry, error[:, j], minlength=len(lexicon)) for j in range(k)], axis=1)
+        gradients = (spread / n + penalty * table / n, whole / n + penalty * lexicon / n, error[first].mean(0), (expected - observed) / n)
+        for x, m, g in zip((table, lexicon, start, moves), moments, gradients, strict=True):
             m[0] = 0.9 * m[0] + 0.1 * g
             m[1] = 0.99 * m[1] + 0.01 * g**2
             x -= rate * (m[0] / (1 - 0.9**step)) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-7)
-    return Model(names, table.astype(np.float32), start, moves)
+    return Model(names, table.astype(np.float32), lexicon.astype(np.float32), start, moves)
 
 
 def label_texts(texts: list[str | None], model: Model) -> pd.DataFrame:
@@ -157,7 +163,8 @@ def label_texts(texts: list[str | None], model: Model) -> pd.DataFrame:
         if not len(words.first) or not model.languages:
             continue
         first = np.append(True, words.text[1:] != words.text[:-1])
-        p = marginals(subwords.mean_values(words, model.table), model.start, model.moves, first)
+        weights = subwords.mean_values(words, model.table) + model.lexicon[subwords.whole_words(words)]
+        p = marginals(weights, model.start, model.moves, first)
         text = numbers[words.text]
         for j in range(p.shape[1]):
             totals[:, j] += np.bincount(text, p[:, j], minlength=len(texts))
@@ -179,15 +186,15 @@ def label_texts(texts: list[str | None], model: Model) -> pd.DataFrame:
 
 def sample_texts(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tuple[str, str]]:
     """About ``sample_docs`` whole ``(text, lang)`` of each language, chosen by a hash of their id."""
-    known = docs.where("text is not null and lang is not null")
+    known = docs.where("text is not null and lang is not null").where(F.char_length("text") <= SAMPLE_CHARS)
     share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    sizes = known.groupBy("lang").count()
+    each = min(sample_docs, SAMPLE_DOCS_IN_ALL / max(sizes.count(), 1))
     wanted = F.lit(False)
-    n_languages = 0
-    for row in known.groupBy("lang").count().collect():
-        wanted = wanted | ((F.col("lang") == row["lang"]) & (share < sample_docs / row["count"]))
-        n_languages += 1
-    chosen = known.where(wanted).select("doc_id", "text", "lang").limit(2 * sample_docs * max(n_languages, 1))
-    return [(r["text"], r["lang"]) for r in sorted(chosen.collect(), key=lambda r: (r["doc_id"] is None, r["doc_id"]))]
+    for row in sizes.collect():
+        wanted = wanted | ((F.col("lang") == row["lang"]) & (share < each / row["count"]))
+    chosen = known.where(wanted).select("doc_id", "text", "lang").limit(2 * SAMPLE_DOCS_IN_ALL)
+    return [(r["text"], r["lang"]) for r in sorted(chosen.collect(), key=lambda r: (str(r["doc_id"]), r["text"], r["lang"]))]
 
 
 def train(docs: DataFrame) -> Model:

@@ -76,6 +76,20 @@ def _hashes(letters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield n, mixed >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
+def whole_words(words: Words) -> np.ndarray:
+    """A bucket for each word as a whole, whatever its length.
+
+    A word's hash is the sum of its bytes times powers of an odd number, relative to its start.
+    """
+    base = 0x9E3779B97F4A7C15
+    n = len(words.letters) + 1
+    powers, inverse = (np.cumprod(np.full(n, b, np.uint64)) for b in (base, pow(base, -1, 1 << 64)))
+    sums = np.append(np.uint64(0), np.cumsum(words.letters * powers[:-1], dtype=np.uint64))
+    hashes = (sums[words.first + words.length] - sums[words.first]) * inverse[words.first]
+    hashes ^= hashes >> np.uint64(32)
+    return hashes * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - BUCKETS.bit_length() + 1)
+
+
 def _n_grams(length: np.ndarray) -> np.ndarray:
     return sum(np.maximum(length + 3 - n, 0) for n in SIZES)
 

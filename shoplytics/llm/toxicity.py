@@ -12,19 +12,22 @@ first over all of them, then ever more over the words that clean documents lack.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm import subwords
+from shoplytics.llm.samples import labelled_texts
 
 DIMENSIONS = 8
 THRESHOLD = 0.7
-# At most about so many labelled documents of each class are fitted.
+# At most about so many labelled documents of each class are fitted, none of them longer than this.
 SAMPLE_DOCS = 800
+SAMPLE_CHARS = 100_000
 
 
 class Model(NamedTuple):
@@ -43,10 +46,11 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
 
 
 def fit(texts: list[str | None], toxic: list[int], rounds: int = 12, steps: int = 30, rate: float = 0.1, penalty: float = 0.03, seed: int = 0) -> Model:
-    """Fit on whole labelled texts. Without an example of both classes everything is clean."""
+    """Fit on whole labelled texts. Without words or an example of both classes everything is clean."""
     toxic = np.asarray(toxic, bool)
+    all_clean = Model(np.zeros(subwords.BUCKETS, np.float32), 0.0, -10.0)
     if toxic.all() or not toxic.any():
-        return Model(np.zeros(subwords.BUCKETS, np.float32), 0.0, -10.0)
+        return all_clean
     # Distinct words, and which texts have them.
     vocabulary: dict[bytes, int] = {}
     pairs = []
@@ -57,6 +61,8 @@ def fit(texts: list[str | None], toxic: list[int], rounds: int = 12, steps: int
             vocabulary.setdefault(raw[a : a + n], len(vocabulary)) for a, n in zip(w.first.tolist(), w.length.tolist(), strict=True)
         ]
         pairs.append(np.stack([numbers[w.text], np.array(ids, np.int64)], axis=1))
+    if not vocabulary:
+        return all_clean
     doc, word = np.unique(np.concatenate(pairs), axis=0).T
     bucket, owner, share = subwords.grams(subwords.read_words([b" ".join(vocabulary).decode("utf-8", "replace")]))
     n = len(vocabulary)
@@ -120,41 +126,30 @@ def score(texts: list[str | None], model: Model) -> np.ndarray:
     return np.where(np.isfinite(worst), _sigmoid(np.where(np.isfinite(worst), worst, 0) * model.slope + model.bias), 0.0)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> list[tuple[str | None, int]]:
-    """About ``sample_docs`` whole texts of each class, chosen by a hash of their id.
+def train(docs: DataFrame, labels: DataFrame) -> Model:
+    """Fit a model on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
-    ``labels(doc_id, toxic)`` may repeat rows; of differing labels the toxic one counts, and
-    rows without an id or with a label other than 0 and 1 do not. At most twice the sample
-    reaches the driver.
+    A document with both labels is toxic; labels other than 0 and 1 do not count.
     """
-    known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
-    wanted = F.lit(False)
-    for label, n in sizes.items():
-        wanted = wanted | ((F.col("toxic") == label) & (share < sample_docs / n))
-    # The sample is bounded by its parameter, so it goes to the texts and not they to it.
-    chosen = known.where(wanted).limit(4 * sample_docs)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").limit(4 * sample_docs)
-    return [(r["text"], r["toxic"]) for r in sorted(texts.collect(), key=lambda r: r["doc_id"])]
+    sample = labelled_texts(docs, labels, "toxic", 1, SAMPLE_DOCS, SAMPLE_CHARS)
+    return fit([text for text, _ in sample], [toxic for _, toxic in sample])
 
 
-def train(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit a model on a bounded sample of ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``."""
-    sample = labelled_texts(docs, labels)
-    return fit([text for text, _ in sample], [toxic for _, toxic in sample])
+def scorer(model: Model) -> Callable[[Column], Column]:
+    """Gives the toxicity (0 to 1) of a column of whole texts; null texts and those without letters score 0."""
+
+    @F.pandas_udf("double")
+    def scored(texts: pd.Series) -> pd.Series:
+        return pd.Series(score(texts.tolist(), model))
+
+    return scored
 
 
 def with_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to ``docs(text, ...)``.
 
     Reads whole texts only. Null texts and texts without letters score 0; an empty table stays
-    empty. Columns of these names are replaced.
+    empty. Columns of these names are replaced; use ``scorer`` to keep them.
     """
-
-    @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
-        return pd.Series(score(texts.tolist(), model))
-
-    rated = docs.withColumn("score", scored(F.col("text")))
+    rated = docs.withColumn("score", scorer(model)(F.col("text")))
     return rated.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
