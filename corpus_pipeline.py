@@ -20,7 +20,7 @@ from shoplytics.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
     model = jobs.toxicity_model(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.with_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return docs.where(toxicity.scorer(model)(F.col("text")) < toxicity.THRESHOLD)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
