@@ -24,8 +24,9 @@ from shoplytics.session import materialize
 
 MIN_DOCS = 10
 TOP_TERMS = 10
-# Postings of a block, and sources whose accumulators one task fills.
-BLOCK_POSTINGS = 1_000_000
+# Postings of a block: as many as it writes pairs of sources, within these bounds.
+BLOCK_POSTINGS = (100_000, 2_000_000)
+# Sources whose accumulators one task fills.
 STRIPE_SOURCES = 1_000
 # Distinct terms counted in a task before they are passed on.
 HELD_TERMS = 300_000
@@ -180,11 +181,12 @@ def divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_T
     known = docs.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left")
     known = known.na.fill(0, ["total", "terms", "lang_total", "postings"])
     n_sources = F.count("*").over(Window.partitionBy("lang"))
+    smallest, largest = BLOCK_POSTINGS
     groups = materialize(
         known.select(
             "*",
             _share(F.lit(0), F.col("total"), F.col("terms")).alias("zero"),
-            F.ceil((F.col("postings") + 1) / BLOCK_POSTINGS).alias("blocks"),
+            F.ceil((F.col("postings") + 1) / F.least(F.greatest(n_sources * n_sources, F.lit(smallest)), F.lit(largest))).alias("blocks"),
             F.ceil(n_sources / STRIPE_SOURCES).cast("int").alias("stripes"),
         )
     )

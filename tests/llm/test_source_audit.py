@@ -42,7 +42,7 @@ def _expected(rows, min_docs):
 
 
 def test_divergence_matches_sums_over_all_terms(spark, monkeypatch):
-    monkeypatch.setattr(source_audit, "BLOCK_POSTINGS", 15)  # several blocks and stripes
+    monkeypatch.setattr(source_audit, "BLOCK_POSTINGS", (10, 15))  # several blocks and stripes
     monkeypatch.setattr(source_audit, "STRIPE_SOURCES", 3)
     monkeypatch.setattr(source_audit, "HELD_TERMS", 20)
     pick = random.Random(2)
