@@ -22,6 +22,12 @@ def whole_object(text: Column, parsed: Column) -> Column:
     return F.when(F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}")), parsed)
 
 
+def is_json(text: Column) -> Column:
+    """True for any JSON value, whatever the types of its fields."""
+    ends = ~F.startswith(F.ltrim(text), F.lit("{")) | F.endswith(F.rtrim(text, F.lit(" \t\r\n")), F.lit("}"))
+    return F.try_parse_json(text).isNotNull() & ends
+
+
 def parse_object_map(text: Column) -> Column:
     """Decode a JSON object into ``map<string,string>``; null when the text is not an object.
 

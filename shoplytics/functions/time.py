@@ -6,6 +6,7 @@ Arithmetic keeps results independent of the session time zone, which the caller
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def micros_to_hour_minute(us: Column) -> Column:
 
 def validate_day(day: str) -> str:
     """Return ``day`` if it is a real ``yyyy-MM-dd`` calendar date, else raise ``ValueError``."""
-    if not isinstance(day, str) or len(day) != 10:
+    if not isinstance(day, str) or not re.fullmatch(r"\d{4}-\d{2}-\d{2}", day, re.ASCII):
         raise ValueError(f"day must be yyyy-MM-dd, got {day!r}")
     _dt.date.fromisoformat(day)
     return day

@@ -23,8 +23,10 @@ from shoplytics.functions.time import local_micros, micros_to_date, micros_to_ho
 BODY_FIELDS = (
     "type", "mid", "uid", "os", "appid", "area", "ch", "vs", "evid", "pgid", "npgid", "itemid", "ts",
 )
+NUMBER_FIELDS = ("pgid", "npgid", "itemid")
 _CORRUPT = "_corrupt_record"
-BODY_SCHEMA = ", ".join(f"`{f}` string" for f in BODY_FIELDS) + f", `{_CORRUPT}` string"
+# Numbers are read as variants, which tell a JSON number from a quoted one.
+BODY_SCHEMA = ", ".join(f"`{f}` {'variant' if f in NUMBER_FIELDS else 'string'}" for f in BODY_FIELDS) + f", `{_CORRUPT}` string"
 
 # Columns of the DAU table, in order.
 DAU_COLUMNS = (
@@ -34,12 +36,13 @@ DAU_COLUMNS = (
 
 
 def decode_body(body: Column) -> Column:
-    """Struct of the body's known keys as strings; null or with the raw text when it is not JSON."""
+    """Struct of the body's known keys; null or with the raw text when it is not JSON."""
     return whole_object(body, F.from_json(body, BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, **STRICT}))
 
 
 def _int_field(value: Column) -> Column:
-    return F.when(is_int_text(value), value.try_cast("int"))
+    """A JSON number without a fraction; null for anything else and for text that looks like one."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
 def decode_logs(raw: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -10,30 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import STRICT, parse_once, whole_object
+from shoplytics.functions.json import STRICT, is_int_text, is_json, parse_once, whole_object
 from shoplytics.functions.time import micros_to_date
 from shoplytics.operators.orders import ORDER_FIELDS
 
 _IMAGE = "array<struct<name:string,value:string>>"
 ENTRY_SCHEMA = (
     "entry_type string, database_name string, table_name string, event_type string, "
-    f"execute_time bigint, rows array<struct<before:{_IMAGE},after:{_IMAGE}>>, _corrupt_record string"
+    f"execute_time string, rows array<struct<before:{_IMAGE},after:{_IMAGE}>>, _corrupt_record string"
 )
 # Order columns in change images, snake_case as stored.
 CAPTURE_COLUMNS = tuple(f for f in ORDER_FIELDS if f != "total_amount") + ("total_amount",)
 
 
 def decode_entries(log: DataFrame) -> DataFrame:
-    """Decode every entry: ``entry_seq, received_at, decodable`` and the envelope fields."""
+    """Decode every entry: ``entry_seq, received_at, decodable`` and the envelope fields.
+
+    Any valid JSON is decodable; a field of another type than declared is null. The execution
+    time may be a number or digits in quotes.
+    """
     e = F.from_json(F.col("entry"), ENTRY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT})
     decoded = parse_once(log, whole_object(F.col("entry"), e), "_e", ["entry_seq", "received_at", "entry"])
-    ok = F.col("_e").isNotNull() & F.col("_e._corrupt_record").isNull()
+    as_declared = F.col("_e").isNotNull() & F.col("_e._corrupt_record").isNull()
+    # Only entries that did not fit the schema are read again, to tell odd ones from broken ones.
+    ok = as_declared | F.when(~as_declared, is_json(F.col("entry")))
+    time = F.col("_e.execute_time")
     return decoded.select(
         "entry_seq",
         "received_at",
         "entry",
         ok.alias("decodable"),
-        *[F.col(f"_e.{c}").alias(c) for c in ("entry_type", "database_name", "table_name", "event_type", "execute_time", "rows")],
+        *[F.col(f"_e.{c}").alias(c) for c in ("entry_type", "database_name", "table_name", "event_type", "rows")],
+        F.when(is_int_text(time), time.try_cast("bigint")).alias("execute_time"),
     )
 
 

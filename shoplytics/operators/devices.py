@@ -243,7 +243,8 @@ def log_rejects(logs: DataFrame) -> DataFrame:
 
 def log_arrival_delay(logs: DataFrame) -> DataFrame:
     """``(received_date, bucket, logs)``: how late bodies with a client ``ts`` arrive."""
-    delay_s = (F.unix_micros("received_at") - F.col("ts_ms") * F.lit(1000)) / F.lit(1_000_000.0)
+    # In milliseconds, as a client's time may be too large to be given in microseconds.
+    delay_s = (F.unix_micros("received_at") / F.lit(1000.0) - F.col("ts_ms")) / F.lit(1000.0)
     bucket = (
         F.when(delay_s < 0, "early")
         .when(delay_s < 60, "under_1m")

@@ -29,9 +29,9 @@ fields AS (
          obj->>'$.type' AS log_type, obj->>'$.mid' AS mid, obj->>'$.uid' AS uid,
          obj->>'$.os' AS os, obj->>'$.appid' AS appid, obj->>'$.area' AS area,
          obj->>'$.ch' AS ch, obj->>'$.vs' AS vs, obj->>'$.evid' AS evid,
-         CASE WHEN regexp_full_match(obj->>'$.pgid', '-?[0-9]+') THEN TRY_CAST(obj->>'$.pgid' AS INTEGER) END AS pgid,
-         CASE WHEN regexp_full_match(obj->>'$.npgid', '-?[0-9]+') THEN TRY_CAST(obj->>'$.npgid' AS INTEGER) END AS npgid,
-         CASE WHEN regexp_full_match(obj->>'$.itemid', '-?[0-9]+') THEN TRY_CAST(obj->>'$.itemid' AS INTEGER) END AS itemid,
+         CASE WHEN json_type(obj, '$.pgid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(obj->>'$.pgid' AS INTEGER) END AS pgid,
+         CASE WHEN json_type(obj, '$.npgid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(obj->>'$.npgid' AS INTEGER) END AS npgid,
+         CASE WHEN json_type(obj, '$.itemid') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(obj->>'$.itemid' AS INTEGER) END AS itemid,
          CASE WHEN regexp_full_match(obj->>'$.ts', '-?[0-9]+') THEN TRY_CAST(obj->>'$.ts' AS BIGINT) END AS ts_ms
   FROM decoded),
 timed AS (SELECT *, COALESCE(ts_ms * 1000, epoch_us(received_at)) AS event_us FROM fields),

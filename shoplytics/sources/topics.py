@@ -21,11 +21,12 @@ def log_records(raw: DataFrame) -> DataFrame:
     """Collector bodies that are JSON objects as records of the topics ``startup`` and ``event``.
 
     Each value is the client's object with ``createTime`` set to the time of receipt in epoch
-    milliseconds; other members keep their values and types.
+    milliseconds; other members keep their values and types. Of a repeated member the last counts.
     """
-    received = F.create_map(F.lit("createTime"), F.unix_millis("received_at").cast("variant"))
-    members = F.from_json("body", "map<string,variant>", STRICT)
-    sent = F.map_filter(members, lambda name, _: name != F.lit("createTime"))
+    received = F.struct(F.lit("createTime").alias("key"), F.unix_millis("received_at").cast("variant").alias("value"))
+    members = F.array_append(F.map_entries(F.from_json("body", "map<string,variant>", STRICT)), received)
+    names = F.transform(members, lambda m: m["key"])
+    last = F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
     return (
         routed_bodies(raw)
         .where(F.col("route") != F.lit("reject"))
@@ -34,7 +35,7 @@ def log_records(raw: DataFrame) -> DataFrame:
             F.col("log_seq").alias("source_seq"),
             F.lit(0).alias("row_no"),
             F.lit(None).cast("string").alias("key"),
-            F.to_json(F.map_concat(sent, received)).alias("value"),
+            F.to_json(F.map_from_entries(last)).alias("value"),
         )
     )
 
