@@ -193,18 +193,20 @@ def collector_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     root = _out(spark, "collector", out_dir)
     source = stream_table(spark, data_dir, "app_log_raw")
     _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW)])
-    return archive.read_archive(spark, f"{root}/out")
+    return archive.read_archive(spark, f"{root}/out").drop("batch_id")
 
 
 def archive_compact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let the collector store its backlog over many batches, merge their files, read the archive."""
     root = _out(spark, "archive_compact", out_dir)
+    stored = archive.LogArchive(spark, f"{root}/out")
 
     def collect(source: DataFrame) -> None:
-        _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW)])
+        _await([stream_activity.start_collector(source, f"{root}/out", f"{root}/checkpoints", AVAILABLE_NOW, stored)])
 
-    replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", collect)
-    archive.compact_archive(spark, f"{root}/out")
+    replay(read_table(spark, data_dir, "app_log_raw"), "log_seq", f"{root}/landing", collect)
+    stored.compact()
+    stored.remove_replaced()  # nobody has read them
     return archive.read_archive(spark, f"{root}/out").select("log_seq", "received_at", "received_date", "body")
 
 
@@ -244,7 +246,7 @@ def stream_dedup_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
         query.awaitTermination()
         stream_activity.store_dau_audit(query, spark, f"{root}/audit")
 
-    replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", count_devices)
+    replay(read_table(spark, data_dir, "app_log_raw"), "log_seq", f"{root}/landing", count_devices)
     counts = sinks.read_if_written(spark, f"{root}/audit", stream_activity.DAU_AUDIT_SCHEMA)
     return counts.select("batch_id", "first_seq", "last_seq", "launches_read", "rows_written", "launches_late")
 
@@ -282,7 +284,7 @@ def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if files_per_batch:
         count_late(stream_table(spark, data_dir, "app_log_raw", files_per_batch), behind=1)
     else:
-        replay(spark, data_dir, "app_log_raw", "log_seq", f"{root}/landing", count_late)
+        replay(read_table(spark, data_dir, "app_log_raw"), "log_seq", f"{root}/landing", count_late)
     schema = "log_date string, late_rows bigint, batch_id bigint"
     counts = sinks.read_if_written(spark, f"{root}/audit/late", schema)
     if counts is None:  # no batch had a late launch

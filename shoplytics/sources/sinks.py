@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,29 +60,60 @@ def append_rows(df: DataFrame, path: str, partition_by: str) -> None:
     df.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The table at ``path``, or None if nothing has been written there. Other errors are raised."""
+def read_if_written(spark: SparkSession, path: str, schema: str, table: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there. Other errors are raised.
+
+    If ``path`` is a part of a partitioned table, ``table`` is where that one starts.
+    """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).option("basePath", table or path).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
 
-def unwritten_rows(batch: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
-    """The rows of a micro-batch whose ``key`` no other batch has written to ``path``.
+def day_folder(path: str, day_column: str, *days: str | None) -> str:
+    """The folders of some days in a table partitioned by ``day_column`` first, as one path pattern."""
+    names = ",".join("__HIVE_DEFAULT_PARTITION__" if day is None else day for day in days)
+    return f"{path}/{day_column}={{{names}}}" if len(days) > 1 else f"{path}/{day_column}={names}"
+
+
+def read_days(spark: SparkSession, path: str, schema: str, day_column: str, days: list[str | None]) -> DataFrame | None:
+    """The rows of ``days`` in the table at ``path``, None if there are none. No other day's folder is looked into."""
+    if not days:
+        return None
+    return read_if_written(spark, day_folder(path, day_column, *days), schema, path)
+
+
+def unwritten(batch: DataFrame, keys: list[str], day_column: str, read: Callable[[list[str | None]], DataFrame | None]) -> DataFrame:
+    """The rows of a micro-batch that are not among those that ``read`` gives for the batch's days.
 
-    Repeats within the batch are dropped too. Only the batch's range of keys is read back. Rows
-    of an earlier attempt at the same batch do not count, as the replay overwrites them.
+    Rows equal in ``keys`` are copies of each other and so of one day. Repeats within the batch are
+    dropped too. Of the days read, only the batch's range of the last key is compared.
     """
-    unique = batch.dropDuplicates([key])
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    written = read_if_written(batch.sparkSession, path, f"{key} bigint, batch_id bigint")
-    if written is None or low is None:
+    unique, last = batch.dropDuplicates(keys), keys[-1]
+    spans = batch.groupBy(day_column).agg(F.min(last).alias("low"), F.max(last).alias("high")).collect()
+    written = read([s[day_column] for s in spans])
+    if written is None:
         return unique
-    others = written.where(F.col(key).between(low, high) & (F.col("batch_id") != batch_id))
-    return unique.join(others.select(key), key, "left_anti")
+    others = written.where(F.col(last).between(min(s["low"] for s in spans), max(s["high"] for s in spans)))
+    return unique.join(others.select(keys), keys, "left_anti")
+
+
+def unwritten_rows(batch: DataFrame, batch_id: int, path: str, keys: list[str], day_column: str) -> DataFrame:
+    """The rows of a micro-batch that no other batch has written to the table at ``path``.
+
+    The table is partitioned by ``day_column``. Rows of an earlier attempt at the same batch do not
+    count, as the replay overwrites them.
+    """
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in batch.select(*keys, day_column).schema)
+
+    def read(days: list[str | None]) -> DataFrame | None:
+        written = read_days(batch.sparkSession, path, f"{schema}, batch_id bigint", day_column, days)
+        return written and written.where(F.col("batch_id") != batch_id)
+
+    return unwritten(batch, keys, day_column, read)
 
 
 def write_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:

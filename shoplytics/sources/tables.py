@@ -67,17 +67,13 @@ def stream_table(
     return reader.parquet(path)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, name: str, key: str, landing: str, consume: Callable[[DataFrame], None],
-    batches: int = 4,
-) -> None:
+def replay(table: DataFrame, key: str, landing: str, consume: Callable[[DataFrame], None], batches: int = 4) -> None:
     """Replay a stored table as a stream in the order of ``key``, in ``batches`` or more parts.
 
     Each part lands in ``landing`` before ``consume`` gets the stream over that folder, which it runs
     until all is read; its checkpoint makes it go on where it stopped. Rows equal in ``key`` stay
     together.
     """
-    table = read_table(spark, data_dir, name)
     parts = max(batches, -(-table.count() // REPLAY_ROWS))
     cuts = table.agg(F.percentile_approx(key, [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or []
     bounds = [None, *sorted(set(cuts)), None]
@@ -85,4 +81,4 @@ def replay(
         part = table if low is None else table.where(F.col(key) > F.lit(low))
         part = part if high is None else part.where(F.col(key) <= F.lit(high))
         part.write.mode("append").parquet(landing)
-        consume(spark.readStream.schema(SCHEMAS[name]).parquet(landing))
+        consume(table.sparkSession.readStream.schema(table.schema).parquet(landing))

@@ -6,7 +6,7 @@ connector on the cluster; making the records does not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.json import STRICT
@@ -15,6 +15,9 @@ from shoplytics.streaming.activity import routed_bodies
 
 RECORD_SCHEMA = "source_seq bigint, row_no int, key string, value string, topic string"
 ORDER_TOPIC = "order"
+# Most records that a stream takes from the broker at once.
+RECORDS_PER_BATCH = 10_000_000
+PARTITION_BITS = 14  # room for 16,384 partitions beside an offset
 
 
 def log_records(raw: DataFrame) -> DataFrame:
@@ -56,8 +59,40 @@ def send(records: DataFrame, servers: str) -> None:
     records.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
 
 
-def read_topic(spark: SparkSession, servers: str, topic: str, stream: bool = False) -> DataFrame:
-    """``(partition, offset, published_at, value)`` of a broker's topic, as a table or a stream."""
+def read_topic(
+    spark: SparkSession,
+    servers: str,
+    topics: str,
+    stream: bool = False,
+    start: str | None = None,
+    records_per_batch: int = RECORDS_PER_BATCH,
+) -> DataFrame:
+    """``(topic, partition, offset, published_at, value)`` of a broker's topics (``a,b,...``).
+
+    A stream starts at the latest offsets and a table at the earliest, unless ``start`` says
+    otherwise: ``latest``, ``earliest`` or offsets as the connector writes them. A restarted stream goes
+    on from its checkpoint, in batches of at most ``records_per_batch``.
+    """
     reader = (spark.readStream if stream else spark.read).format("kafka").option("kafka.bootstrap.servers", servers)
-    rows = reader.option("subscribe", topic).option("startingOffsets", "earliest").load()
-    return rows.select("partition", "offset", F.col("timestamp").alias("published_at"), F.col("value").cast("string"))
+    reader = reader.option("subscribe", topics).option("startingOffsets", start or ("latest" if stream else "earliest"))
+    if stream:
+        reader = reader.option("maxOffsetsPerTrigger", records_per_batch)
+    return reader.load().select(
+        "topic", "partition", "offset", F.col("timestamp").alias("published_at"), F.col("value").cast("string").alias("value")
+    )
+
+
+def _position(records: DataFrame) -> Column:
+    """One number for a record's partition and offset. It grows with the offset, so records read together
+    have numbers close together."""
+    return F.shiftleft("offset", PARTITION_BITS).bitwiseOR(F.col("partition").cast("bigint"))
+
+
+def as_logs(records: DataFrame) -> DataFrame:
+    """Records of one topic of collector bodies in the shape of the collector's table, for its streams."""
+    return records.select(_position(records).alias("log_seq"), F.col("published_at").alias("received_at"), F.col("value").alias("body"))
+
+
+def as_order_messages(records: DataFrame) -> DataFrame:
+    """Records of the order topic in the shape of the order messages, for the order streams."""
+    return records.select(_position(records).alias("msg_seq"), F.col("published_at").alias("topic_ts"), "value")

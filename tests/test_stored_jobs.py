@@ -94,25 +94,28 @@ def test_the_audit_adds_up_to_the_stream_it_describes(spark, scratch):
 
 def test_compaction_keeps_every_body_and_the_collector_goes_on(spark, scratch):
     out = f"{scratch}/out"
+    stored = archive.LogArchive(spark, out)
 
     def collect(*seqs: int) -> None:
         rows = [(i, f"2024-03-0{1 + i % 2} 10:00:00", body(n=i)) for i in seqs]
         logs(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
         source = spark.readStream.schema(logs(spark, []).schema).parquet(f"{scratch}/landing")
-        start_collector(source, out, f"{scratch}/checkpoints", {"availableNow": True}).awaitTermination()
+        start_collector(source, out, f"{scratch}/checkpoints", {"availableNow": True}, stored).awaitTermination()
 
     def bodies() -> list[int]:
         return sorted(r.log_seq for r in archive.read_archive(spark, out).collect())
 
     for i in range(0, 8, 2):
         collect(i, i + 1)
-    assert archive.compact_archive(spark, out) == 2 and bodies() == list(range(8))
-    assert archive.compact_archive(spark, out) is None and bodies() == list(range(8))
-    assert len(glob.glob(f"{out}/archive_compacted/received_date=2024-03-01/*/*.parquet")) == 1
+    assert stored.compact() == 2 and bodies() == list(range(8))
+    assert stored.compact() is None and bodies() == list(range(8))
+    day = "received_date=2024-03-01"
+    assert len(glob.glob(f"{out}/archive_compacted/{day}/*/*.parquet")) == 1
+    assert len(glob.glob(f"{out}/archive/{day}/*/*.parquet")) == 1  # the newest batch; the merged ones are gone
     collect(3, 8, 9)  # 3 is a late copy
     # A run that stops before its entry in the log leaves files that no reader takes.
     spark.createDataFrame([(99, "2024-03-01", 3)], "log_seq bigint, received_date string, last_batch bigint").write.mode(
         "append"
     ).partitionBy("received_date", "last_batch").parquet(f"{out}/archive_compacted")
     assert bodies() == list(range(10))
-    assert archive.compact_archive(spark, out) == 3 and bodies() == list(range(10))
+    assert stored.compact() == 3 and bodies() == list(range(10))
