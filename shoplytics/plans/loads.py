@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros, validate_day
-from shoplytics.operators import activity, cdc, journeys, orders, sales
+from shoplytics.operators import activity, cdc, device_bitmaps, journeys, orders, sales
 from shoplytics.plans.common import DEFAULT_CUT, launch_rows
-from shoplytics.session import scratch_path
+from shoplytics.session import materialize, scratch_path
 from shoplytics.sources import sinks, topics
 from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table
 from shoplytics.streaming import activity as stream_activity
@@ -119,6 +119,42 @@ def sale_export(
     return sinks.read_serving(spark, table, "sales").where(F.col("dt") == F.lit(day)).select(*cols)
 
 
+def _day_digests(rows: DataFrame) -> DataFrame:
+    """``(dt, digest)``: each day's number of rows and two sums of row hashes, whatever the rows' order.
+
+    A null is hashed as one, so that it does not stand for the value beside it."""
+    columns = [c for c in sales.SALE_COLUMNS if c != "dt"]
+    nulls = F.concat(*(F.isnull(c).cast("int").cast("string") for c in columns))
+    sums = (F.sum(F.xxhash64(F.lit(seed), nulls, *columns).cast("decimal(20,0)")) for seed in (1, 2))
+    return rows.groupBy("dt").agg(F.struct(F.count("*").alias("rows"), *(s.alias(f"hash{i}") for i, s in enumerate(sums))).alias("digest"))
+
+
+def sync_sale_export(sale_table: DataFrame, table: str) -> DataFrame:
+    """Make the exported sale table equal the warehouse's sales again, day by day.
+
+    Returns ``(dt, status, rows_before, rows_after)`` for each day in either, with status ``new``,
+    ``gone``, ``changed`` or ``same``. Only days that differ are written, so a second run writes none.
+    """
+    spark = sale_table.sparkSession
+    typed = sales.typed_sales(sale_table)
+    exported = sinks.read_if_written(spark, table, sinks.SALE_TABLE_SCHEMA)
+    exported = typed.limit(0) if exported is None else exported
+    before = _day_digests(exported).withColumnRenamed("digest", "before")
+    both = before.join(_day_digests(typed).withColumnRenamed("digest", "after"), "dt", "full")
+    status = (
+        F.when(F.isnull("before"), "new").when(F.isnull("after"), "gone").when(F.col("before") == F.col("after"), "same").otherwise("changed")
+    )
+    n_rows = (F.coalesce(f"{c}.rows", F.lit(0)).alias(f"rows_{c}") for c in ("before", "after"))
+    report = materialize(both.select("dt", status.alias("status"), *n_rows))
+    days = {r.dt: r.status for r in report.where("status <> 'same'").collect()}
+    if outdated := [day for day, s in days.items() if s != "gone"]:
+        sinks.replace_partitions(sales.with_tokens(typed.where(F.col("dt").isin(outdated))), table, "dt")
+    for day in (day for day, s in days.items() if s == "gone"):
+        empty = sales.with_tokens(typed).drop("dt").limit(0)
+        empty.write.mode("overwrite").parquet(sinks.day_folder(table, "dt", day))
+    return report
+
+
 def load_sale_warehouse(sale_rows: DataFrame, name: str, location: str) -> None:
     """Load sale rows as they are into catalog table ``name``, replacing only the days they hold.
 
@@ -145,6 +181,13 @@ def sale_warehouse_load(
     return spark.table(table)
 
 
+def active_devices_by_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store each day's devices as a bitmap and count the devices of every range of days from them."""
+    root = _out(spark, "device_bitmaps", out_dir)
+    device_bitmaps.add_launches(launch_rows(spark, data_dir), root)
+    return device_bitmaps.active_devices_by_range(spark, root)
+
+
 def order_channel_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each order with its buyer's last launch before it; also writes revenue per day and channel."""
     root = _out(spark, "order_channels", out_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import classify, sales
+from shoplytics.operators import classify, sales, words
 from shoplytics.plans.common import DEFAULT_DAY, DEFAULT_FACET, DEFAULT_KEYWORD, DEFAULT_TOP_N
 from shoplytics.sources.tables import read_table
 
@@ -160,3 +160,8 @@ def gender_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_bought(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """For each product, the other products that most of its buyers bought as well."""
     return sales.also_bought(_sales(spark, data_dir), n)
+
+
+def product_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of each product's names, Chinese words learned from the names themselves."""
+    return words.product_words(_sales(spark, data_dir))
