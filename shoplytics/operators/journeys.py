@@ -1,6 +1,6 @@
-"""What people do over time: app sessions, and the launch that led to an order.
+"""What people do over time: sessions, launches that led to orders, abandoned carts, cohorts' revenue.
 
-One device or user may send a large share of all rows. Both operators first reduce rows to at
+One device or user may send a large share of all rows. All operators first reduce rows to at
 most a few per key and slice of time, with map-side combining, so what one task has to order
 grows with the time covered and not with the number of rows.
 """
@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplytics.functions.time import MICROS_PER_DAY, cut_micros
+from shoplytics.functions.values import MONEY_SUM
 from shoplytics.operators import orders
+from shoplytics.operators.activity import earliest_per_key
 from shoplytics.session import materialize
 
 _SECOND = 1_000_000
@@ -106,3 +109,70 @@ def channel_revenue(attributed: DataFrame) -> DataFrame:
     return attributed.groupBy(shop_day.cast("string").alias("create_date"), "ch").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("total_amount")
     )
+
+
+def _by_buyer_and_day(bought: DataFrame) -> DataFrame:
+    return bought.groupBy("user_id", F.floor(F.col("at") / F.lit(MICROS_PER_DAY)).alias("_day"))
+
+
+def abandoned_carts(logs: DataFrame, messages: DataFrame, now: str) -> DataFrame:
+    """``(uid, itemid, adds, last_added)`` of items put in the cart after which nothing was ordered for a day.
+
+    ``logs`` are decoded collector bodies. Only adds up to ``now`` (UTC) count, and only items last
+    added at least 24 hours before it are listed. Orders don't name their items, so any valid order of the
+    user from the last add to 24 hours later clears an item.
+    """
+    now_us = cut_micros(now)
+    is_add = F.col("is_object") & (F.col("log_type") == F.lit("event")) & (F.col("evid") == F.lit("addCart"))
+    added = logs.where(is_add & F.col("uid").isNotNull() & F.col("itemid").isNotNull() & (F.col("event_us") <= now_us))
+    carts = added.groupBy("uid", "itemid").agg(F.count_distinct("log_seq").alias("adds"), F.max("event_us").alias("_last"))
+    carts = carts.where(F.col("_last") <= now_us - MICROS_PER_DAY).withColumn("_day", F.floor(F.col("_last") / F.lit(MICROS_PER_DAY)))
+    valid = orders.valid_orders(messages, ("id", "create_time", "user_id"))
+    bought = valid.select("user_id", F.unix_micros(orders.order_instant(F.col("create_time"))).alias("at")).where("at is not null")
+    # 24 hours end on the next day: an order clears the item if it is that day's last one and not before
+    # the add, or the next day's first one and not too late. So one row per buyer and day is enough.
+    spans = _by_buyer_and_day(bought).agg(F.min("at").alias("_first_order"), F.max("at").alias("_last_order"))
+    same = spans.select(F.col("user_id").alias("uid"), "_day", "_last_order")
+    following = spans.select(F.col("user_id").alias("uid"), (F.col("_day") - 1).alias("_day"), "_first_order")
+    both = carts.join(same, ["uid", "_day"], "left").join(following, ["uid", "_day"], "left")
+    same_day = F.coalesce(F.col("_last_order") >= F.col("_last"), F.lit(False))
+    next_day = F.coalesce(F.col("_first_order") <= F.col("_last") + F.lit(MICROS_PER_DAY), F.lit(False))
+    return both.where(~same_day & ~next_day).select(
+        "uid", "itemid", "adds", F.timestamp_micros("_last").alias("last_added")
+    )
+
+
+def cohort_lifetime_value(launches: DataFrame, messages: DataFrame, days: int = 7) -> DataFrame:
+    """Revenue that each cohort of new users has brought by each day after their first launch.
+
+    A cohort are the users whose first launch falls on ``cohort_date`` (UTC) and came from channel
+    ``ch``. Returns ``cohort_date, ch, day_offset, users, buyers, revenue, revenue_per_user`` for each
+    ``day_offset`` from 0 to ``days``. An order id published again counts once, as first published.
+    """
+    users = earliest_per_key(launches.where(F.col("uid").isNotNull()), ["uid"], ["log_date", "ch"]).select("uid", "log_date", "ch")
+    valid = orders.valid_orders(messages, ("id", "create_time", "user_id", "total_amount"))
+    bought = F.struct("msg_seq", "user_id", F.unix_micros(orders.order_instant(F.col("create_time"))).alias("at"), "amount")
+    once = valid.groupBy("id").agg(F.min(bought).alias("o")).select("o.*").where("at is not null")
+    daily = _by_buyer_and_day(once).agg(F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"))
+    offset = F.col("_day") - F.unix_date(F.col("log_date").cast("date"))
+    spent = users.join(daily, F.col("uid") == F.col("user_id")).withColumn("offset", offset).where(F.col("offset").between(0, days))
+    offsets = range(days + 1)
+    per_user = spent.groupBy("uid").agg(
+        F.min("offset").alias("first"), *(F.sum(F.when(F.col("offset") <= k, F.col("amount"))).alias(f"by_{k}") for k in offsets)
+    )
+    by_day = F.array(
+        *(
+            F.struct(
+                F.lit(k).alias("day_offset"),
+                F.count_if(F.col("first") <= k).alias("buyers"),
+                F.coalesce(F.sum(f"by_{k}"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
+            )
+            for k in offsets
+        )
+    )
+    cohorts = users.join(per_user, "uid", "left").groupBy(F.col("log_date").alias("cohort_date"), "ch")
+    sums = cohorts.agg(F.count("*").alias("users"), by_day.alias("_days")).select("cohort_date", "ch", "users", F.inline("_days"))
+    return sums.select(
+        *("cohort_date", "ch", "day_offset", "users", "buyers", "revenue"),
+        (F.col("revenue").cast("double") / F.col("users")).alias("revenue_per_user"),
+    )

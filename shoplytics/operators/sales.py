@@ -411,3 +411,34 @@ def also_bought(sales: DataFrame, n: int = 5, block: int = 200) -> DataFrame:
     return top.join(totals, "sku_id").select(
         "sku_id", "rank", "other_sku_id", "buyers", (F.col("buyers") / F.col("_all")).alias("share")
     )
+
+
+def sku_demand_forecast(sales: DataFrame, days: int = 7, memory: float = 0.9) -> DataFrame:
+    """Units of each product expected on the next day, and on each of the last ``days`` days as they
+    would have been forecast then: ``dt, sku_id, forecast, units``.
+
+    The forecast is the mean of the product's units on all days since its first row, days without a
+    sale included, where each day weighs ``memory`` times as much as the one after it. Only days before
+    ``dt`` enter it. ``units`` is what was sold, null for the coming day. A product has a row from the
+    day after its first one on; a table without rows gives none.
+    """
+    day = F.unix_date(F.col("dt").cast("date"))
+    sold = materialize(sales.groupBy("sku_id", day.alias("day")).agg(F.coalesce(F.sum("sku_num"), F.lit(0)).alias("units")))
+    last = sold.agg(F.max("day")).first()[0]
+    if last is None:
+        return sold.select(F.lit("").alias("dt"), "sku_id", F.lit(0.0).alias("forecast"), "units")
+    targets = F.sequence(F.greatest(F.col("day") + 1, F.lit(last - days + 1)), F.lit(last + 1))
+    past = sold.select("sku_id", "day", "units", F.explode(targets).alias("target"))
+    sums = past.groupBy("sku_id", "target").agg(
+        F.sum(F.col("units") * F.pow(F.lit(memory), F.col("target") - F.col("day") - 1)).alias("weighted"),
+        (F.col("target") - F.min("day")).alias("age"),
+    )
+    weights = (1 - F.pow(F.lit(memory), F.col("age"))) / (1 - memory)
+    actual = sold.withColumnRenamed("day", "target")
+    units = F.when(F.col("target") <= last, F.coalesce("units", F.lit(0)))
+    return sums.join(actual, ["sku_id", "target"], "left").select(
+        F.date_from_unix_date("target").cast("string").alias("dt"),
+        "sku_id",
+        F.greatest(F.col("weighted") / weights, F.lit(0.0)).alias("forecast"),
+        units.alias("units"),
+    )

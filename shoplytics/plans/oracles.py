@@ -572,7 +572,37 @@ WHERE l.received_at >= {_CUT_TS} AND NOT EXISTS (SELECT 1 FROM old o WHERE o.log
 
 SALE_PROJECT_SQL = f"""SELECT {_TYPED} FROM sale_daycount"""
 
+ACTIVE_DEVICES_BY_RANGE_SQL = f"""WITH {_LOGS},
+d AS (SELECT DISTINCT log_date, mid FROM launches), days AS (SELECT DISTINCT log_date FROM d)
+SELECT a.log_date AS from_date, b.log_date AS to_date, count(DISTINCT d.mid) AS devices
+FROM days a JOIN days b ON a.log_date <= b.log_date JOIN d ON d.log_date BETWEEN a.log_date AND b.log_date GROUP BY 1, 2"""
+
+ABANDONED_CARTS_SQL = f"""WITH {_LOGS}, {_ORDERS},
+c AS (SELECT uid, itemid, count(*) AS adds, max(event_us) AS t FROM parts
+      WHERE is_object AND log_type = 'event' AND evid = 'addCart' AND uid IS NOT NULL AND itemid IS NOT NULL
+        AND event_time <= TIMESTAMP '2024-03-14' GROUP BY 1, 2),
+o AS (SELECT user_id, CAST(({_SHOP_SECONDS}) * 1000000 AS BIGINT) AS t FROM valid)
+SELECT uid, itemid, adds, make_timestamp(t) AS last_added FROM c
+WHERE t <= epoch_us(TIMESTAMP '2024-03-13')
+  AND NOT EXISTS (SELECT 1 FROM o WHERE o.user_id = c.uid AND o.t BETWEEN c.t AND c.t + 86400000000)"""
+
+COHORT_LIFETIME_VALUE_SQL = f"""WITH {_LOGS}, {_ORDERS},
+u AS (SELECT uid, CAST(log_date AS DATE) AS c, ch FROM launches WHERE uid IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY uid ORDER BY event_us, log_seq) = 1),
+o AS (SELECT user_id, COALESCE(amount, 0) AS amount,
+             CAST(make_timestamp(CAST(({_SHOP_SECONDS}) * 1000000 AS BIGINT)) AS DATE) AS day
+      FROM valid QUALIFY row_number() OVER (PARTITION BY id ORDER BY msg_seq) = 1),
+k AS (SELECT c, ch, k, count(*) AS users FROM u, range(8) r(k) GROUP BY ALL),
+s AS (SELECT c, ch, k, count(DISTINCT uid) AS buyers, sum(amount) AS revenue
+      FROM u JOIN o ON user_id = uid JOIN range(8) r(k) ON day BETWEEN c AND c + CAST(k AS INTEGER) GROUP BY ALL)
+SELECT CAST(k.c AS VARCHAR) AS cohort_date, k.ch, CAST(k.k AS INTEGER) AS day_offset, users, COALESCE(buyers, 0) AS buyers,
+       CAST(COALESCE(revenue, 0) AS DECIMAL(20, 2)) AS revenue, CAST(COALESCE(revenue, 0) AS DOUBLE) / users AS revenue_per_user
+FROM k LEFT JOIN s ON s.c = k.c AND s.k = k.k AND s.ch IS NOT DISTINCT FROM k.ch"""
+
 ORACLE_SQL = {
+    "active_devices_by_range": ACTIVE_DEVICES_BY_RANGE_SQL,
+    "abandoned_carts": ABANDONED_CARTS_SQL,
+    "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
     "dau_total": DAU_TOTAL_SQL,
     "dau_total_excluding": DAU_TOTAL_EXCLUDING_SQL,
     "dau_hourly": DAU_HOURLY_SQL,

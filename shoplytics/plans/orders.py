@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.operators import activity, cdc, dashboard, devices, orders
-from shoplytics.plans.common import DEFAULT_DAY, launch_rows
+from shoplytics.operators import activity, cdc, dashboard, devices, journeys, orders
+from shoplytics.plans.common import DEFAULT_DAY, launch_rows, raw_logs
 from shoplytics.sources.tables import read_table
 
 
@@ -128,3 +128,14 @@ def event_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, app users who launched, clicked an item, added to cart and ordered."""
     logs = activity.decode_logs(read_table(spark, data_dir, "app_log_raw"), orders.SHOP_ZONE)
     return dashboard.event_funnel_daily(logs, _messages(spark, data_dir))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str, now: str = "2024-03-14 00:00:00") -> DataFrame:
+    """Items that users put in the cart without ordering anything within a day, as of ``now``."""
+    logs = activity.decode_logs(raw_logs(spark, data_dir).where(activity.may_hold(F.col("body"), "addCart")))
+    return journeys.abandoned_carts(logs, _messages(spark, data_dir), now)
+
+
+def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per cohort of new users and install channel by each day after their first launch."""
+    return journeys.cohort_lifetime_value(launch_rows(spark, data_dir), _messages(spark, data_dir))

@@ -165,3 +165,8 @@ def also_bought(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 def product_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each product's names, Chinese words learned from the names themselves."""
     return words.product_words(_sales(spark, data_dir))
+
+
+def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of each product expected tomorrow, with a week of past forecasts to judge them by."""
+    return sales.sku_demand_forecast(_sales(spark, data_dir))
