@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.session import materialize
 
+FIRST_ROWS = 10_000  # pages that end by here are found without numbering all rows
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition index in the low 33 bits
 
 
@@ -53,11 +54,14 @@ def with_global_position(
 def page(df: DataFrame, order: list[Column], offset: int, size: int, name: str = "pos", start: int = 1) -> DataFrame:
     """Rows ``offset .. offset + size - 1`` in ``order``, with their position.
 
-    All rows are numbered where they are and the wanted range is kept, so the last page costs
-    what the first one does and no task gathers the rows before it.
+    Near the start, only the rows up to the page's end are merged from each task. Further on all
+    rows are numbered where they are, so the last page costs what any does and no task gathers the
+    rows before it.
     """
     if offset < 0 or size <= 0:
         raise ValueError("offset must be >= 0 and size > 0")
+    if offset + size <= FIRST_ROWS:
+        return top_rows(df, order, offset + size, name).where(F.col(name) > offset).withColumn(name, F.col(name) + (start - 1))
     numbered = with_global_position(df, order, name, start)
     return numbered.where(F.col(name).between(offset + start, offset + start + size - 1))
 

@@ -191,6 +191,34 @@ def sale_page(sales: DataFrame, day: str, keyword: str, page_no: int, size: int)
     return typed_sales(rows, "pos").select("pos", *SALE_COLUMNS)
 
 
+def in_page_order(sales: DataFrame) -> DataFrame:
+    """Warehouse rows spread and sorted by day and then as ``sale_page`` lists them, to be stored so."""
+    order = _table_order(("dt", "user_id", "sku_id"))
+    return sales.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def exported_page(exported: DataFrame, day: str, keyword: str, page_no: int, size: int) -> DataFrame:
+    """``sale_page`` from the exported sale table, whose files hold each day in page order.
+
+    The hits of each file are counted, from the name's tokens alone, which gives the position of its
+    first hit. Then only the files that the page lies in are read, one or two of them as a rule.
+    """
+    if page_no < 1 or size <= 0:
+        raise ValueError("page numbers start at 1 and page size must be positive")
+    hits = search_hits(exported, day, keyword).select(
+        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"), *SALE_COLUMNS
+    )
+    start, chosen, skipped, seen = (page_no - 1) * size, [], 0, 0
+    for file in hits.groupBy("_file").count().orderBy("_file").collect():  # a row per file of one day
+        if seen + file["count"] <= start:
+            skipped = seen + file["count"]
+        elif seen < start + size:
+            chosen.append(file["_file"])
+        seen += file["count"]
+    rows = hits.where(F.col("_file").isin(chosen))
+    return page(rows, [F.col("_file"), F.col("_row")], start - min(skipped, start), size, "pos", 1 + min(skipped, start)).select("pos", *SALE_COLUMNS)
+
+
 def term_lookup(sales: DataFrame, column: str, value: str, start: int, size: int) -> DataFrame:
     """Rows whose ``column`` equals ``value`` exactly, positions ``start .. start+size-1``
     (0-based) in order of day, user, product and the remaining columns."""

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions.time import cut_micros, validate_day
+from shoplytics.functions.time import cut_micros
 from shoplytics.operators import activity, cdc, device_bitmaps, journeys, orders, sales
 from shoplytics.plans.common import DEFAULT_CUT, launch_rows
 from shoplytics.session import materialize, scratch_path
@@ -101,9 +101,13 @@ def order_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def export_sale_day(sale_table: DataFrame, day: str, table: str, chunk_rows: int | None = None) -> None:
     """Replace partition ``dt = day`` of the serving sale table with typed, tokenised rows."""
-    day = validate_day(day)
-    rows = sales.with_tokens(sales.typed_sales(sales.day_rows(sale_table, day)))
-    sinks.replace_partitions(rows, table, "dt", max_records_per_file=chunk_rows)
+    _export_sales(sales.day_rows(sale_table, day), table, chunk_rows)
+
+
+def _export_sales(sale_rows: DataFrame, table: str, chunk_rows: int | None = None) -> None:
+    """Replace the days of ``sale_rows`` in the serving sale table, each stored in page order."""
+    rows = sales.with_tokens(sales.typed_sales(sales.in_page_order(sale_rows)))
+    sinks.replace_partitions(rows, table, "dt", chunk_rows, sinks.SALE_LOOKUPS)
 
 
 def sale_export(
@@ -148,7 +152,7 @@ def sync_sale_export(sale_table: DataFrame, table: str) -> DataFrame:
     report = materialize(both.select("dt", status.alias("status"), *n_rows))
     days = {r.dt: r.status for r in report.where("status <> 'same'").collect()}
     if outdated := [day for day, s in days.items() if s != "gone"]:
-        sinks.replace_partitions(sales.with_tokens(typed.where(F.col("dt").isin(outdated))), table, "dt")
+        _export_sales(sale_table.where(F.col("dt").isin(outdated)), table)
     for day in (day for day, s in days.items() if s == "gone"):
         empty = sales.with_tokens(typed).drop("dt").limit(0)
         empty.write.mode("overwrite").parquet(sinks.day_folder(table, "dt", day))
@@ -209,8 +213,7 @@ def serving_tables_create(spark: SparkSession, data_dir: str, out_dir: str | Non
     load_dau_backfill(launch_rows(spark, data_dir), locations["dau"])
     messages = read_table(spark, data_dir, "order_messages")
     sinks.replace_partitions(orders.order_table_rows(messages), locations["orders"], "create_date")
-    sale_rows = sales.with_tokens(sales.typed_sales(read_table(spark, data_dir, "sale_daycount")))
-    sinks.replace_partitions(sale_rows, locations["sales"], "dt")
+    _export_sales(read_table(spark, data_dir, "sale_daycount"), locations["sales"])
     reports = []
     for name, (_, part) in sinks.SERVING_TABLES.items():
         spark.sql(f"MSCK REPAIR TABLE {database}.{name}")

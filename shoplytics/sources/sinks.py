@@ -35,6 +35,9 @@ SALE_TABLE_SCHEMA = (
     "category_tokens array<string>, dt string"
 )
 
+# Columns of the sale table with so many values that single ones are worth looking up in Bloom filters.
+SALE_LOOKUPS = ("user_id", "sku_id", "spu_id")
+
 SERVING_TABLES = {
     "dau": (DAU_TABLE_SCHEMA, "log_date"),
     "orders": (ORDER_TABLE_SCHEMA, "create_date"),
@@ -42,16 +45,22 @@ SERVING_TABLES = {
 }
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str, max_records_per_file: int | None = None) -> None:
+def replace_partitions(
+    df: DataFrame, path: str, partition_by: str, max_records_per_file: int | None = None, lookups: tuple[str, ...] = ()
+) -> None:
     """Write ``df`` under ``path``, replacing only the ``partition_by`` values it contains.
 
     Rows are not shuffled by the partition column first: that would send every row of a
     day to one task, and one day may hold a large share of the data. Each task writes its
-    own rows of each day; ``max_records_per_file`` bounds the file size.
+    own rows of each day; ``max_records_per_file`` bounds the file size. Files get a Bloom filter for
+    each column of ``lookups``, so that a search for one value skips most of them. That pays for columns
+    of many values; for others the files' dictionaries do the same.
     """
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    for column in lookups:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true").option(f"parquet.enable.dictionary#{column}", "false")
     writer.parquet(path)
 
 
