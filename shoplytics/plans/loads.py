@@ -20,7 +20,7 @@ from shoplytics.session import materialize, scratch_path
 from shoplytics.sources import sinks, topics
 from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table
 from shoplytics.streaming import activity as stream_activity
-from shoplytics.streaming import archive
+from shoplytics.streaming import archive, audit
 from shoplytics.streaming import orders as stream_orders
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -288,13 +288,13 @@ def stream_dedup_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = _out(spark, "dau_audit", out_dir)
 
     def count_devices(source: DataFrame) -> None:
+        audit.catch_up(spark, f"{root}/checkpoints/dau", f"{root}/dau", f"{root}/audit")
         (query,) = stream_activity.start_dau(source, f"{root}/dau", f"{root}/checkpoints", trigger=AVAILABLE_NOW)
         query.awaitTermination()
-        stream_activity.store_dau_audit(query, spark, f"{root}/audit")
+        audit.store(spark, query.recentProgress, f"{root}/audit")
 
     replay(read_table(spark, data_dir, "app_log_raw"), "log_seq", f"{root}/landing", count_devices)
-    counts = sinks.read_if_written(spark, f"{root}/audit", stream_activity.DAU_AUDIT_SCHEMA)
-    return counts.select("batch_id", "first_seq", "last_seq", "launches_read", "rows_written", "launches_late")
+    return audit.read(spark, f"{root}/audit")
 
 
 def new_devices_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
