@@ -35,7 +35,7 @@ _LEGAL_TERMS = (
 _COPYRIGHT = (
     r"^\W*(?:(?i:all rights reserved)\W*$|(?:"
     r"(?i:copyright)(?:\W*(?i:\(c\)|\d{4}\b)|\W*©|\s*[<\[{]|(?:\W+(?i:by))?\W+(?!(?i:" + _LEGAL_TERMS + r"))\p{Lu})"
-    r"|©|(?i:\(c\))\W*(?:(?i:copyright)\W*)?\d{4}\b).{0,200}?"
+    r"|©|(?i:\(c\))\W*(?:(?i:copyright)\W*)?\d{4}\b).*?"
     r"(?:$|(?=\b(?i:permission is hereby|permission to use|redistribution and use|licensed under|released under))))"
 )
 

@@ -51,8 +51,9 @@ def _parts(text: Column, min_near_words: int) -> Column:
 def _distinct_lines(docs: DataFrame, min_near_words: int) -> DataFrame:
     """``(doc_id, line, parts)``: the earliest place of each distinct line, with its parts' hashes."""
     place = F.struct("doc_id", "line", _parts(F.col("text"), min_near_words).alias("parts"))
-    keyed = _lines(docs).select(F.xxhash64("text").alias("hash"), place.alias("place"))
-    return keyed.groupBy("hash").agg(F.min("place").alias("place")).select("place.*")
+    # Two hashes, as among very many lines some differ and share one by chance.
+    hashes = (F.xxhash64("text").alias("hash"), F.xxhash64(F.lit(1), "text").alias("other_hash"))
+    return _lines(docs).select(*hashes, place.alias("place")).groupBy("hash", "other_hash").agg(F.min("place").alias("place")).select("place.*")
 
 
 def _with_shared_part(distinct: DataFrame) -> DataFrame:
@@ -128,22 +129,23 @@ def deduplicate(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
     Words are what single spaces separate; blanks around a line do not count. Lines of at least
     ``min_near_words`` words also go when an earlier line, kept or not, is one word edit away.
     Blank lines stay. Returns all columns of ``docs`` with the remaining lines as ``text``, and
-    ``dropped_lines``. Null texts stay null; a document may end up empty. Rows with a null
+    ``dropped_lines`` in place of any column of that name. Null texts stay null; a document may end up empty. Rows with a null
     ``doc_id`` have no place in the order and stay as they are; rows that share a ``doc_id``
     are read as one document, repeated.
     """
     distinct = materialize(_distinct_lines(docs, min_near_words))
     first = distinct.join(_near_repeats(docs, distinct), ["doc_id", "line"], "left_anti")
-    kept = first.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line").alias("_kept"))
-    joined = docs.join(kept, F.col("doc_id") == F.col("_doc"), "left").withColumn("_lines", F.split("text", "\n"))
-    numbers = F.sequence(F.lit(0), F.size("_lines") - 1)
-    blank = F.filter(numbers, lambda i: F.btrim(F.get("_lines", i), F.lit(_BLANKS)) == "")
+    kept = first.groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
+    # The document travels as one column, so that its columns may have any names.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"), F.split("text", "\n").alias("lines"))
+    numbers = F.sequence(F.lit(0), F.size("lines") - 1)
+    blank = F.filter(numbers, lambda i: F.btrim(F.get("lines", i), F.lit(_BLANKS)) == "")
     stay = F.when(F.col("doc_id").isNull(), numbers).otherwise(
-        F.array_sort(F.concat(blank, F.coalesce("_kept", F.array().cast("array<int>"))))
+        F.array_sort(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>"))))
     )
-    marked = joined.withColumn("_stay", F.when(F.col("text").isNotNull(), stay))
-    text = F.array_join(F.transform("_stay", lambda i: F.get("_lines", i)), "\n")
+    marked = whole.join(kept, "doc_id", "left").withColumn("stay", F.when(F.isnotnull("lines"), stay))
+    text = F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n")
     return marked.select(
-        *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns),
-        F.coalesce(F.size("_lines") - F.size("_stay"), F.lit(0)).alias("dropped_lines"),
+        *(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"),
+        F.coalesce(F.size("lines") - F.size("stay"), F.lit(0)).alias("dropped_lines"),
     )

@@ -26,8 +26,9 @@ _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(209
 def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False, allowed: Callable[[int], bool] = lambda _: True) -> int:
     """Permute the allowed numbers below ``size``; ``undo`` reverses it.
 
-    The two halves of the number are shifted by keyed hashes of each other in turn. Numbers
-    that leave the range or are not allowed are permuted again until they fit.
+    A keyed Feistel network puts all numbers in a secret order: the two halves of a number are shifted
+    by hashes of each other in turn. Each number is replaced by the next allowed one in that order, so
+    none stays as it is unless it is the only one.
     """
     low = math.isqrt(size - 1) + 1
     sides = (-(-size // low), low)
@@ -36,13 +37,18 @@ def permute(value: int, size: int, key: bytes, kind: str, undo: bool = False, al
         seed = f"{kind}:{size}:{turn}:{other}".encode()
         return int.from_bytes(hashlib.blake2b(seed, key=key, digest_size=24).digest())
 
-    while True:
-        halves = list(divmod(value, low))
-        for turn in range(ROUNDS)[:: -1 if undo else 1]:
+    def network(number: int, back: bool) -> int:
+        halves = list(divmod(number, low))
+        for turn in range(ROUNDS)[:: -1 if back else 1]:
             side = turn % 2
             move = shift(halves[1 - side], turn)
-            halves[side] = (halves[side] + (-move if undo else move)) % sides[side]
-        value = halves[0] * low + halves[1]
+            halves[side] = (halves[side] + (-move if back else move)) % sides[side]
+        return halves[0] * low + halves[1]
+
+    place = network(value, back=False)
+    while True:
+        place = (place + (-1 if undo else 1)) % (sides[0] * sides[1])
+        value = network(place, back=True)
         if value < size and allowed(value):
             return value
 
@@ -106,7 +112,7 @@ def _cards(text: str, pattern: re.Pattern, turn) -> Iterator[tuple[int, int, str
         at, failed = end, []
 
 
-_NATIONAL_PHONE = r"(?:\+?\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+_NATIONAL_PHONE = r"(?:(?:\+?\d{1,2}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\d{10})"
 _COUNTRY_CODE = r"\+(?:[17]|2[1-689]\d|3[578]\d|42\d|5[09]\d|6[789]\d|8[0578]\d|9[679]\d|\d\d)"
 
 
@@ -166,33 +172,32 @@ def _iban(text: str, turn) -> str | None:
 
 
 def _date(text: str, turn) -> str | None:
-    """Numeric dates, year first or last. One-digit days and months map to one-digit ones.
+    """Numeric dates, year first or last, with or without leading zeros.
 
-    With the year last, the month comes first only where the second number can be no month; the
-    pseudonym's day is over 12 then as well, so it is read the same way.
+    With the year last, the month comes first only where the second number can be no month. A date's
+    pseudonym has as many digits in day and month, and a day over 12 or not, as the date itself. So it
+    fits every way to write the date, and all of them get the same one.
     """
     parts = re.split(r"[-/.]", text)
     month_first = len(parts[0]) < 4 and int(parts[1]) > 12
     order = (0, 1, 2) if len(parts[0]) == 4 else (2, 0, 1) if month_first else (2, 1, 0)
-    widths = [len(parts[i]) for i in order]
     try:
-        day = datetime.date(*(int(parts[i]) for i in order)).toordinal()
+        date = datetime.date(*(int(parts[i]) for i in order))
     except ValueError:
         return None
 
-    def fields(n: int) -> tuple[int, int, int]:
-        return datetime.date.fromordinal(_FIRST_DAY + n).timetuple()[:3]
+    def form(d: datetime.date) -> tuple[bool, bool, bool]:
+        return d.month > 9, d.day > 9, d.day > 12
 
     def same_form(n: int) -> bool:
-        year, month, day = fields(n)
-        return (day > 12 or not month_first) and (1 not in widths or [len(str(f)) for f in (year, month, day)] == widths)
+        return form(datetime.date.fromordinal(_FIRST_DAY + n)) == form(date)
 
-    if not _FIRST_DAY <= day <= _LAST_DAY or not same_form(day - _FIRST_DAY):
+    if not _FIRST_DAY <= date.toordinal() <= _LAST_DAY:
         return None
-    kind = ("date" if 1 not in widths else f"date:{widths}") + ":month first" * month_first
-    new = fields(turn(day - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, kind, allowed=same_form))
-    ordered = sorted(zip(order, new, widths, strict=True))
-    return _refill(text, "".join(f"{number:0{width}d}" for _, number, width in ordered))
+    n = turn(date.toordinal() - _FIRST_DAY, _LAST_DAY - _FIRST_DAY + 1, "date", allowed=same_form)
+    new = datetime.date.fromordinal(_FIRST_DAY + n).timetuple()[:3]
+    ordered = sorted((i, f"{number:0{len(parts[i])}d}") for i, number in zip(order, new, strict=True))
+    return _refill(text, "".join(digits for _, digits in ordered))
 
 
 def _email(text: str, turn) -> str | None:
@@ -222,7 +227,11 @@ _FORMS = {
     "phone": (_NATIONAL_PHONE + r"|\+\d{1,3}(?:[ .-]?(?:\(\d{1,4}\)|\d{1,4})){2,7}", _phone),
     "card": (r"\d(?:[ -]?\d){12,18}", _card),
 }
-_KINDS = [(kind, re.compile(r"(?<![\w.+-])(?:" + form + r")(?![\w-]|\.\d)", re.ASCII), rewrite) for kind, (form, rewrite) in _FORMS.items()]
+_AFTER = {"date": r"(?!(?!T\d\d:)[\w-]|\.\d)"}  # a time may follow a date
+_KINDS = [
+    (kind, re.compile(r"(?<![\w.+-])(?:" + form + ")" + _AFTER.get(kind, r"(?![\w-]|\.\d)"), re.ASCII), rewrite)
+    for kind, (form, rewrite) in _FORMS.items()
+]
 _HINT = re.compile(r"[@\d]")
 
 

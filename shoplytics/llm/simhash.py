@@ -14,6 +14,7 @@ key, so candidates meet by key instead of by comparing all fingerprints.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,8 @@ BITS = 64
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 CHAIN = 3
+# Fingerprints of one key that a task compares with each other; larger groups are parted further.
+LARGEST_KEY = 10_000
 _SEED = 42
 
 
@@ -102,35 +105,55 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def _link_groups(max_bits: int):
-    """Link the fingerprints of each key; a partition's rows come sorted by key."""
+def _link_groups(max_bits: int, largest: float):
+    """Link the fingerprints of each key; a partition's rows come sorted by key.
 
-    def links_of(keys: np.ndarray, prints: np.ndarray) -> pd.DataFrame:
-        ends = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
-        found = []
-        for a, b in itertools.pairwise([0, *ends, len(prints)]):
-            if b - a > 1:
-                found += spanning_links(prints[a:b], max_bits)
-        return pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+    Gives links as ``u`` and ``v``. A key of more than ``largest`` fingerprints is passed on instead,
+    one row each with the fingerprint as ``u``, its key and no ``v``.
+    """
+
+    def links_of(prints: np.ndarray) -> pd.DataFrame:
+        found = np.array(spanning_links(prints, max_bits), np.int64).reshape(-1, 2)
+        return pd.DataFrame({"u": found[:, 0], "v": pd.array(found[:, 1], "Int64"), "mask": 0, "key": 0})
+
+    def passed_on(key: tuple[int, int], prints: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"u": prints, "v": pd.array([None] * len(prints), "Int64"), "mask": key[0], "key": key[1]})
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        key, waiting, size = None, [], 0  # the last key may go on in the next batch, so its rows wait
         for batch in batches:
-            new_keys, new_prints = batch[["mask", "key"]].to_numpy(np.int64), batch["fingerprint"].to_numpy(np.int64)
-            # The last key may go on in the next batch, so its rows wait.
-            last = np.flatnonzero(np.any(new_keys != new_keys[-1], axis=1))
-            cut = last[-1] + 1 if last.size else 0
-            if cut or (waiting and np.any(waiting[0][0][0] != new_keys[0])):
-                waiting.append((new_keys[:cut], new_prints[:cut]))
-                yield links_of(*map(np.concatenate, zip(*waiting, strict=True)))
-                waiting = []
-            waiting.append((new_keys[cut:], new_prints[cut:]))
-        if waiting:
-            yield links_of(*map(np.concatenate, zip(*waiting, strict=True)))
+            keys, prints = batch[["mask", "key"]].to_numpy(np.int64), batch["fingerprint"].to_numpy(np.int64)
+            ends = np.flatnonzero(np.any(keys[1:] != keys[:-1], axis=1)) + 1
+            done = []
+            for a, b in itertools.pairwise([0, *ends.tolist(), len(prints)]):
+                if (here := tuple(keys[a].tolist())) != key:
+                    if 1 < size <= largest:
+                        done.append(links_of(np.concatenate(waiting)))
+                    key, waiting, size = here, [], 0
+                waiting.append(prints[a:b])
+                size += b - a
+                if size > largest:
+                    done.append(passed_on(key, np.concatenate(waiting)))
+                    waiting = []
+            if done:
+                yield pd.concat(done)
+        if 1 < size <= largest:
+            yield links_of(np.concatenate(waiting))
 
     return link
 
 
+def _links(keyed: DataFrame, max_bits: int, largest: float) -> DataFrame:
+    by_key = keyed.repartition("mask", "key").sortWithinPartitions("mask", "key")
+    return by_key.mapInPandas(_link_groups(max_bits, largest), "u long, v long, mask long, key long")
+
+
+def _keyed(prints: DataFrame, masks: list[int]) -> DataFrame:
+    """``(mask, key, fingerprint)`` of each fingerprint under each mask."""
+    under = (F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key")) for i, m in enumerate(masks))
+    return prints.select("fingerprint", F.explode(F.array(*under)).alias("k")).select("k.mask", "k.key", "fingerprint")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Group ``docs(doc_id, text)`` whose fingerprints are linked by at most ``max_bits`` differing bits.
 
@@ -143,13 +166,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")))
     masks = chain_masks(max_bits)
-    keys = F.explode(
-        F.array(*(F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key")) for i, m in enumerate(masks)))
-    )
-    keyed = distinct.select("fingerprint", keys.alias("k")).select("k.mask", "k.key", "fingerprint")
-    links = keyed.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInPandas(
-        _link_groups(max_bits), "u long, v long"
+    found = materialize(_links(_keyed(distinct, masks), max_bits, LARGEST_KEY))
+    # A very common key is parted further: of max_bits + 1 parts of all bits, two close fingerprints agree in one.
+    common = found.where("v is null").select(F.col("u").alias("fingerprint"), "mask", "key")
+    parts = F.array(*(F.lit(_signed(m)) for m in _parts(0, BITS, max_bits + 1)))
+    finer = common.select("fingerprint", "mask", "key", F.posexplode(parts).alias("part", "bits")).select(
+        (F.col("mask") * (max_bits + 1) + F.col("part")).alias("mask"),
+        F.xxhash64("key", F.col("fingerprint").bitwiseAND(F.col("bits"))).alias("key"),
+        "fingerprint",
     )
+    links = found.where("v is not null").unionByName(_links(finer, max_bits, math.inf)).select("u", "v")
     labels = connected_components(links)
     groups = distinct.join(labels, distinct["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "first_doc", F.coalesce("component", "fingerprint").alias("component")
