@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplytics.functions.time import cut_micros
-from shoplytics.operators import activity, cdc, device_bitmaps, journeys, orders, sales
+from shoplytics.operators import activity, cdc, device_bitmaps, erasure, journeys, orders, sales
 from shoplytics.plans.common import DEFAULT_CUT, launch_rows
 from shoplytics.session import materialize, scratch_path
 from shoplytics.sources import sinks, topics
-from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table
+from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table, table_path
 from shoplytics.streaming import activity as stream_activity
 from shoplytics.streaming import archive, audit
 from shoplytics.streaming import orders as stream_orders
 
 AVAILABLE_NOW = {"availableNow": True}
+EVENTS_SCHEMA = (
+    "log_seq bigint, event_time timestamp, log_type string, mid string, uid string, evid string, "
+    "pgid int, npgid int, itemid int, log_date string"
+)
 
 
 def _await(queries) -> None:
@@ -192,6 +196,24 @@ def active_devices_by_range(spark: SparkSession, data_dir: str, out_dir: str | N
     return device_bitmaps.active_devices_by_range(spark, root)
 
 
+def user_erasure(
+    spark: SparkSession, data_dir: str, users: tuple[str, ...] = ("7",), out_dir: str | None = None, serving: str | None = None
+) -> DataFrame:
+    """Write the four raw tables without ``users`` and report what was removed from each.
+
+    Unreadable rows are listed beside each table. With ``serving``, the folder of the DAU, order, sale
+    and event tables, the users are erased from those in place."""
+    root = _out(spark, "user_erasure", out_dir)
+    report = [erasure.erase(read_table(spark, data_dir, name), name, users, table_path(root, name)) for name in erasure.MARKS]
+    if serving:
+        tables = {name: (*table, "user_id") for name, table in sinks.SERVING_TABLES.items()}
+        tables["dau"] = (*sinks.SERVING_TABLES["dau"], "uid")
+        tables["events"] = (EVENTS_SCHEMA, "log_date", "uid")
+        for name, (schema, day, user) in tables.items():
+            erasure.erase_stored(spark, f"{serving}/{name}", schema, day, user, users)
+    return spark.createDataFrame(report, erasure.REPORT_SCHEMA)
+
+
 def order_channel_attribution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each order with its buyer's last launch before it; also writes revenue per day and channel."""
     root = _out(spark, "order_channels", out_dir)
@@ -310,11 +332,7 @@ def event_stream_store(spark: SparkSession, data_dir: str, out_dir: str | None =
     root = _out(spark, "event_store", out_dir)
     source = stream_table(spark, data_dir, "app_log_raw")
     _await([stream_activity.start_event_store(source, f"{root}/events", f"{root}/checkpoint", AVAILABLE_NOW)])
-    schema = (
-        "log_seq bigint, event_time timestamp, log_type string, mid string, uid string, evid string, "
-        "pgid int, npgid int, itemid int, log_date string"
-    )
-    return spark.read.schema(schema).parquet(f"{root}/events").select(*stream_activity.EVENT_COLUMNS)
+    return spark.read.schema(EVENTS_SCHEMA).parquet(f"{root}/events").select(*stream_activity.EVENT_COLUMNS)
 
 
 def stream_late_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
