@@ -20,7 +20,7 @@ from shoplytics.session import materialize, scratch_path
 from shoplytics.sources import sinks, topics
 from shoplytics.sources.tables import SALE_DAYCOUNT_SCHEMA, read_table, replay, stream_table, table_path
 from shoplytics.streaming import activity as stream_activity
-from shoplytics.streaming import archive, audit
+from shoplytics.streaming import alerts, archive, audit
 from shoplytics.streaming import orders as stream_orders
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -319,6 +319,17 @@ def stream_dedup_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audit.read(spark, f"{root}/audit")
 
 
+def shared_device_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Devices launched under several accounts within minutes without a click; returns the alerts that stand."""
+    root = _out(spark, "device_alerts", out_dir)
+
+    def watch(source: DataFrame) -> None:
+        _await([alerts.start_shared_device_alerts(source, f"{root}/alerts", f"{root}/checkpoint", AVAILABLE_NOW)])
+
+    replay(read_table(spark, data_dir, "app_log_raw"), "log_seq", f"{root}/landing", watch)
+    return alerts.read_alerts(spark, f"{root}/alerts")
+
+
 def new_devices_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streaming first-seen devices; returns the device table."""
     root = _out(spark, "new_devices_stream", out_dir)

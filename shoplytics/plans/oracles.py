@@ -599,7 +599,16 @@ SELECT CAST(k.c AS VARCHAR) AS cohort_date, k.ch, CAST(k.k AS INTEGER) AS day_of
        CAST(COALESCE(revenue, 0) AS DECIMAL(20, 2)) AS revenue, CAST(COALESCE(revenue, 0) AS DOUBLE) / users AS revenue_per_user
 FROM k LEFT JOIN s ON s.c = k.c AND s.k = k.k AND s.ch IS NOT DISTINCT FROM k.ch"""
 
+SHARED_DEVICE_ALERTS_SQL = f"""WITH {_LOGS},
+r AS (SELECT mid, uid, log_type, evid, event_us // 60000000 + k AS e
+      FROM (SELECT * FROM launches UNION ALL SELECT * FROM events), range(1, 6) w(k))
+SELECT mid, make_timestamp(e * 60000000) AS window_end, count(DISTINCT uid) FILTER (WHERE log_type = 'startup') AS users,
+       count(*) FILTER (WHERE log_type = 'startup') AS launches
+FROM r GROUP BY mid, e
+HAVING users >= 3 AND count(*) FILTER (WHERE log_type = 'event' AND evid = 'clickItem') = 0"""
+
 ORACLE_SQL = {
+    "shared_device_alerts": SHARED_DEVICE_ALERTS_SQL,
     "active_devices_by_range": ACTIVE_DEVICES_BY_RANGE_SQL,
     "abandoned_carts": ABANDONED_CARTS_SQL,
     "cohort_lifetime_value": COHORT_LIFETIME_VALUE_SQL,
