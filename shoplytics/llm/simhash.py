@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.operators.graph import connected_components
+from shoplytics.llm.components import connected_components
 from shoplytics.session import materialize
 
 BITS = 64

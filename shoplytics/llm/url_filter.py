@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplytics.operators.graph import connected_components
+from shoplytics.llm.components import connected_components
 from shoplytics.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
