@@ -168,13 +168,10 @@ def live_orders(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_order_events(events: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """The events of ``stored`` and ``events`` together, each once."""
-    flat = events.select(
-        "id", "op", "execute_time", "entry_seq", "row_no",
-        *[image_value(F.col("image"), c).alias(c) for c in ORDER_FIELDS if c != "id"],
-    )
-    return (flat if stored is None else stored.unionByName(flat)).dropDuplicates(["entry_seq", "row_no"])
+def flat_order_events(events: DataFrame) -> DataFrame:
+    """Order events with their columns beside each other, each event once."""
+    columns = [image_value(F.col("image"), c).alias(c) for c in ORDER_FIELDS if c != "id"]
+    return events.select("id", "op", "execute_time", "entry_seq", "row_no", *columns).dropDuplicates(["entry_seq", "row_no"])
 
 
 def order_versions(events: DataFrame) -> DataFrame:

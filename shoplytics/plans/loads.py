@@ -8,8 +8,6 @@ result reflects exactly what a reader of the table would see.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -393,25 +391,27 @@ def cdc_order_capture(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stream_orders.decode_published_orders(topic)
 
 
-def _write_next_version(spark: SparkSession, table: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Write ``merge`` of the table's newest version (None at first) as its next version ``v``."""
-    history = sinks.read_if_written(spark, table, "v int")
-    newest = history.agg(F.max("v")).first()[0] if history else None
-    stored = None if newest is None else spark.read.parquet(table).where(F.col("v") == F.lit(newest)).drop("v")
-    version = 0 if newest is None else newest + 1
-    merge(stored).withColumn("v", F.lit(version)).write.mode("append").partitionBy("v").parquet(table)
-    return spark.read.parquet(table).where(F.col("v") == F.lit(version)).drop("v")
+HISTORY_PARTS = 256
 
 
 def merge_order_history(spark: SparkSession, changes: DataFrame, root: str) -> DataFrame:
-    """Add the change feed's order events to those stored below ``root`` and rewrite the history.
-
-    Every event is kept once, so entries processed before change nothing."""
-    events = _write_next_version(
-        spark, f"{root}/events", lambda stored: cdc.merge_order_events(cdc.order_change_events(changes), stored)
-    )
-    cdc.order_versions(events).write.mode("overwrite").parquet(f"{root}/history")
-    return spark.read.parquet(f"{root}/history")
+    """Add the change feed's order events to those stored below ``root`` and bring the history up to date.
+
+    Orders are dealt to ``HISTORY_PARTS`` parts by their id, and only parts with an event in ``changes`` are
+    written again. Every event is kept once, so entries processed before change nothing."""
+    part = F.pmod(F.xxhash64("id"), F.lit(HISTORY_PARTS)).cast("int")
+    new = materialize(cdc.flat_order_events(cdc.order_change_events(changes)).withColumn("part", part))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in new.schema)
+    parts = [r.part for r in new.select("part").distinct().collect()]
+    stored = sinks.read_if_written(spark, f"{root}/events", schema)
+    fresh = new
+    if stored is not None:
+        fresh = new.join(stored.where(F.col("part").isin(parts)).select("part", "entry_seq", "row_no"), ["part", "entry_seq", "row_no"], "left_anti")
+    fresh.select(*new.columns).hint("rebalance", "part").write.mode("append").partitionBy("part").parquet(f"{root}/events")
+    events = spark.read.schema(schema).parquet(f"{root}/events").where(F.col("part").isin(parts))
+    versions = cdc.order_versions(events).withColumn("part", part)
+    sinks.replace_partitions(versions.hint("rebalance", "part"), f"{root}/history", "part")
+    return spark.read.schema(versions.schema).parquet(f"{root}/history").drop("part")
 
 
 def order_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -419,15 +419,30 @@ def order_history(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return merge_order_history(spark, read_table(spark, data_dir, "order_change_log"), _out(spark, "order_history", out_dir))
 
 
+FULL_EVERY = 20
+
+
 def merge_order_state_table(spark: SparkSession, changes: DataFrame, state_dir: str) -> DataFrame:
     """Merge change events into the order-state table at ``state_dir``; returns the new state.
 
     The state keeps, per id, its latest event (deletes as tombstones), so merging the same
-    entries again yields the same state. The table is partitioned by version ``v``: each
-    merge reads the newest version and appends the next one, never rewriting what it reads.
+    entries again yields the same state. A merge adds a version ``v`` with the changed orders only, and
+    readers take an order's latest event of all versions. Every ``FULL_EVERY`` merges one version holds
+    all orders, from which readers then start.
     """
     events = cdc.order_change_events(changes)
-    return _write_next_version(spark, state_dir, lambda stored: cdc.merge_order_state(events, stored))
+    written = sinks.read_if_written(spark, state_dir, "v int, is_full boolean")
+    versions = sorted((r.v, r.is_full) for r in written.distinct().collect()) if written else []
+    start = max((v for v, is_full in versions if is_full), default=None)
+    version = versions[-1][0] + 1 if versions else 0
+    due = start is None or version - start > FULL_EVERY
+    new = cdc.merge_order_state(events)
+    table = spark.read.schema(new.withColumns({"v": F.lit(version), "is_full": F.lit(due)}).schema)
+    if due and start is not None:
+        new = cdc.merge_order_state(events, table.parquet(state_dir).where(F.col("v") >= start))
+    new.withColumns({"v": F.lit(version), "is_full": F.lit(due)}).write.mode("append").partitionBy("v", "is_full").parquet(state_dir)
+    since = table.parquet(state_dir).where(F.col("v") >= (version if due else start))
+    return since.groupBy("id").agg(F.max("_ev").alias("_ev"))
 
 
 def order_state_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import glob
 import json
 
-from shoplytics.operators import activity, sales
+from shoplytics.operators import activity, cdc, sales
 from shoplytics.plans import loads
 from shoplytics.sources import topics
 from shoplytics.streaming import archive
@@ -119,3 +119,36 @@ def test_compaction_keeps_every_body_and_the_collector_goes_on(spark, scratch):
     ).partitionBy("received_date", "last_batch").parquet(f"{out}/archive_compacted")
     assert bodies() == list(range(10))
     assert stored.compact() == 3 and bodies() == list(range(10))
+
+
+def test_order_state_is_the_same_however_often_it_is_written_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(loads, "FULL_EVERY", 2)
+
+    def event(seq: int, kind: str, order_id: str, status: str):
+        row = image(id=order_id, order_status=status)
+        rows = [(row, [])] if kind == "DELETE" else [([], row)]
+        return changes(spark, [(seq, "2024-03-05 10:00:00", entry(kind, rows, execute_time=seq))])
+
+    def live() -> dict[str, str]:
+        return {r.id: r.order_status for r in cdc.live_orders(state).collect()}
+
+    first = event(1, "INSERT", "a", "new")
+    for log, want in (
+        (first, {"a": "new"}),
+        (event(2, "INSERT", "b", "new"), {"a": "new", "b": "new"}),
+        (event(3, "UPDATE", "a", "paid"), {"a": "paid", "b": "new"}),
+        (first, {"a": "paid", "b": "new"}),
+        (event(4, "DELETE", "b", "new"), {"a": "paid"}),
+        (event(2, "INSERT", "b", "new"), {"a": "paid"}),
+    ):
+        state = loads.merge_order_state_table(spark, log, f"{scratch}/state")
+        assert live() == want
+    sizes = {r.v: r["count"] for r in spark.read.parquet(f"{scratch}/state").groupBy("v").count().collect()}
+    assert sizes == {0: 1, 1: 1, 2: 1, 3: 2, 4: 1, 5: 1}
+
+
+def test_an_empty_change_log_gives_empty_tables(spark, scratch):
+    log = changes(spark, [])
+    for _ in range(2):
+        assert loads.merge_order_state_table(spark, log, f"{scratch}/state").count() == 0
+        assert loads.merge_order_history(spark, log, f"{scratch}/history").count() == 0
