@@ -136,14 +136,15 @@ def deduplicate(docs: DataFrame, min_near_words: int = MIN_NEAR_WORDS) -> DataFr
     distinct = materialize(_distinct_lines(docs, min_near_words))
     first = distinct.join(_near_repeats(docs, distinct), ["doc_id", "line"], "left_anti")
     kept = first.groupBy("doc_id").agg(F.collect_list("line").alias("kept"))
-    # The document travels as one column, so that its columns may have any names.
-    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"), F.split("text", "\n").alias("lines"))
+    # The document travels as one column, so that its columns may have any names. It is split afterwards.
+    whole = docs.select("doc_id", F.struct(*docs.columns).alias("doc"))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     blank = F.filter(numbers, lambda i: F.btrim(F.get("lines", i), F.lit(_BLANKS)) == "")
     stay = F.when(F.col("doc_id").isNull(), numbers).otherwise(
         F.array_sort(F.concat(blank, F.coalesce("kept", F.array().cast("array<int>"))))
     )
-    marked = whole.join(kept, "doc_id", "left").withColumn("stay", F.when(F.isnotnull("lines"), stay))
+    split = whole.join(kept, "doc_id", "left").withColumn("lines", F.split("doc.text", "\n"))
+    marked = split.withColumn("stay", F.when(F.isnotnull("lines"), stay))
     text = F.array_join(F.transform("stay", lambda i: F.get("lines", i)), "\n")
     return marked.select(
         *(text.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"),
