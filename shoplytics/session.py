@@ -22,10 +22,16 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for intermediate data of this session."""
+    """The shared folder for intermediate data of this session.
+
+    On a cluster, a warehouse on a local disk is no place for it: each machine would see its own files.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.conf.get("spark.master", "local").startswith("local") and warehouse.startswith(("/", "file:")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
     return root.rstrip("/")
 
 
