@@ -59,6 +59,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_and_release(df: DataFrame) -> DataFrame:
+    """``materialize`` for large shuffles: the executors' disks are freed as soon as the copy is written.
+
+    Otherwise Spark keeps shuffle files until it notices that nothing refers to them.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return materialize(df.select("*"))  # a plan made after the setting, which takes it up
+    finally:
+        conf.set(setting, before)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with all files in it. Callers pass only folders that they have written themselves."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
