@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplytics.session import materialize
+from shoplytics.session import materialize_and_release as materialize
 
 # Lines with fewer words must be equal.
 MIN_NEAR_WORDS = 4
