@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.functions.json import STRICT
+from shoplytics.functions.json import STRICT, parse_once
 from shoplytics.operators import cdc
 from shoplytics.streaming.activity import routed_bodies
 
@@ -26,23 +26,30 @@ def log_records(raw: DataFrame) -> DataFrame:
     Each value is the client's object with ``createTime`` set to the time of receipt in epoch
     milliseconds; other members keep their values and types. Of a repeated member the last counts.
     """
-    received = F.struct(F.lit("createTime").alias("key"), F.unix_millis("received_at").cast("variant").alias("value"))
-    members = F.array_append(F.map_entries(F.from_json("body", "map<string,variant>", STRICT)), received)
-    names = F.transform(members, lambda m: m["key"])
-    last = F.filter(members, lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
-    return (
-        routed_bodies(raw)
-        .where(F.col("route") != F.lit("reject"))
-        .select(
-            F.col("route").alias("topic"),
-            F.col("log_seq").alias("source_seq"),
-            F.lit(0).alias("row_no"),
-            F.lit(None).cast("string").alias("key"),
-            F.to_json(F.map_from_entries(last)).alias("value"),
-        )
+    objects = routed_bodies(raw).where(F.col("route") != F.lit("reject"))
+    parsed = F.from_json("body", "map<string,variant>", STRICT)
+    read = parse_once(objects, parsed, "_m", ["route", "log_seq", "received_at"])
+    received = F.create_map(F.lit("createTime"), F.unix_millis("received_at").cast("variant"))
+    sent = F.map_filter(_last_of_each_name(F.col("_m")), lambda name, _: name != F.lit("createTime"))
+    return read.select(
+        F.col("route").alias("topic"),
+        F.col("log_seq").alias("source_seq"),
+        F.lit(0).alias("row_no"),
+        F.lit(None).cast("string").alias("key"),
+        F.to_json(F.map_concat(sent, received)).alias("value"),
     )
 
 
+def _last_of_each_name(members: Column) -> Column:
+    """The parsed ``members`` of an object; of those with the same name only the last.
+
+    ``members`` must be a stored column: the comparison reads it once for every member.
+    """
+    names = F.map_keys(members)
+    last = F.filter(F.map_entries(members), lambda m, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), m["key"]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(members)
+
+
 def order_records(changes: DataFrame) -> DataFrame:
     """Newly inserted orders of the change feed as records of the topic ``order``."""
     return cdc.order_messages_of(cdc.captured_orders(changes)).select(

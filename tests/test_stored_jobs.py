@@ -72,6 +72,23 @@ def test_records_carry_the_clients_members_and_the_time_of_receipt(spark):
     assert json.loads(records[0].value) == {**sent, "createTime": ms("2024-03-05 10:00:00")}
 
 
+def test_a_body_is_parsed_for_its_route_and_its_members_only(spark):
+    plan = topics.log_records(logs(spark, [(1, "2024-03-05 10:00:00", "{}")]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
+
+
+def test_copies_of_a_bad_body_are_quarantined_once(spark, scratch):
+    at = "2024-03-05 10:00:00"
+    raw = logs(spark, [(1, at, "{broken"), (1, at, "{broken"), (2, at, body(n=1)), (2, at, body(n=1)), (3, at, "[1]")])
+    raw.write.parquet(f"{scratch}/data/app_log_raw.parquet")
+    changes(spark, [(1, at, "{cut off")]).write.parquet(f"{scratch}/data/order_change_log.parquet")
+    records = loads.topic_publish(spark, f"{scratch}/data", f"{scratch}/out").collect()
+    assert [(r.topic, r.source_seq, json.loads(r.value)) for r in records] == [("event", 2, {"n": 1, "createTime": ms(at)})]
+    bad = spark.read.parquet(f"{scratch}/out/log_rejects").collect()
+    assert sorted((r.log_seq, r.raw) for r in bad) == [(1, "{broken"), (3, "[1]")]
+    assert [r.raw for r in spark.read.parquet(f"{scratch}/out/change_rejects").collect()] == ["{cut off"]
+
+
 def test_every_body_and_new_order_is_published(spark, scratch):
     folder = data_dir("odd")
     records = loads.topic_publish(spark, folder, scratch)
