@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import json
+import pathlib
 
 from shoplytics.operators import activity, cdc, sales
 from shoplytics.plans import loads
@@ -138,6 +139,22 @@ def test_compaction_keeps_every_body_and_the_collector_goes_on(spark, scratch):
     assert stored.compact() == 3 and bodies() == list(range(10))
 
 
+def test_compaction_opens_no_file_of_the_newest_batch(spark, scratch):
+    stored = archive.LogArchive(spark, scratch)
+    schema = "log_seq bigint, received_at timestamp, received_date string, route string, body string"
+    for i, day in enumerate((None, "2024-03-01", "2024-03-01")):
+        stored.store(spark.createDataFrame([(i, None, day, "event", None)] * (i < 2), schema), i)
+    newest = pathlib.Path(scratch, "archive/received_date=2024-03-01/batch_id=2")
+    newest.mkdir()
+    (newest / "part-0.parquet").write_text("half a file")  # made up: stands for a file that is still being written
+    assert stored.compact() == 1 and stored.compact() is None
+    assert [str(p.relative_to(scratch)) for p in pathlib.Path(scratch, "archive").glob("*/*/*.parquet")] == [
+        "archive/received_date=2024-03-01/batch_id=2/part-0.parquet"
+    ]
+    merged = archive.read_archive(spark, scratch, [None]).select("log_seq", "received_date", "body")
+    assert [tuple(r) for r in merged.collect()] == [(0, None, None)]
+
+
 def test_order_state_is_the_same_however_often_it_is_written_whole(spark, scratch, monkeypatch):
     monkeypatch.setattr(loads, "FULL_EVERY", 2)
 
