also_bought: size tasks by the pairs they count

Symptom: also_bought spilled to disk while it counted pairs of products. Tasks were sized by the purchases they read, but each purchase makes dozens of pairs, which all have to be held.
Evidence: on 462,295 sale rows (0.01 GB) six tasks made 24.9 million pairs, the largest held 493 MB and 30 MB were spilled.
Fix: the number of tasks now follows from the number of pairs, about two million to a task, and products go by numbers instead of text ids until the best five are found.
Effect: at 1 GB of input CPU 1564 -> 1074 s, shuffle 2.14 -> 2.34 GB, spill 1.31 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 84 -> 6 s, peak JVM execution memory of a task 1376 -> 708 MB; at 6 GB of input CPU 3553 -> 2362 s, shuffle 5.85 -> 9.93 GB, spill 4.26 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 230 -> 8 s, peak JVM execution memory of a task 2986 -> 1248 MB; with hot keys, at 1 GB of input CPU 2148 -> 1290 s, shuffle 3.03 -> 3.09 GB, spill 1.98 -> 0.05 GB, read 0.02 -> 0.02 GB, longest task 110 -> 20 s, peak JVM execution memory of a task 1535 -> 844 MB.

@@ -18,7 +18,7 @@ from shoplytics.functions.text import has_all_tokens, keyword_tokens, tokens
 from shoplytics.functions.time import validate_day
 from shoplytics.functions.values import MONEY, MONEY_SUM, share_percent, trimmed_decimal, trimmed_int
 from shoplytics.operators.ranking import page, top_k_per_group, top_rows, with_global_position
-from shoplytics.session import materialize
+from shoplytics.session import materialize, materialize_in_tasks
 
 SALE_COLUMNS = (
     "user_id", "sku_id", "user_gender", "user_age", "user_level", "sku_price", "sku_name",
@@ -408,35 +408,42 @@ def sale_distinct_buyers_approx(sales: DataFrame, relative_error: float = 0.01)
     )
 
 
+PAIRS_PER_TASK = 2_000_000
+
+
 def also_bought(sales: DataFrame, n: int = 5, block: int = 200) -> DataFrame:
     """``(sku_id, rank, other_sku_id, buyers, share)``: the ``n`` products that most buyers of a
     product bought as well, on any day.
 
     Each pair is counted once, in one direction, and combined before it is shuffled. A buyer of
     more than ``block`` products is spread over several join keys, so that no task has to pair all
-    of them.
+    of them. The number of tasks follows from the pairs, about ``PAIRS_PER_TASK`` to each, as these take
+    far more memory than the purchases they come from. Meanwhile products go by numbers in the order of
+    their ids, which are smaller and faster to compare.
     """
-    baskets = materialize(sales.select("user_id", "sku_id").distinct())
-    sizes = baskets.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("_blocks"))
-    sized = baskets.join(sizes, "user_id")
-    left = sized.select("user_id", "sku_id", F.pmod(F.xxhash64("sku_id"), F.col("_blocks")).cast("int").alias("_block"))
+    bought = materialize(sales.select("user_id", "sku_id").distinct())
+    totals = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_all"))
+    products = materialize(totals.sort("sku_id").withColumn("sku", F.monotonically_increasing_id()))
+    sizes = bought.groupBy("user_id").agg(F.count(F.lit(1)).alias("_size"))
+    tasks = (sizes.agg(F.sum(F.col("_size") * F.col("_size"))).first()[0] or 0) // (2 * PAIRS_PER_TASK) + 1
+    blocks = sizes.select("user_id", F.ceil(F.col("_size") / F.lit(block)).cast("int").alias("_blocks"))
+    sized = bought.join(products, "sku_id").select("user_id", "sku").join(blocks, "user_id")
+    left = sized.select("user_id", "sku", F.pmod(F.xxhash64("sku"), F.col("_blocks")).cast("int").alias("_block"))
     right = sized.select(
-        "user_id", F.col("sku_id").alias("other_sku_id"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
+        "user_id", F.col("sku").alias("other"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block")
     )
     pairs = (
         left.join(right, ["user_id", "_block"])
-        .where(F.col("sku_id") < F.col("other_sku_id"))
-        .groupBy("sku_id", "other_sku_id")
+        .where(F.col("sku") < F.col("other"))
+        .groupBy("sku", "other")
         .agg(F.count(F.lit(1)).alias("buyers"))
     )
-    one, other = F.col("sku_id"), F.col("other_sku_id")
-    directions = F.array(
-        F.struct(one.alias("sku_id"), other.alias("other_sku_id")), F.struct(other.alias("sku_id"), one.alias("other_sku_id"))
-    )
+    one, other = F.col("sku"), F.col("other")
+    directions = F.array(F.struct(one.alias("sku"), other.alias("other")), F.struct(other.alias("sku"), one.alias("other")))
     both = pairs.select("buyers", F.inline(directions))
-    top = top_k_per_group(both, ["sku_id"], [F.desc("buyers"), F.asc("other_sku_id")], n)
-    totals = baskets.groupBy("sku_id").agg(F.count(F.lit(1)).alias("_all"))
-    return top.join(totals, "sku_id").select(
+    top = materialize_in_tasks(top_k_per_group(both, ["sku"], [F.desc("buyers"), F.asc("other")], n), tasks)
+    others = products.select(F.col("sku").alias("other"), F.col("sku_id").alias("other_sku_id"))
+    return top.join(products, "sku").join(others, "other").select(
         "sku_id", "rank", "other_sku_id", "buyers", (F.col("buyers") / F.col("_all")).alias("share")
     )
 

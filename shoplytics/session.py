@@ -73,6 +73,23 @@ def materialize_and_release(df: DataFrame) -> DataFrame:
         conf.set(setting, before)
 
 
+def materialize_in_tasks(df: DataFrame, tasks: int) -> DataFrame:
+    """``materialize`` with ``tasks`` tasks after each shuffle.
+
+    For steps that make far more rows than they read: Spark would size their tasks by what they read.
+    """
+    conf = df.sparkSession.conf
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        return materialize(df.select("*"))  # a plan made after the settings, which takes them up
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder with all files in it. Callers pass only folders that they have written themselves."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,8 +6,11 @@ import glob
 import json
 import pathlib
 
+from pyspark.sql import functions as F
+
 from shoplytics.operators import activity, cdc, sales
 from shoplytics.plans import loads
+from shoplytics.session import materialize_in_tasks
 from shoplytics.sources import topics
 from shoplytics.streaming import archive
 from shoplytics.streaming.activity import start_collector
@@ -47,6 +50,28 @@ def test_also_bought_is_the_same_however_baskets_are_split(spark):
     assert [r[:4] for r in whole if r[0] in "abz"] == [("a", 1, "b", 2), ("a", 2, "c", 2), ("b", 1, "a", 2), ("b", 2, "c", 1)]
 
 
+def test_also_bought_counts_pairs_in_more_tasks_as_they_grow(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(sales, "PAIRS_PER_TASK", 10)
+    monkeypatch.setattr(sales, "materialize_in_tasks", lambda df, n: tasks.append(n) or materialize_in_tasks(df, n))
+    bought = [("u1", s) for s in ("10", "9", "b", "é", None, "9")] + [("u2", "9"), ("u2", "b"), (None, "10"), (None, "b")]
+    rows = spark.createDataFrame(bought, "user_id string, sku_id string")
+    found = sorted(tuple(r) for r in sales.also_bought(rows, 2).collect())
+    assert found == [
+        ("10", 1, "9", 1, 0.5), ("10", 2, "b", 1, 0.5), ("9", 1, "b", 2, 1.0), ("9", 2, "10", 1, 0.5),
+        ("b", 1, "9", 2, 2 / 3), ("b", 2, "10", 1, 1 / 3), ("é", 1, "10", 1, 1.0), ("é", 2, "9", 1, 1.0),
+    ]
+    assert sales.also_bought(rows.limit(0)).collect() == []
+    assert tasks == [2, 1]  # 5, 2 and 2 products make 33 ordered pairs, half of which are counted
+
+
+def test_tasks_of_a_step_can_be_set_for_that_step_only(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    assert materialize_in_tasks(spark.range(100).groupBy(F.col("id") % 50).count(), 5).rdd.getNumPartitions() == 5
+    assert spark.conf.get(name) == before
+
+
 def test_a_second_warehouse_load_replaces_only_its_days(spark, scratch):
     stored = sale_rows(spark, [{"dt": "2024-03-01", "sku_name": " Ä "}] * 2 + [{"dt": "2024-03-02"}])
     for part in (stored, stored.where("dt = '2024-03-01'")):
