@@ -45,16 +45,21 @@ def _windows(rows: DataFrame, minutes: int) -> DataFrame:
 
 
 def judge_windows(rows: DataFrame, minutes: int = MINUTES) -> DataFrame:
-    """``(mid, end, users, launches, clicks)`` of every window with a row; ``users`` are distinct non-null ones."""
+    """``(mid, end, users, launches, clicks)`` of every window with a row that ``is_new``.
+
+    All its rows count, new or not; ``users`` are distinct non-null ones.
+    """
     # By user first, so that a device that sends very many rows is spread over tasks.
     per_user = _windows(rows, minutes).groupBy("mid", "end", "uid").agg(
-        F.count_if("is_launch").alias("launches"), F.count_if("is_click").alias("clicks")
+        F.count_if("is_launch").alias("launches"), F.count_if("is_click").alias("clicks"), F.max("is_new").alias("is_new")
     )
-    return per_user.groupBy("mid", "end").agg(
+    judged = per_user.groupBy("mid", "end").agg(
         F.count_if(F.col("uid").isNotNull() & (F.col("launches") > 0)).alias("users"),
         F.sum("launches").alias("launches"),
         F.sum("clicks").alias("clicks"),
+        F.max("is_new").alias("is_new"),
     )
+    return judged.where("is_new").drop("is_new")
 
 
 def start_shared_device_alerts(
@@ -74,12 +79,11 @@ def start_shared_device_alerts(
             around = F.explode(F.array(F.col("minute") - (minutes - 1), "minute", F.col("minute") + (minutes - 1)))
             slices = [r.slice for r in new.select(around.alias("minute")).select(_slice(F.col("minute")).alias("slice")).distinct().collect()]
             stored = sinks.read_days(spark, f"{table}/rows", ROWS_SCHEMA, "slice", slices)
-            touched = _windows(new, minutes).select("mid", "end").distinct()
-            known = new
+            known = new.withColumn("is_new", F.lit(True))
             if stored is not None:
-                earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-                known = earlier.join(touched.select("mid").distinct(), "mid", "left_semi").unionByName(new)
-            judged = judge_windows(known, minutes).where(F.col("users") >= users).join(touched, ["mid", "end"], "left_semi")
+                earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id").withColumn("is_new", F.lit(False))
+                known = earlier.join(new.select("mid").distinct(), "mid", "left_semi").unionByName(known)
+            judged = judge_windows(known, minutes).where(F.col("users") >= users)
             end_us = F.col("end") * F.lit(MICROS_PER_MINUTE)
             alerts = judged.select(
                 "mid", F.timestamp_micros(end_us).alias("window_end"), "users", "launches", (F.col("clicks") == 0).alias("is_alert"), micros_to_date(end_us).alias("day")

@@ -22,3 +22,16 @@ def test_late_rows_raise_and_withdraw_alerts_across_restarts(spark, scratch):
     assert run((5, launch("d", "2024-03-05 11:01:00", uid="c"))) == ["11:02 3 3", "11:03 3 4"]
     click = body(type="event", mid="d", evid="clickItem", ts=ms("2024-03-05 10:57:30"))
     assert run((6, click)) == ["11:03 3 4"]
+
+
+def test_only_windows_with_a_new_row_are_judged_by_all_their_rows(spark):
+    rows = [  # device, user, minute, launch, click, new
+        ("d", "a", 0, True, False, False),
+        ("d", None, 1, True, False, True),
+        ("d", "a", 1, False, True, False),
+        ("e", "a", 0, True, False, False),
+        ("f", None, None, True, False, True),
+    ]
+    table = spark.createDataFrame(rows, "mid string, uid string, minute bigint, is_launch boolean, is_click boolean, is_new boolean")
+    judged = alerts.judge_windows(table, 2).select("mid", "end", "users", "launches", "clicks")
+    assert sorted(tuple(r) for r in judged.collect()) == [("d", 2, 1, 2, 1), ("d", 3, 0, 1, 1)]
